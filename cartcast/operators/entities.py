@@ -1,0 +1,51 @@
+"""Casting the text cells of the customer and product tables to the manifest's types."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartcast.functions.cells import column, is_missing
+from cartcast.sources.manifest import Kind
+
+
+def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None:
+    """Fail, naming them, if ``table`` lacks some columns."""
+    absent = [name for name in names if name not in table.columns]
+    if absent:
+        raise ValueError(f"{source} lacks the columns {absent}")
+
+
+def require_unique(table: DataFrame, key: str, source: str) -> None:
+    """Fail if a key is missing or repeats, since every join on it would multiply rows."""
+    counts = table.groupBy(key).count()
+    offender = counts.where((F.col("count") > 1) | F.col(key).isNull()).first()
+    if offender:
+        problem = "is missing" if offender[key] is None else f"{offender[key]} repeats"
+        raise ValueError(f"In {source}, {key} {problem}")
+
+
+def cast_attributes(raw: DataFrame, key: str, attributes: Mapping[str, Kind], *extra: Column) -> DataFrame:
+    """The key and the typed attributes, matched by name. Cells that are missing or do not fit are null."""
+    require_columns(raw, [key, *attributes], f"The table of {key}")
+    typed = (kind.parse(_text(name)).alias(name) for name, kind in attributes.items())
+    return raw.select(key, *typed, *extra)
+
+
+def unfit_cells(attributes: Mapping[str, Kind]) -> Column:
+    """For a raw row: the ``field_name`` and ``raw_text`` of each cell that does not fit, sorted by name."""
+    cells = (
+        F.when(is_unfit(_text(name), kind), F.struct(F.lit(name), _text(name)))
+        for name, kind in sorted(attributes.items())
+    )
+    cell_type = "struct<field_name: string, raw_text: string>"
+    return F.array_compact(F.array(*(cell.cast(cell_type) for cell in cells))).cast(f"array<{cell_type}>")
+
+
+def is_unfit(text: Column, kind: Kind) -> Column:
+    """Whether a cell holds something, but not a value of this kind."""
+    return ~is_missing(text) & kind.parse(text).isNull()
+
+
+def _text(name: str) -> Column:
+    return column(name).cast("string")

@@ -1,0 +1,89 @@
+"""Putting features beside pairs.
+
+A *featured* frame keeps everything the model may see in one struct column, ``features``. Ids and labels
+stay outside of it, so they cannot slip into a model.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartcast.functions.cells import column
+from cartcast.functions.dates import cutoff_of
+from cartcast.operators import point_in_time
+from cartcast.operators.features import customer_features, enrich, product_features
+from cartcast.operators.joins import broadcast_if_small, lookup
+from cartcast.session import checkpoint
+from cartcast.sources.dataset import Dataset
+from cartcast.sources.manifest import Kind
+
+
+@dataclass(frozen=True)
+class Entities:
+    """The typed attributes and purchase features of customers and products.
+
+    Each table has one row per id, or per ``cutoff`` and id if its features are as of a cutoff.
+    """
+
+    customers: DataFrame
+    products: DataFrame
+
+    @classmethod
+    def of(
+        cls, dataset: Dataset, customer_extra: Sequence[Column] = (), product_extra: Sequence[Column] = ()
+    ) -> Self:
+        """Features over the whole log. The extras are further named aggregates over purchases."""
+        purchases = dataset.purchases()
+        customers, products = _model_attributes(dataset)
+        return cls(
+            checkpoint(enrich(customers, customer_features(purchases, customer_extra), "customer_id")),
+            broadcast_if_small(enrich(products, product_features(purchases, product_extra), "product_id")),
+        )
+
+    @classmethod
+    def as_of(cls, dataset: Dataset, points: DataFrame, cutoffs: Sequence[date]) -> Self:
+        """Features known at the time, for distinct ``(cutoff, customer_id)`` with these cutoffs."""
+        purchases = dataset.purchases()
+        customers, products = _model_attributes(dataset)
+        product_history = point_in_time.product_features_at(products, purchases, cutoffs)
+        return cls(
+            customers.join(point_in_time.customer_features_at(points, purchases, cutoffs), "customer_id"),
+            broadcast_if_small(products.join(product_history, "product_id")),
+        )
+
+    def attach(self, pairs: DataFrame, pair_features: Sequence[str] = ()) -> DataFrame:
+        """Make ``pairs`` featured: their ``time_date``, both entities' features and the named own columns.
+
+        A null or unknown id only makes features null; no pair is dropped.
+        """
+        names, joined = [], pairs
+        for table, key in ((self.customers, "customer_id"), (self.products, "product_id")):
+            keys = [name for name in (key, "cutoff") if name in table.columns]
+            names += [name for name in table.columns if name not in keys]
+            joined = lookup(joined, table, *keys)
+        return featured(joined, [*names, *pair_features])
+
+
+def featured(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Move the named columns into ``features``, after the day of ``time_date`` if the rows have one."""
+    day = [cutoff_of(F.col("time_date")).alias("time_date")] if "time_date" in rows.columns else []
+    return rows.withColumn("features", F.struct(*day, *map(column, names))).drop(*names)
+
+
+def stamp(rows: DataFrame, day: date) -> DataFrame:
+    """Date candidates with the day of scoring, as link rows are dated with their cutoff."""
+    return rows.withColumn("time_date", F.lit(day.isoformat()))
+
+
+def _model_attributes(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+    def free_text(attributes: Mapping[str, Kind]) -> list[str]:
+        return [name for name, kind in attributes.items() if kind is Kind.TEXT]
+
+    return (
+        dataset.customers().drop(*free_text(dataset.manifest.customer_attributes)),
+        dataset.products().drop(*free_text(dataset.manifest.product_attributes)),
+    )
