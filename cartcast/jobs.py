@@ -1,4 +1,4 @@
-"""All jobs by name."""
+"""All jobs by name, for the command line and for schedulers."""
 
 from collections.abc import Callable
 
@@ -6,7 +6,22 @@ from pyspark.sql import DataFrame
 
 from cartcast import streaming
 from cartcast.plans import evaluation, features, graph, inference, labels, loading, quality, recommenders, training
+from cartcast.plans.stages import inputs, learning, serving
 
-AREAS = (loading, quality, labels, features, training, inference, recommenders, graph, evaluation, streaming)
+AREAS = (
+    loading,
+    quality,
+    labels,
+    features,
+    training,
+    inference,
+    recommenders,
+    graph,
+    evaluation,
+    streaming,
+    inputs,
+    learning,
+    serving,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(area, name) for area in AREAS for name in area.__all__}

@@ -19,12 +19,13 @@ from cartcast.sources.stored import VersionedFolder
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit with logistic loss."""
+    """The settings of a fit with logistic loss. MLlib does not shrink small leaves, so they get a least size."""
 
     trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.01
     subsample: float = 0.9
+    pairs_per_leaf: int = 20
     seed: int = SEED
 
 
@@ -105,6 +106,7 @@ class TrainingData:
             maxDepth=boosting.max_depth,
             stepSize=boosting.learning_rate,
             subsamplingRate=boosting.subsample,
+            minInstancesPerNode=boosting.pairs_per_leaf,
             seed=boosting.seed,
             maxBins=BINS,
             checkpointInterval=5,

@@ -17,6 +17,9 @@ BINS = 64
 # Missing numbers lie below all real ones, so that a split can set them apart.
 MISSING = -1e39
 
+# A level needs this many pairs for a code of its own. Rarer ones act as ids, and splits on them fit noise.
+PAIRS_PER_LEVEL = 100
+
 # Every category keeps one code for "any other level" and one for "missing".
 _RESERVED_CODES = 2
 
@@ -54,12 +57,11 @@ class Encoding:
     def fit(cls, train: DataFrame) -> Self:
         """Learn the encoding of a featured frame.
 
-        A split can only tell ``BINS`` levels apart, and no more than there are rows. The most frequent levels
-        get a code each, and all others share the code of levels that training never saw.
+        A split can tell ``BINS`` codes apart. The most frequent levels get one each if they have enough pairs,
+        and all others share the code of levels that training never saw.
         """
         kinds = {field.name: _kind_of(field) for field in train.schema["features"].dataType}
-        categories = [name for name, kind in kinds.items() if kind == "category"]
-        levels = _frequent_levels(train, categories, min(BINS, train.count()) - _RESERVED_CODES)
+        levels = _frequent_levels(train, [name for name, kind in kinds.items() if kind == "category"])
         return cls(tuple(Feature(name, kind, tuple(levels.get(name, ()))) for name, kind in kinds.items()))
 
     @classmethod
@@ -117,7 +119,7 @@ def _kind_of(field: T.StructField) -> str:
     raise ValueError(f"{field.name} cannot be a feature, because it is {field.dataType.simpleString()}")
 
 
-def _frequent_levels(train: DataFrame, names: list[str], most: int) -> dict[str, list[str]]:
+def _frequent_levels(train: DataFrame, names: list[str]) -> dict[str, list[str]]:
     if not names:
         return {}
     cells = F.create_map(*(part for name in names for part in (F.lit(name), F.col("features")[name])))
@@ -127,8 +129,9 @@ def _frequent_levels(train: DataFrame, names: list[str], most: int) -> dict[str,
         .where(F.col("level").isNotNull())
         .groupBy("name", "level")
         .count()
+        .where(F.col("count") >= PAIRS_PER_LEVEL)
         .withColumn("rank", rank)
-        .where(F.col("rank") <= most)
+        .where(F.col("rank") <= BINS - _RESERVED_CODES)
         .collect()
     )
     return {name: sorted(row.level for row in kept if row.name == name) for name in names}

@@ -63,6 +63,12 @@ def customer_lists(ranked: DataFrame, best_first: bool = False, **alongside: str
     )
 
 
+def logged_lists(scored_pairs: DataFrame, model_name: str) -> DataFrame:
+    """Each customer's list by one model's logged scores, with the default length and threshold."""
+    offers = confident(scored_pairs.where(F.col("model_name") == model_name))
+    return customer_lists(top_products(best_scores(offers)))
+
+
 def requested_customers(requests: DataFrame) -> DataFrame:
     """The distinct customers who need a list; null counts as one."""
     return requests.select("customer_id").distinct()

@@ -1,21 +1 @@
-WITH cells AS (
-    SELECT customer_id,
-           CASE WHEN COLUMNS(* EXCLUDE customer_id) NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null', 'None')
-                THEN COLUMNS(* EXCLUDE customer_id) END
-    FROM customers
-), typed AS (
-    SELECT *,
-           TRY_CAST(regexp_extract(age, '^ *(-?\d{1,18})(\.0+)? *$', 1) AS BIGINT) AS years,
-           CASE WHEN lower(trim(newsletter, ' ')) IN ('true', '1') THEN true
-                WHEN lower(trim(newsletter, ' ')) IN ('false', '0') THEN false END AS subscribed,
-           CASE WHEN regexp_full_match(joined_on, ' *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *')
-                     AND trim(joined_on, ' ') NOT LIKE '0000%'
-                THEN TRY_CAST(trim(joined_on, ' ') AS TIMESTAMP) END AS joined
-    FROM cells
-)
-SELECT customer_id, years AS age, tier, home_area, postal_code, subscribed AS newsletter, joined AS joined_on,
-       [name FOR name IN [CASE WHEN typed.age IS NOT NULL AND years IS NULL THEN 'age' END,
-                          CASE WHEN typed.joined_on IS NOT NULL AND joined IS NULL THEN 'joined_on' END,
-                          CASE WHEN typed.newsletter IS NOT NULL AND subscribed IS NULL THEN 'newsletter' END]
-        IF name IS NOT NULL] AS bad_fields
-FROM typed
+SELECT * FROM typed_customers

@@ -1,16 +1 @@
-WITH cells AS (
-    SELECT product_id,
-           CASE WHEN COLUMNS(* EXCLUDE product_id) NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null', 'None')
-                THEN COLUMNS(* EXCLUDE product_id) END
-    FROM products
-), typed AS (
-    SELECT *,
-           TRY_CAST(regexp_extract(pack_size, '^ *(-?\d{1,18})(\.0+)? *$', 1) AS BIGINT) AS units,
-           TRY_CAST(regexp_extract(weight_kg, '^ *(-?\d+(\.\d+)?([eE][+-]?\d+)?) *$', 1) AS DOUBLE) AS kilos
-    FROM cells
-)
-SELECT product_id, department, product_family, colour, units AS pack_size, kilos AS weight_kg, blurb,
-       [name FOR name IN [CASE WHEN typed.pack_size IS NOT NULL AND units IS NULL THEN 'pack_size' END,
-                          CASE WHEN typed.weight_kg IS NOT NULL AND kilos IS NULL THEN 'weight_kg' END]
-        IF name IS NOT NULL] AS bad_fields
-FROM typed
+SELECT * FROM typed_products

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.defaults import LIST_LENGTH
-from cartcast.functions import id_lists
 from cartcast.operators.joins import lookup
 from cartcast.operators.ordering import with_position_in_group
 from cartcast.session import checkpoint, local_frame
+from cartcast.sources.prediction_files import parsed_lines
 from cartcast.sources.tables import read_tables
 
 CHECKS = ("malformed", "too_long", "repeated_product", "unknown_product", "unrequested", "surplus", "unanswered")
@@ -25,14 +25,7 @@ def check_predictions(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
 
 def failed_checks(lines: DataFrame, requests: DataFrame, products: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """One row per failure: its ``check_name``, and ``at`` which line (or request, if ``unanswered``)."""
-    text, ids = F.col("line_text"), F.col("ids")
-    parsed = checkpoint(
-        lines.where(~id_lists.is_prediction_header(text)).select(
-            F.col("line_no").alias("at"),
-            id_lists.line_customer(text).alias("customer_id"),
-            id_lists.parse_id_list(id_lists.line_list(text)).alias("ids"),
-        )
-    )
+    parsed, ids = checkpoint(parsed_lines(lines).withColumnRenamed("line_no", "at")), F.col("product_ids")
     is_valid = F.col("customer_id").isNotNull() & ids.isNotNull()
     valid = parsed.where(is_valid)
     unknown = valid.select("at", F.explode(ids).alias("product_id")).join(products, "product_id", "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINK_TABLES = {"train": "train_links", "val": "validation_links"}
+LINK_COLUMNS = ("time_date", "customer_id", "list_product_id")
 SPLITS = tuple(LINK_TABLES)
 
 
@@ -32,5 +33,5 @@ def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_splits(read: Callable[[str], DataFrame], splits: Sequence[str] = SPLITS) -> DataFrame:
     """Read each split's link table with ``read``, and stack them under a ``split`` column."""
-    frames = (read(LINK_TABLES[split]).select(F.lit(split).alias("split"), "*") for split in splits)
+    frames = (read(LINK_TABLES[split]).select(F.lit(split).alias("split"), *LINK_COLUMNS) for split in splits)
     return reduce(DataFrame.unionByName, frames)

@@ -1,11 +1,14 @@
 """Comparing results with each other and with SQL, regardless of row order."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from cartcast.plans.statements import statement_of
+from cartcast.sources.stored import VersionedFolder
 
 SQL_TYPES = {
     "BIGINT": "bigint",
@@ -30,6 +33,16 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def stated_rows(job: Callable, data_dir: str) -> list[tuple]:
+    """The rows that a job's SQL statement gives."""
+    return run_sql(statement_of(job), data_dir)[1]
+
+
+def published_text(spark: SparkSession, path: str) -> str:
+    """The part files of the newest version, joined in the order of their names."""
+    return "".join(part.read_text() for part in sorted(Path(VersionedFolder(spark, path).latest()).glob("part-*")))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Same columns, same types, same rows."""
     columns, rows = run_sql(statement, data_dir)
