@@ -14,7 +14,7 @@ def purchase_day() -> Column:
 
 
 def bought_until(last_day: date) -> Column:
-    """Whether a purchase is dated on or before ``last_day``, in a form that Parquet can skip files by."""
+    """Whether a purchase is dated on or before ``last_day``."""
     return F.col("time_date") < midnight(last_day + timedelta(days=1))
 
 

@@ -80,7 +80,7 @@ class TrainingData:
 
     @classmethod
     def of(cls, train: DataFrame) -> Self:
-        """Encode stored or checkpointed featured pairs that have a ``label`` and a ``pair_key``.
+        """Encode stored featured pairs that have a ``label``, a ``pair_key`` and perhaps a ``weight``.
 
         MLlib subsamples by partition and position. Both are fixed here by ``pair_key`` and the number of
         pairs, so the same pairs give the same subsamples on any cluster.
@@ -89,11 +89,12 @@ class TrainingData:
         if size < 2:
             raise ValueError(f"Cannot fit a classifier on {size} pairs")
         encoding = Encoding.fit(train)
+        weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
         vectors = (
             encoding.encode(train)
             .repartition(_partitions_for(size), "pair_key")
             .sortWithinPartitions("pair_key")
-            .select(encoding.vector(), F.col("label").cast("double"))
+            .select(encoding.vector(), F.col("label").cast("double"), weight.alias("weight"))
         )
         return cls(encoding, checkpoint(vectors), size)
 
@@ -101,6 +102,7 @@ class TrainingData:
         """Fit one classifier."""
         classifier = GBTClassifier(
             featuresCol="vector",
+            weightCol="weight",
             predictionCol="",
             maxIter=boosting.trees,
             maxDepth=boosting.max_depth,

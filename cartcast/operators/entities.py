@@ -25,21 +25,22 @@ def require_unique(table: DataFrame, key: str, source: str) -> None:
         raise ValueError(f"In {source}, {key} {problem}")
 
 
-def cast_attributes(raw: DataFrame, key: str, attributes: Mapping[str, Kind], *extra: Column) -> DataFrame:
+def cast_attributes(raw: DataFrame, key: str, attributes: Mapping[str, Kind]) -> DataFrame:
     """The key and the typed attributes, matched by name. Cells that are missing or do not fit are null."""
-    require_columns(raw, [key, *attributes], f"The table of {key}")
-    typed = (kind.parse(_text(name)).alias(name) for name, kind in attributes.items())
-    return raw.select(key, *typed, *extra)
+    return _beside_raw_cells(raw, key, attributes).drop("_raw")
+
 
+def cast_and_check(raw: DataFrame, key: str, attributes: Mapping[str, Kind]) -> DataFrame:
+    """Like ``cast_attributes``, with the ``field_name`` and ``raw_text`` of the ``unfit`` cells, sorted by name."""
+    none = F.array().cast("array<struct<field_name: string, raw_text: string>>")
 
-def unfit_cells(attributes: Mapping[str, Kind]) -> Column:
-    """For a raw row: the ``field_name`` and ``raw_text`` of each cell that does not fit, sorted by name."""
-    cells = (
-        F.when(is_unfit(_text(name), kind), F.struct(F.lit(name), _text(name)))
-        for name, kind in sorted(attributes.items())
-    )
-    cell_type = "struct<field_name: string, raw_text: string>"
-    return F.array_compact(F.array(*(cell.cast(cell_type) for cell in cells))).cast(f"array<{cell_type}>")
+    def if_unfit(name: str) -> Column:
+        text = F.col("_raw")[name]
+        cell = F.struct(F.lit(name).alias("field_name"), text.alias("raw_text"))
+        return F.when(column(name).isNull() & ~is_missing(text), F.array(cell)).otherwise(none)
+
+    unfit = F.concat(none, *map(if_unfit, sorted(attributes)))
+    return _beside_raw_cells(raw, key, attributes).withColumn("unfit", unfit).drop("_raw")
 
 
 def is_unfit(text: Column, kind: Kind) -> Column:
@@ -47,5 +48,8 @@ def is_unfit(text: Column, kind: Kind) -> Column:
     return ~is_missing(text) & kind.parse(text).isNull()
 
 
-def _text(name: str) -> Column:
-    return column(name).cast("string")
+def _beside_raw_cells(raw: DataFrame, key: str, attributes: Mapping[str, Kind]) -> DataFrame:
+    require_columns(raw, [key, *attributes], f"The table of {key}")
+    texts = {name: column(name).cast("string") for name in attributes}
+    typed = (kind.parse(texts[name]).alias(name) for name, kind in attributes.items())
+    return raw.select(key, *typed, F.struct(*(text.alias(name) for name, text in texts.items())).alias("_raw"))

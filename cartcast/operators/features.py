@@ -11,6 +11,9 @@ from cartcast.operators.ordering import lower_median
 # The least number of purchases in each band of history length, longest first.
 HISTORY_BANDS = {"heavy": 100, "regular": 10, "light": 1}
 
+# The features that count a customer's purchases of similar products, with the attribute that makes them similar.
+CATEGORY_HISTORY = {"family_purchases": "product_family", "department_purchases": "department"}
+
 
 def customer_aggregates() -> list[Column]:
     """Recency, frequency and spend of a group of purchases."""
@@ -68,6 +71,29 @@ def usual_prices(purchases: DataFrame, key: str) -> DataFrame:
     return lower_median(paid, [key], "paid", "usual_price")
 
 
+def category_totals(bought: DataFrame, products: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
+    """Per group of ``bought``: its summed ``amount`` by family and by department, as two catalogue-sized maps."""
+    attributes = list(CATEGORY_HISTORY.values())
+    entries = {name: F.when(F.col("attribute") == name, F.struct("level", "total")) for name in attributes}
+    return (
+        bought.join(products.select("product_id", *attributes), "product_id")
+        .unpivot([*by, amount], attributes, "attribute", "level")
+        .where(F.col("level").isNotNull())
+        .groupBy(*by, "attribute", "level")
+        .agg(F.sum(amount).alias("total"))
+        .groupBy(*by)
+        .agg(*(F.map_from_entries(F.collect_list(entry)).alias(f"by_{name}") for name, entry in entries.items()))
+    )
+
+
+def category_history() -> dict[str, Column]:
+    """For a row with ``category_totals`` and a product's attributes: the totals of that product's categories."""
+    return {
+        feature: F.when(F.col(name).isNotNull(), F.zeroifnull(F.try_element_at(f"by_{name}", F.col(name))))
+        for feature, name in CATEGORY_HISTORY.items()
+    }
+
+
 def history_band(purchases: Column) -> Column:
     """``none``, ``light``, ``regular`` or ``heavy``, from a number of purchases that may be null."""
     bands = (F.when(purchases >= least, name) for name, least in HISTORY_BANDS.items())

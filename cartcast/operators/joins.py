@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
@@ -34,14 +36,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if measured <= BROADCAST_BYTES else table
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Save work by dropping the rows whose integer key is not in ``wanted``, if that needs no shuffle.
+def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that saves work by dropping the rows whose integer key is not in ``wanted``, without a shuffle.
 
-    With too many wanted keys to broadcast, all rows stay, so callers must not depend on the filter.
+    With too many wanted keys to broadcast, it keeps all rows, so results must not depend on it.
     """
-    if 8 * wanted.count() > BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    keys = checkpoint(wanted.select(key).distinct())
+    if 8 * keys.count() > BROADCAST_BYTES:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), key, "left_semi")
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

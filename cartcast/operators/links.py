@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.dates import cutoff_of
 from cartcast.functions.id_lists import is_id_list, parse_id_list
+from cartcast.session import parallelism
 
 # Copies of one link row are written out by several tasks once there are more than this.
 COPIES_PER_TASK = 10_000
 
+OBSERVED_LINK = ("split", "time_date", "customer_id", "list_pos", "listed_product_id")
 _LINK_ROW = ("split", "time_date", "customer_id", "list_product_id")
 
 
@@ -34,37 +36,28 @@ def invalid_links(links: DataFrame) -> DataFrame:
     return links.where(~is_id_list(F.col("list_product_id")))
 
 
-def observed_links(links: DataFrame) -> DataFrame:
-    """The positives: every element of every valid list, repeats included; an empty list gives one null.
-
-    ``link_key`` is a hash that tells the rows apart, even those from copies of one link row. It depends on
-    content alone, so whatever is drawn from it is the same in any row order and after any task retry.
-    """
-    rows = _keyed_copies(links.where(is_id_list(F.col("list_product_id"))))
-    elements = F.posexplode_outer(parse_id_list(F.col("list_product_id"))).alias("at", "listed_product_id")
-    return rows.select("*", elements).select(
-        "split",
-        "time_date",
-        "customer_id",
-        F.zeroifnull("at").alias("list_pos"),
-        "listed_product_id",
-        F.xxhash64("row_key", "copy_no", "at").alias("link_key"),
-    )
+def counted_rows(links: DataFrame) -> DataFrame:
+    """The distinct link rows that have a valid list, each with its number of ``copies``."""
+    valid = links.where(is_id_list(F.col("list_product_id")))
+    return valid.groupBy(*_LINK_ROW).agg(F.count("*").alias("copies"))
 
 
-def _keyed_copies(links: DataFrame) -> DataFrame:
-    """The same rows with a hash of their content and a number that counts equal rows.
+def observed_links(rows: DataFrame) -> DataFrame:
+    """The positives of ``counted_rows``: every element of every copy; an empty list gives one null element.
 
-    Equal rows are counted and then written out again, which no number of copies can pile onto one task.
+    Other columns of ``rows`` are kept. ``link_key`` is a hash that tells all positives apart, even those of
+    copies. It depends on content alone, so whatever is drawn from it is the same in any row order and after any
+    task retry. Rows are spread evenly before they are unfolded, however many belong to one customer or are equal.
     """
-    last_copy, first_of_share = F.col("count") - 1, F.col("first_of_share")
+    last_copy, first_of_share = F.col("copies") - 1, F.col("_first_copy")
     shares = F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_TASK))
     share = F.sequence(first_of_share, F.least(first_of_share + (COPIES_PER_TASK - 1), last_copy))
+    elements = F.posexplode_outer(parse_id_list(F.col("list_product_id"))).alias("_at", "listed_product_id")
     return (
-        links.groupBy(*_LINK_ROW)
-        .count()
-        .withColumn("row_key", F.xxhash64(*_LINK_ROW))
-        .withColumn("first_of_share", F.explode(shares))
-        .repartition("row_key", "first_of_share")
-        .select(*_LINK_ROW, "row_key", F.explode(share).alias("copy_no"))
+        rows.select("*", F.xxhash64(*_LINK_ROW).alias("_row_key"), F.explode(shares).alias("_first_copy"))
+        .repartition(parallelism(rows.sparkSession), "_row_key", "_first_copy")
+        .withColumn("_copy", F.explode(share))
+        .select("*", elements)
+        .withColumns({"list_pos": F.zeroifnull("_at"), "link_key": F.xxhash64("_row_key", "_copy", "_at")})
+        .drop("list_product_id", "copies", "_row_key", "_first_copy", "_copy", "_at")
     )

@@ -18,8 +18,8 @@ from cartcast.session import checkpoint
 _ROW_IN_PARTITION = 2**33 - 1
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Number all rows without gaps, in the given order."""
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> tuple[DataFrame, int]:
+    """Number all rows without gaps, in the given order. Also returns how many there are."""
     ranged = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -28,7 +28,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     position = F.get(F.lit(list(starts)), "_range") + F.col("_row").bitwiseAND(_ROW_IN_PARTITION)
-    return ranged.withColumn(name, position).drop("_range", "_row")
+    return ranged.withColumn(name, position).drop("_range", "_row"), sum(sizes.values())
 
 
 def with_running_totals(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.arrays import elements, owners, to_lists
 from cartcast.operators.product_index import ProductIndex
-from cartcast.session import checkpoint
+from cartcast.session import checkpoint, parallelism
 
 # A task's table of counts has this many rows and columns at most: 64 MB.
 PRODUCTS_PER_BLOCK = 4096
@@ -41,13 +41,12 @@ def overlap_rows(
         .groupBy(*group, F.floor(F.col("slot") / width).alias("block"))
         .agg(F.collect_set(F.col("slot") % width).alias("items"))
     )
-    partners = [F.col("block").alias("other_block"), F.col("items").alias("other_items")]
-    paired = sets.select("*", *partners) if blocks == 1 else sets.join(sets.select(*group, *partners), [*group])
-    shards = math.ceil(members.sparkSession.sparkContext.defaultParallelism / blocks**2)
 
-    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_row, first_column = (block.as_py() * width for block in key[:2])
-        yield _sparse_rows(_count_pairs(batches, width), first_row, first_column)
+    def count(batches: Iterator[pa.RecordBatch], block: int = 0, other_block: int = 0) -> Iterator[pa.RecordBatch]:
+        yield _sparse_rows(_count_pairs(batches, width), block * width, other_block * width)
+
+    def count_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count(batches, key[0].as_py(), key[1].as_py())
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
@@ -55,14 +54,18 @@ def overlap_rows(
             np.add.at(totals, elements(batch["others"]), elements(batch["shared"]))
         yield _sparse_rows(totals[np.newaxis], key[0].as_py(), 0)
 
-    shard = F.pmod(F.xxhash64(*group), F.lit(shards)).alias("shard")
-    return (
-        paired.select("block", "other_block", shard, "items", "other_items")
-        .groupBy("block", "other_block", "shard")
-        .applyInArrow(count, _ROW_SCHEMA)
-        .groupBy("slot")
-        .applyInArrow(add_up, _ROW_SCHEMA)
-    )
+    if blocks == 1:
+        partial_sums = sets.select("items", F.col("items").alias("other_items")).mapInArrow(count, _ROW_SCHEMA)
+    else:
+        partners = sets.withColumnsRenamed({"block": "other_block", "items": "other_items"})
+        shards = math.ceil(4 * parallelism(members.sparkSession) / blocks**2)
+        partial_sums = (
+            sets.join(partners, [*group])
+            .withColumn("shard", F.pmod(F.xxhash64(*group), F.lit(shards)))
+            .groupBy("block", "other_block", "shard")
+            .applyInArrow(count_blocks, _ROW_SCHEMA)
+        )
+    return partial_sums.groupBy("slot").applyInArrow(add_up, _ROW_SCHEMA)
 
 
 def overlapping_products(

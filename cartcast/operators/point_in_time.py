@@ -8,14 +8,11 @@ rows per calendar day.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.dates import purchase_day
 from cartcast.operators import features
-from cartcast.operators.joins import lookup
-
-_DATED_PAIR = ("cutoff", "customer_id", "product_id")
 
 
 def distinct_cutoffs(rows: DataFrame) -> list[date]:
@@ -63,43 +60,6 @@ def product_features_at(products: DataFrame, purchases: DataFrame, cutoffs: Sequ
     )
 
 
-def pair_history(candidates: DataFrame, bought: DataFrame, products: DataFrame) -> DataFrame:
-    """What a customer had bought of a product, its family and its department by a cutoff.
-
-    ``candidates`` has ``(cutoff, customer_id, product_id)``, possibly repeated. ``bought`` adds
-    ``times_bought`` and ``last_day`` to those, in one or more rows per pair. The result has one row for
-    each pair of either input, with ``is_candidate`` marking those of the first.
-    """
-    pairs = (
-        candidates.select(*_DATED_PAIR, F.lit(True).alias("is_candidate"))
-        .unionByName(bought.withColumn("is_candidate", F.lit(False)), allowMissingColumns=True)
-        .groupBy(*_DATED_PAIR)
-        .agg(
-            F.max("is_candidate").alias("is_candidate"),
-            F.zeroifnull(F.sum("times_bought")).alias("times_bought"),
-            F.datediff("cutoff", F.max("last_day")).alias("days_since_bought"),
-        )
-    )
-    catalogue = products.select("product_id", "product_family", "department", F.lit(True).alias("is_known"))
-    # Products outside the catalogue have no kin, so each is a group alone; the catalogue bounds the others.
-    group = ("cutoff", "customer_id", "stranger")
-    described = (
-        lookup(pairs, catalogue, "product_id")
-        .withColumn("stranger", F.when(F.col("is_known").isNull(), F.col("product_id")))
-        .repartition(*group)
-    )
-
-    def bought_of_same(attribute: str) -> Column:
-        total = F.sum("times_bought").over(Window.partitionBy(*group, attribute))
-        return F.when(F.col(attribute).isNotNull(), total)
-
-    return described.select(
-        *pairs.columns,
-        bought_of_same("product_family").alias("family_purchases"),
-        bought_of_same("department").alias("department_purchases"),
-    )
-
-
 def _timeline(points: DataFrame, purchases: DataFrame, key: str, cutoffs: Sequence[date], aggregates):
     """The key's daily aggregates stacked with its points, and the window that puts a point after its day."""
     first, last = (F.lit(end(cutoffs, default=date.min).isoformat()).cast("date") for end in (min, max))

@@ -20,8 +20,8 @@ class ProductIndex:
     @classmethod
     def of(cls, products: DataFrame, *numbers: str) -> Self:
         """Index distinct products, keeping the named numeric columns."""
-        rows = with_position(products.select("product_id", *numbers), ["product_id"], "slot")
-        return cls(rows.withColumn("slot", F.col("slot").cast("int")), rows.count())
+        rows, size = with_position(products.select("product_id", *numbers), ["product_id"], "slot")
+        return cls(rows.withColumn("slot", F.col("slot").cast("int")), size)
 
     @property
     def table(self) -> DataFrame:

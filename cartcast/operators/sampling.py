@@ -8,24 +8,26 @@ from cartcast.operators.links import distinct_links, observed_links
 from cartcast.operators.product_index import ProductIndex
 
 
-def draw_negatives(links: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
-    """``observed_links`` with a uniformly drawn catalogue ``product_id`` each, which may be a real link."""
+def draw_negatives(rows: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
+    """The positives of ``counted_rows``, each with a uniformly drawn ``product_id``, which may be a real link."""
     index = ProductIndex.of(products)
     slot = F.pmod(F.xxhash64(F.lit(seed), "link_key"), F.lit(max(index.size, 1))).cast("int")
-    return observed_links(links).withColumn("slot", slot).join(index.table, "slot", "left").drop("slot")
+    catalogue = index.table.withColumnRenamed("slot", "_slot")
+    return observed_links(rows).withColumn("_slot", slot).join(catalogue, "_slot", "left").drop("_slot")
 
 
-def labelled_pairs(links: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
-    """Balanced pairs: each observed link with label 1, and its drawn negative with label 0.
+def labelled_pairs(rows: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
+    """Balanced pairs from ``counted_rows``: each positive with label 1, and its drawn negative with label 0.
 
     ``pair_key`` identifies a pair wherever pairs are put in a repeatable random order.
     """
-    both = F.stack(F.lit(2), F.lit(1), "listed_product_id", F.lit(0), "product_id").alias("label", "product_id")
+    both = F.stack(F.lit(2), F.lit(1), "listed_product_id", F.lit(0), "_drawn").alias("label", "product_id")
     return (
-        draw_negatives(links, products, seed)
-        .select("split", "time_date", "customer_id", "listed_product_id", "link_key", both)
+        draw_negatives(rows, products, seed)
+        .withColumnRenamed("product_id", "_drawn")
+        .select("*", both)
         .withColumn("pair_key", F.xxhash64("link_key", "label"))
-        .drop("link_key")
+        .drop("list_pos", "link_key", "_drawn")
     )
 
 

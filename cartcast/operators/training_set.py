@@ -12,11 +12,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.defaults import SEED
 from cartcast.functions.cells import column
 from cartcast.functions.dates import cutoff_of
 from cartcast.operators import point_in_time
 from cartcast.operators.features import customer_features, enrich, product_features
 from cartcast.operators.joins import broadcast_if_small, lookup
+from cartcast.operators.links import counted_rows
+from cartcast.operators.sampling import labelled_pairs
 from cartcast.session import checkpoint
 from cartcast.sources.dataset import Dataset
 from cartcast.sources.manifest import Kind
@@ -55,17 +58,23 @@ class Entities:
             broadcast_if_small(products.join(product_history, "product_id")),
         )
 
-    def attach(self, pairs: DataFrame, pair_features: Sequence[str] = ()) -> DataFrame:
-        """Make ``pairs`` featured: their ``time_date``, both entities' features and the named own columns.
+    def training_pairs(self, links: DataFrame, seed: int = SEED) -> DataFrame:
+        """The balanced, featured pairs of raw link rows.
 
-        A null or unknown id only makes features null; no pair is dropped.
+        Customers are joined while a list is still one row, so the pairs themselves need no shuffle.
         """
-        names, joined = [], pairs
-        for table, key in ((self.customers, "customer_id"), (self.products, "product_id")):
-            keys = [name for name in (key, "cutoff") if name in table.columns]
-            names += [name for name in table.columns if name not in keys]
-            joined = lookup(joined, table, *keys)
-        return featured(joined, [*names, *pair_features])
+        rows = counted_rows(links).withColumn("cutoff", cutoff_of(F.col("time_date")))
+        catalogue = self.products.select("product_id").distinct()
+        pairs = labelled_pairs(_describe(rows, self.customers, "customer_id"), catalogue, seed)
+        return self._featured(_describe(pairs, self.products, "product_id"))
+
+    def attach(self, pairs: DataFrame) -> DataFrame:
+        """Make dated pairs featured. A null or unknown id only makes features null; no pair is dropped."""
+        return self._featured(_describe(_describe(pairs, self.customers, "customer_id"), self.products, "product_id"))
+
+    def _featured(self, pairs: DataFrame) -> DataFrame:
+        names = [*self.customers.columns, *self.products.columns]
+        return featured(pairs, [name for name in names if name not in ("customer_id", "product_id", "cutoff")])
 
 
 def featured(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -79,6 +88,10 @@ def stamp(rows: DataFrame, day: date) -> DataFrame:
     return rows.withColumn("time_date", F.lit(day.isoformat()))
 
 
+def _describe(rows: DataFrame, entities: DataFrame, key: str) -> DataFrame:
+    return lookup(rows, entities, *(name for name in (key, "cutoff") if name in entities.columns))
+
+
 def _model_attributes(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     def free_text(attributes: Mapping[str, Kind]) -> list[str]:
         return [name for name, kind in attributes.items() if kind is Kind.TEXT]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartcast.defaults import SEED, THRESHOLD
 from cartcast.operators.metrics import confusion_metrics, labelled_scores
+from cartcast.session import parallelism
 from cartcast.sources.tables import read_table
 
 # P(X <= n) for a Poisson variable with mean 1. Larger counts are rarer than the 32-bit draws can tell.
@@ -28,13 +29,14 @@ def accuracy_interval(scored: DataFrame, resamples: int, threshold: float = THRE
     replacement tends to. Each task can decide it alone from a hash, so all resamples take a single pass, and
     all models see the same ones.
     """
-    customers = confusion_metrics(scored.where(F.col("customer_id").isNotNull()), ["model_name", "customer_id"], threshold)
+    customers = confusion_metrics(scored.dropna(subset="customer_id"), ["model_name", "customer_id"], threshold)
     right, pairs, draws = F.col("tp") + F.col("tn"), F.col("pairs"), F.col("draws")
     resampled, values = F.col("resampled"), F.col("values")
     mean = _total(values) / F.greatest(F.size(values), F.lit(1))
     variance = F.try_divide(_total(F.transform(values, lambda value: (value - mean) ** 2)), F.size(values) - 1)
     return (
-        customers.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        customers.repartition(parallelism(scored.sparkSession), "customer_id")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("chance", F.pmod(F.xxhash64(F.lit(seed), "customer_id", "resample"), F.lit(2**32)) / 2**32)
         .withColumn("draws", sum((F.col("chance") >= step).cast("int") for step in _POISSON_STEPS))
         .groupBy("model_name", "resample")

@@ -18,6 +18,9 @@ LOWEST_SCORE, HIGHEST_SCORE = 0.000001, 0.999999
 
 _TOLERANCE = 1e-7
 _MOST_PASSES = 200
+_RESULT_SCHEMA = (
+    "model_name string, pairs long, slope double, intercept double, log_loss_before double, log_loss_after double"
+)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,8 +64,7 @@ def fit_corrections(scored: DataFrame) -> DataFrame:
     for model in models:
         slope, intercept, loss = fitted.get(model.model_name, (None, None, None))
         rows.append((model.model_name, model.pairs, slope, intercept, model.loss, loss))
-    schema = "model_name string, pairs long, slope double, intercept double, log_loss_before double, log_loss_after double"
-    return local_frame(scored.sparkSession, rows, schema)
+    return local_frame(scored.sparkSession, rows, _RESULT_SCHEMA)
 
 
 def _newton(points: DataFrame, models: list[Row]) -> dict[str, tuple[float, float, float]]:
@@ -95,7 +97,8 @@ def _derivatives(points: DataFrame, trials: dict[str, np.ndarray]) -> list[Row]:
     excess, weight = pairs * sigmoid(log_odds) - F.col("positives"), pairs * sigmoid(log_odds) * sigmoid(-log_odds)
     gradient = F.array(F.sum(excess * x), F.sum(excess))
     curvature = F.array(F.sum(weight * x * x), F.sum(weight * x), F.sum(weight * x), F.sum(weight))
-    return points.join(lines, "model_name").groupBy("model_name").agg(_mean_loss(log_odds), gradient, curvature).collect()
+    per_model = points.join(lines, "model_name").groupBy("model_name")
+    return per_model.agg(_mean_loss(log_odds), gradient, curvature).collect()
 
 
 def _log_odds(score: Column) -> Column:

@@ -51,14 +51,11 @@ def decile_lift(scored: DataFrame) -> DataFrame:
 def head_to_head(scored: DataFrame, incumbent: str, challenger: str) -> DataFrame:
     """One row per customer who has both a bought and an unbought pair that both models scored."""
     sides = {"incumbent": incumbent, "challenger": challenger}
-
-    def of(side: str, column: str, value: str):
-        return F.max(F.when(F.col(column) == side, F.col(value)))
-
+    best = (F.max(F.when(F.col("model_name") == name, F.col("score"))).alias(side) for side, name in sides.items())
     shared = (
         identified(scored.where(F.col("model_name").isin(*sides.values())))
         .groupBy(*PAIR)
-        .agg(F.max("label").alias("label"), *(of(name, "model_name", "score").alias(side) for side, name in sides.items()))
+        .agg(F.max("label").alias("label"), *best)
         .dropna(subset=[*sides])
         .unpivot(["customer_id", "label"], [*sides], "side", "score")
     )
@@ -67,6 +64,6 @@ def head_to_head(scored: DataFrame, incumbent: str, challenger: str) -> DataFram
         ranking_metrics(shared, ["customer_id", "side"])
         .where(F.col("auc").isNotNull())
         .groupBy("customer_id", "pairs", "positives")
-        .agg(*(of(side, "side", "auc").alias(f"{side}_auc") for side in sides))
+        .agg(*(F.max(F.when(F.col("side") == side, F.col("auc"))).alias(f"{side}_auc") for side in sides))
         .withColumn("winner", F.when(old > new, incumbent).when(new > old, challenger).otherwise("tie"))
     )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cartcast.defaults import SCORING_DATE, VALIDATION_CUTOFF
 from cartcast.functions.dates import bought_until, purchase_day
-from cartcast.operators import point_in_time
+from cartcast.operators import features, point_in_time
+from cartcast.operators.joins import lookup, narrowing
 from cartcast.operators.links import with_cutoff
 from cartcast.operators.ranking import PAIR, identified
+from cartcast.session import checkpoint
 from cartcast.sources.tables import read_links, read_table, read_tables
 
 
@@ -29,11 +31,23 @@ def point_in_time_product_features(spark: SparkSession, data_dir: str, as_of: da
 def pair_history_features(spark: SparkSession, data_dir: str, as_of: date = VALIDATION_CUTOFF) -> DataFrame:
     """For each scored pair, the customer's earlier purchases of the product, its family and its department."""
     scored, purchases, products = read_tables(spark, data_dir, "scored_pairs", "purchases", "products")
-    cutoff = F.lit(as_of).alias("cutoff")
-    bought = (
+    return pair_history(identified(scored).select(*PAIR).distinct(), purchases, products, as_of)
+
+
+def pair_history(candidates: DataFrame, purchases: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """The candidate pairs with their history up to and including ``as_of``."""
+    bought = checkpoint(
         identified(purchases.where(bought_until(as_of)))
+        .transform(narrowing(candidates, "customer_id"))
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("times_bought"), F.max(purchase_day()).alias("last_day"), cutoff)
+        .agg(F.count("*").alias("times"), F.max(purchase_day()).alias("last_day"))
+    )
+    catalogue = products.select("product_id", *features.CATEGORY_HISTORY.values())
+    totals = features.category_totals(bought, catalogue, ["customer_id"], "times")
+    pairs = lookup(lookup(candidates.join(bought, [*PAIR], "left"), totals, "customer_id"), catalogue, "product_id")
+    return pairs.select(
+        *PAIR,
+        F.zeroifnull("times").alias("times_bought"),
+        F.datediff(F.lit(as_of), "last_day").alias("days_since_bought"),
+        *(count.alias(name) for name, count in features.category_history().items()),
     )
-    history = point_in_time.pair_history(identified(scored).select(cutoff, *PAIR), bought, products)
-    return history.where("is_candidate").drop("cutoff", "is_candidate")

@@ -4,14 +4,14 @@ Every batch is published together with its name. So a stop leaves the previous v
 that is offered again is skipped.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.dates import midnight
 from cartcast.operators import features
-from cartcast.session import output_folder
+from cartcast.session import checkpoint, output_folder
 from cartcast.sources.feed import FeedStore
 from cartcast.sources.stored import StoredTable
 from cartcast.sources.tables import read_table
@@ -30,9 +30,9 @@ def merge_customer_features(
     table = CustomerFeatureTable(spark, output_folder(spark, output_dir))
     if not table.versions():
         table.build(purchases.where(loaded_at < midnight(first_load)), first_load)
-    days = purchases.where(loaded_at >= midnight(table.first_load())).select(loaded_at.cast("date")).distinct()
-    for (day,) in sorted(days.collect()):
-        table.merge_load(nightly_load(purchases, day), day)
+    pending = checkpoint(table.unmerged(purchases))
+    for (day,) in sorted(pending.select(loaded_at.cast("date")).distinct().collect()):
+        table.merge_load(nightly_load(pending, day), day)
     return table.read()
 
 
@@ -57,8 +57,7 @@ def merge_product_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 def nightly_load(purchases: DataFrame, day: date) -> DataFrame:
     """The rows that were loaded on one day."""
-    loaded_at = F.col("loaded_at")
-    return purchases.where((loaded_at >= midnight(day)) & (loaded_at < midnight(day + timedelta(days=1))))
+    return purchases.where(F.col("loaded_at").cast("date") == F.lit(day))
 
 
 class CustomerFeatureTable(StoredTable):
@@ -75,6 +74,12 @@ class CustomerFeatureTable(StoredTable):
         """The first day whose load is not part of the initial table."""
         return date.fromisoformat(self.versions()[0].batch.removeprefix("before-"))
 
+    def unmerged(self, purchases: DataFrame) -> DataFrame:
+        """The rows of the loads that the table does not hold yet."""
+        batch = F.concat(F.lit("load-"), F.col("loaded_at").cast("date").cast("string"))
+        applied = [version.batch for version in self.versions()]
+        return purchases.where((F.col("loaded_at") >= midnight(self.first_load())) & ~batch.isin(applied))
+
     def merge_load(self, load: DataFrame, day: date) -> bool:
         """Merge one complete nightly load, and say whether it was new."""
         return day >= self.first_load() and self.merge(self._summaries(load), self._pool, f"load-{day}")

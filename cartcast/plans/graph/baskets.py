@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from cartcast.functions.dates import purchase_day
 from cartcast.operators.overlap import overlapping_products
 from cartcast.operators.product_index import ProductIndex
-from cartcast.operators.ranking import identified
-from cartcast.session import checkpoint
 from cartcast.sources.tables import read_table
 
 _BASKET = ("customer_id", "day")
@@ -23,8 +21,7 @@ def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3,
 
 def pair_rules(purchases: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
     """The rules of a purchase log. Products too rare to be in a rule are left out before pairs are counted."""
-    dated = identified(purchases.where(F.col("time_date").isNotNull()))
-    contents = checkpoint(dated.select("customer_id", purchase_day().alias("day"), "product_id").distinct())
+    contents = purchases.select("customer_id", purchase_day().alias("day"), "product_id").dropna()
     baskets = contents.select(*_BASKET).distinct().count()
     enough = max(min_baskets, -(-baskets // one_in))
     frequent = ProductIndex.of(contents.groupBy("product_id").count().where(F.col("count") >= enough))

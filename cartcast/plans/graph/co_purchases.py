@@ -9,10 +9,9 @@ from cartcast.defaults import LIST_LENGTH, SEED
 from cartcast.operators import ranking
 from cartcast.operators.arrays import elements, owners
 from cartcast.operators.catalogue_search import CUSTOMERS_PER_TILE, PRODUCTS_PER_TILE, CatalogueSearch, Scorer
-from cartcast.operators.joins import narrow_to
+from cartcast.operators.joins import narrowing
 from cartcast.operators.overlap import overlap_rows, overlapping_products
 from cartcast.operators.product_index import ProductIndex
-from cartcast.session import checkpoint
 from cartcast.sources.tables import read_tables
 
 # A task holds at most this many product-by-product overlaps while it scores: 128 MB.
@@ -55,12 +54,12 @@ def nearest_neighbours(purchases: DataFrame, products: DataFrame, k: int) -> Dat
     return nearest.select("product_id", "rank", "neighbour_id", "shared_buyers", "similarity")
 
 
-def co_purchase_picks(requests: DataFrame, purchases: DataFrame, products: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def co_purchase_picks(requests: DataFrame, purchases: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """One row per customer and rank. A product scores the sum of its overlaps with the customer's products."""
     index, links = ProductIndex.of(products), ranking.identified(purchases)
     catalogue = overlap_rows(links, ["customer_id"], index).join(index.table, "slot")
     owned = (
-        narrow_to(links, requests, "customer_id")
+        links.transform(narrowing(requests, "customer_id"))
         .join(index.table, "product_id")
         .groupBy("customer_id")
         .agg(F.collect_set("slot").alias("owned"))
@@ -73,7 +72,7 @@ def co_purchase_picks(requests: DataFrame, purchases: DataFrame, products: DataF
 
 
 def similar_products(
-    purchases: DataFrame, products: DataFrame, min_similarity: float, min_buyers: int, sample_size: int, seed: int = SEED
+    purchases: DataFrame, products: DataFrame, min_similarity: float, min_buyers: int, sample_size: int, seed: int
 ) -> DataFrame:
     """One row per reported pair, by coordinated sampling.
 
@@ -82,10 +81,10 @@ def similar_products(
     an unbiased estimate with a standard error below ``1 / sqrt(sample_size)``. Smaller products are exact, and
     the cost of counting pairs stops growing with the log.
     """
-    links = checkpoint(ranking.identified(purchases).select(*ranking.PAIR).distinct())
+    links = ranking.identified(purchases).select(*ranking.PAIR)
     buyers, other_buyers = F.col("buyers"), F.col("other_buyers")
-    counts = links.groupBy("product_id").agg(F.count("*").alias("buyers")).join(products, "product_id", "left_semi")
-    index = ProductIndex.of(counts.where(buyers >= min_buyers), "buyers")
+    counts = links.distinct().groupBy("product_id").agg(F.count("*").alias("buyers")).where(buyers >= min_buyers)
+    index = ProductIndex.of(counts.join(products, "product_id", "left_semi"), "buyers")
     ticket = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(2**52)) / 2**52
     sketches = links.join(index.table, "product_id").where(ticket < sample_size / buyers).select(*ranking.PAIR)
     sampling_rate = F.least(F.lit(1.0), sample_size / F.greatest(buyers, other_buyers))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.defaults import SEED
+from cartcast.operators.links import OBSERVED_LINK, counted_rows
 from cartcast.operators.sampling import draw_negatives, draw_unlinked
 from cartcast.sources.tables import read_links, read_table
 
 
 def sample_negatives(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Draw one uniformly random catalogue product for every observed link, as training does."""
-    return draw_negatives(read_links(spark, data_dir), read_table(spark, data_dir, "products"), seed).drop("link_key")
+    rows = counted_rows(read_links(spark, data_dir))
+    return draw_negatives(rows, read_table(spark, data_dir, "products"), seed).select(*OBSERVED_LINK, "product_id")
 
 
 def sample_unlinked_negatives(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

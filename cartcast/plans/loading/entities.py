@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.entities import cast_attributes, unfit_cells
-from cartcast.session import output_folder
+from cartcast.operators.entities import cast_and_check
+from cartcast.session import checkpoint, output_folder
 from cartcast.sources.dataset import Dataset
 from cartcast.sources.manifest import STANDARD_MANIFEST, Kind
 from cartcast.sources.stored import store
@@ -34,7 +34,6 @@ def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def load_entity(raw: DataFrame, key: str, attributes: Mapping[str, Kind], path: str) -> DataFrame:
     """Store the typed table at ``path``, and each unfit cell's key and raw text at ``<path>_quarantine``."""
-    unfit = unfit_cells(attributes)
-    typed = cast_attributes(raw, key, attributes, unfit["field_name"].alias("bad_fields"))
-    store(raw.select(key, F.inline(unfit)), f"{path}_quarantine")
-    return store(typed, path)
+    checked = checkpoint(cast_and_check(raw, key, attributes))
+    store(checked.select(key, F.inline("unfit")), f"{path}_quarantine")
+    return store(checked.withColumn("bad_fields", F.col("unfit.field_name")).drop("unfit"), path)

@@ -13,7 +13,7 @@ from cartcast.functions.id_lists import id_array, top_up
 from cartcast.operators import ranking
 from cartcast.operators.catalogue_search import CatalogueSearch
 from cartcast.operators.features import usual_prices
-from cartcast.operators.joins import lookup, narrow_to
+from cartcast.operators.joins import lookup, narrowing
 from cartcast.operators.ranking import PAIR
 from cartcast.session import checkpoint
 from cartcast.sources.tables import read_tables
@@ -53,7 +53,8 @@ def fill_short_lists(
 def repurchase_lists(requests: DataFrame, products: DataFrame, history: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Every request with ``product_ids``, best last, and their ``days_bought``."""
     habits = (
-        narrow_to(ranking.identified(history), requests, "customer_id")
+        ranking.identified(history)
+        .transform(narrowing(requests, "customer_id"))
         .groupBy(*PAIR)
         .agg(F.count_distinct(purchase_day()).alias("days"), F.max(purchase_day()).alias("last_day"))
         .join(products, "product_id", "left_semi")
@@ -96,7 +97,7 @@ def price_fit_lists(
     A pair scores the smaller of its two usual prices divided by the larger; the better seller wins ties.
     """
     catalogue = usual_prices(purchases, "product_id").join(products, "product_id", "left_semi")
-    budgets = usual_prices(narrow_to(purchases, requests, "customer_id"), "customer_id")
+    budgets = usual_prices(purchases.transform(narrowing(requests, "customer_id")), "customer_id")
     search = CatalogueSearch(catalogue.withColumnRenamed("observations", "priority"), _price_fit)
     ranked = search.best(budgets.join(ranking.requested_customers(requests), "customer_id", "left_semi"), k)
     lists = (

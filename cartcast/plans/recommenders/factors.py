@@ -34,10 +34,10 @@ class Factorisation:
     """The settings of a fit. A purchase loses half its weight every ``half_life_days``."""
 
     factors: int = 16
-    iterations: int = 10
+    iterations: int = 5
     confidence: float = 10.0
-    regularisation: float = 0.05
-    half_life_days: float = 90.0
+    regularisation: float = 0.2
+    half_life_days: float = 45.0
     seed: int = SEED
 
 
@@ -91,7 +91,7 @@ def fit_factors(links: DataFrame, settings: Factorisation = Factorisation()) ->
         no_factors = F.array().cast("array<double>").alias("factors")
         return links.select("customer_id", no_factors), links.select("product_id", no_factors)
     products = ProductIndex.of(links.select("product_id").distinct()).table
-    customers = with_position(links.select("customer_id").distinct(), ["customer_id"], "number")
+    customers, _ = with_position(links.select("customer_id").distinct(), ["customer_id"], "number")
     cores = links.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(size / _LINKS_PER_BLOCK), min(cores, math.ceil(size / 100_000)))
     model = ALS(
@@ -106,7 +106,6 @@ def fit_factors(links: DataFrame, settings: Factorisation = Factorisation()) ->
         seed=settings.seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        checkpointInterval=5,
     ).fit(checkpoint(lookup(links, customers, "customer_id").join(products, "product_id")))
 
     factors = F.transform("features", lambda value: F.rint(value / _RESOLUTION) * _RESOLUTION).alias("factors")

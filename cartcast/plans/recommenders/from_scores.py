@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cartcast.defaults import CHALLENGER, INCUMBENT, LIST_LENGTH, THRESHOLD, VALIDATION_CUTOFF
 from cartcast.functions.dates import bought_until
 from cartcast.operators import ranking
-from cartcast.operators.joins import lookup
+from cartcast.operators.joins import lookup, narrowing
 from cartcast.operators.ranking import PAIR
+from cartcast.session import checkpoint
 from cartcast.sources.tables import read_table, read_tables
 
 
@@ -52,8 +53,10 @@ def blend_model_scores(
 
 def unbought_lists(requests: DataFrame, scores: DataFrame, history: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Answer requests from distinct scored pairs, less the pairs in ``history``, which count as ``removed``."""
-    bought = history.select(*PAIR, F.lit(True).alias("was_bought")).distinct()
-    marked = scores.join(bought, [*PAIR], "left")
+    only_requested = narrowing(requests, "customer_id")
+    offers = only_requested(scores)
+    bought = only_requested(history).select(*PAIR, F.lit(True).alias("was_bought")).distinct()
+    marked = checkpoint(offers.join(bought, [*PAIR], "left"))
     lists = ranking.customer_lists(ranking.top_products(marked.where(F.col("was_bought").isNull()), k=k))
     removed = marked.groupBy("customer_id").agg(F.count("was_bought").alias("removed"))
     return ranking.answer_requests(requests, lists.join(removed, "customer_id", "right")).fillna({"removed": 0})
@@ -65,13 +68,10 @@ def blend(scores: DataFrame, models: Sequence[str], k: int = LIST_LENGTH, thresh
     A model's rank is one more than the number of products that beat the kept one there. Counting these needs
     no sort of a customer's products, however many there are.
     """
-    own = {f"{model}_rank": f"score_{at}" for at, model in enumerate(models)}
-    pairs = (
-        scores.where(F.col("model_name").isin(*models))
-        .groupBy(*PAIR)
-        .agg(*(F.max(F.when(F.col("model_name") == model, F.col("score"))).alias(name) for model, name in zip(models, own.values())))
-    )
-    mean = sum(map(F.zeroifnull, own.values())) / F.size(F.array_compact(F.array(*own.values())))
+    own = {model: f"score_{at}" for at, model in enumerate(models)}
+    by_model = (F.max(F.when(F.col("model_name") == model, F.col("score"))).alias(own[model]) for model in models)
+    pairs = scores.where(F.col("model_name").isin(*models)).groupBy(*PAIR).agg(*by_model)
+    mean = sum(map(F.zeroifnull, own.values())) / sum(F.isnotnull(score).cast("int") for score in own.values())
     leaders = (
         ranking.top_products(ranking.confident(pairs.withColumn("score", mean), threshold), k=k)
         .groupBy("customer_id")
@@ -89,5 +89,5 @@ def blend(scores: DataFrame, models: Sequence[str], k: int = LIST_LENGTH, thresh
         lookup(pairs, leaders, "customer_id")
         .withColumn("leader", F.explode("leaders"))
         .groupBy("customer_id", *(leader[name].alias(name) for name in ("rank", "product_id", "score")))
-        .agg(*(rank_by(score).alias(rank) for rank, score in own.items()))
+        .agg(*(rank_by(score).alias(f"{model}_rank") for model, score in own.items()))
     )

@@ -1,21 +1,20 @@
-"""Shortlist, then rank. A short list makes features of the pair itself affordable, which the catalogue does not."""
+"""Shortlist, then rank. A short list makes features of the pair itself affordable; the whole catalogue does not."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.defaults import LIST_LENGTH, VALIDATION_CUTOFF
-from cartcast.functions.dates import bought_within, purchase_day
+from cartcast.functions.dates import bought_until, purchase_day
 from cartcast.functions.id_lists import is_id_list
-from cartcast.models.classifier import Boosting, TrainingData
-from cartcast.operators import point_in_time, ranking
+from cartcast.models.classifier import Boosting, LinkModel, TrainingData
+from cartcast.operators import features, point_in_time, ranking
 from cartcast.operators.joins import broadcast_if_small, lookup
-from cartcast.operators.links import distinct_links, with_cutoff
+from cartcast.operators.links import listed_products, with_cutoff
 from cartcast.operators.ranking import PAIR
-from cartcast.operators.training_set import Entities
 from cartcast.plans.recommenders.holdout import with_hits
-from cartcast.session import checkpoint, output_folder
+from cartcast.session import checkpoint, output_folder, parallelism
 from cartcast.sources.dataset import Dataset
 from cartcast.sources.prediction_files import submission_rows, write_submission
 from cartcast.sources.stored import store
@@ -24,10 +23,10 @@ from cartcast.sources.stored import store
 POPULAR_PRODUCTS = 100
 POPULAR_DAYS = 7
 
-# Shortlists give some twenty times the rows of the balanced pairs, so the ranker takes fewer, larger steps.
-RANKER = Boosting(trees=20, learning_rate=0.3)
+# One training row stands for many pairs here, so leaving rows out at random would only add noise.
+RANKER = Boosting(trees=20, learning_rate=0.2, subsample=1.0)
 
-_PAIR_FEATURES = ("times_bought", "days_since_bought", "family_purchases", "department_purchases", "recent_sales")
+_POINT = ["cutoff", "customer_id"]
 
 
 def recommend_two_stage(
@@ -44,63 +43,127 @@ def recommend_two_stage(
     The ranker learns from the whole shortlists of the train links, as they stood at each cutoff. It is saved
     at ``ranker``, and the lists are written as a submission. The validation links only grade the result.
     """
-    dataset, output = Dataset.open(spark, data_dir).until(as_of), output_folder(spark, output_dir)
-    requests = dataset.requests()
+    dataset, output = Dataset.open(spark, data_dir), output_folder(spark, output_dir)
+    requests, products = dataset.requests(), dataset.table("products")
     labels = with_cutoff(dataset.links(["train"])).where(is_id_list(F.col("list_product_id")))
-    taught = labels.select("cutoff", "customer_id", F.lit(True).alias("taught"), F.lit(False).alias("asked"))
-    asked = requests.select(F.lit(as_of), "customer_id", F.lit(False), F.lit(True))
-    points = checkpoint(
-        taught.union(asked).groupBy("cutoff", "customer_id").agg(*(F.max(use).alias(use) for use in ("taught", "asked")))
-    )
+    asked = ranking.requested_customers(requests).select(F.lit(as_of).alias("cutoff"), "customer_id")
+    purchases = dataset.purchases().where(bought_until(as_of))
+    shortlists = Shortlists(labels.select(*_POINT).union(asked), purchases, products, popular)
 
-    listed = listed_pairs(labels)
-    pairs = lookup(lookup(shortlists(dataset, points, popular), points, "cutoff", "customer_id"), listed, "cutoff", *PAIR)
-    pairs = pairs.fillna({"label": 0}).withColumn("pair_key", F.xxhash64("cutoff", *PAIR))
-    pairs = store(pairs, f"{output}/shortlists")
-    ranker = TrainingData.of(pairs.where("taught")).fit(boosting)
+    ranker = fit_ranker(shortlists.of(_outcomes(labels, products)), boosting)
     ranker.save(spark, f"{output}/ranker")
 
-    offered = pairs.where("asked")
-    sizes = offered.groupBy("customer_id").agg(F.count("*").alias("candidates"))
-    ranked = ranking.top_products(ranker.score(offered).select(*PAIR, "score"), k=k)
-    lists = checkpoint(lookup(sizes, ranking.customer_lists(ranked), "customer_id"))
-    last_week = ranking.product_sales(dataset.purchases().where(bought_within(POPULAR_DAYS, as_of)))
-    graded = with_hits(lists, dataset.links(["val"]), ranking.bestsellers(last_week, dataset.products(), k))
+    offered = ranker.score(shortlists.of(asked)).select(*PAIR, "candidates", "score")
+    lists = checkpoint(
+        ranking.top_products(offered, k=k)
+        .groupBy("customer_id", "candidates")
+        .agg(ranking.in_rank_order("product_id").alias("product_ids"))
+    )
+    graded = with_hits(lists, dataset.links(["val"]), shortlists.bestsellers(as_of, k))
     answers = store(ranking.answer_requests(requests, graded), f"{output}/recommendations")
     write_submission(submission_rows(answers), f"{output}/submission", requests.count(), keys=dataset.manifest.keys)
     return answers
 
 
-def listed_pairs(labels: DataFrame) -> DataFrame:
-    return distinct_links(labels, "cutoff").withColumn("label", F.lit(1))
+def fit_ranker(shortlisted: DataFrame, boosting: Boosting = RANKER) -> LinkModel:
+    """Fit on featured shortlist rows, of which those in their ``listed`` array are the positives.
+
+    Shortlists have some twenty times the rows of the links. Their features are coarse, though, so equal rows
+    become one weighted row: every pair counts, yet the fit's size levels off as the data grows. The weights
+    also give the rare positives as much say as the negatives.
+    """
+    label = F.coalesce(F.array_contains("listed", F.col("product_id")), F.lit(False)).cast("int").alias("label")
+    cells = checkpoint(shortlisted.groupBy("features", label).count())
+    classes = cells.groupBy("label").agg(F.sum("count").alias("class_size"))
+    weight = F.col("count") / F.col("class_size") * cells.count()
+    weighted = cells.join(F.broadcast(classes), "label").withColumn("weight", weight)
+    return TrainingData.of(weighted.withColumn("pair_key", F.xxhash64(F.to_json("features"), "label"))).fit(boosting)
 
 
-def shortlists(dataset: Dataset, points: DataFrame, popular: int = POPULAR_PRODUCTS) -> DataFrame:
-    """The featured shortlist of each distinct ``(cutoff, customer_id)``, from purchases up to that cutoff."""
-    products, points = dataset.table("products"), points.select("cutoff", "customer_id")
-    purchases = dataset.purchases().join(products, "product_id", "left_semi")
-    cutoffs = point_in_time.distinct_cutoffs(points)
+class Shortlists:
+    """What is needed to draw up the shortlist of each ``(cutoff, customer_id)`` in ``points``.
 
+    A customer's past is one row of maps, which the catalogue bounds. Shortlist rows are unfolded from it on
+    demand, so they are never shuffled or stored.
+    """
+
+    def __init__(self, points: DataFrame, purchases: DataFrame, products: DataFrame, popular: int = POPULAR_PRODUCTS):
+        points = checkpoint(points.distinct())
+        cutoffs = point_in_time.distinct_cutoffs(points)
+        catalogue = products.select("product_id", *features.CATEGORY_HISTORY.values())
+        self._shelf = broadcast_if_small(
+            point_in_time.product_features_at(products, purchases, cutoffs)
+            .join(_recent_sales(purchases, cutoffs), ["cutoff", "product_id"], "left")
+            .fillna({"sales": 0})
+            .join(catalogue, "product_id")
+        )
+        charts = ranking.top_products(self._shelf, ["cutoff"], ["sales"], popular)
+        self._charts = broadcast_if_small(charts.groupBy("cutoff").agg(F.collect_list("product_id").alias("chart")))
+        customers = point_in_time.customer_features_at(points, purchases, cutoffs)
+        self._pasts = checkpoint(customers.join(_own_products(points, purchases, catalogue), _POINT, "left"))
+
+    def of(self, points: DataFrame) -> DataFrame:
+        """A featured row for each product on the shortlists of some distinct points, whose other columns stay."""
+        shortlist = F.array_union("chart", F.coalesce(F.map_keys("own"), F.array()))
+        listings = (
+            lookup(lookup(points, self._pasts, *_POINT), self._charts, "cutoff")
+            .repartition(parallelism(points.sparkSession), *_POINT)
+            .withColumn("candidates", F.size(shortlist).cast("bigint"))
+            .withColumn("product_id", F.explode(shortlist))
+        )
+        own = F.try_element_at("own", F.col("product_id"))
+        sizes = {
+            "total_purchases": _magnitude(F.col("total_purchases"), 3),
+            "days_since_last": _magnitude(F.datediff("cutoff", F.col("last_purchase_date").cast("date")), 8),
+            "recent_sales": _magnitude(F.col("sales"), 1.6),
+            "popularity": _magnitude(F.col("popularity"), 3),
+            "times_bought": _magnitude(own["times"], 2),
+            "days_since_bought": _magnitude(F.datediff("cutoff", own["last_day"]), 3),
+            **{name: _magnitude(count, 3) for name, count in features.category_history().items()},
+        }
+        described = F.struct(*(size.alias(f"{name}_magnitude") for name, size in sizes.items())).alias("features")
+        shelved = lookup(listings, self._shelf, "cutoff", "product_id")
+        return shelved.select(*points.columns, "product_id", "candidates", described)
+
+    def bestsellers(self, cutoff: date, k: int) -> list[int]:
+        """The first ``k`` of the popular products at one of the cutoffs."""
+        shelf = self._shelf.where(F.col("cutoff") == F.lit(cutoff))
+        return ranking.bestsellers(shelf, shelf, k)
+
+
+def _magnitude(amount: Column, base: float) -> Column:
+    """0 for 0, then one step more each time the amount grows by the factor ``base``."""
+    return F.when(amount == 0, 0).otherwise(1 + F.floor(F.log(float(base), amount + 0.5))).cast("int")
+
+
+def _outcomes(labels: DataFrame, products: DataFrame) -> DataFrame:
+    """Each labelled point with the catalogue products that were ``listed`` for it."""
+    bought = listed_products(labels).join(products, "product_id", "left_semi")
+    rows = bought.unionByName(labels.select(*_POINT), allowMissingColumns=True)
+    return rows.groupBy(*_POINT).agg(F.collect_set("product_id").alias("listed"))
+
+
+def _recent_sales(purchases: DataFrame, cutoffs: list[date]) -> DataFrame:
     daily = purchases.groupBy("product_id", purchase_day().alias("day")).count()
-    sold = (
+    return (
         point_in_time.at_each_cutoff(daily, cutoffs)
         .where(F.datediff("cutoff", "day").between(0, POPULAR_DAYS - 1))
         .groupBy("cutoff", "product_id")
-        .agg(F.sum("count").alias("recent_sales"))
+        .agg(F.sum("count").alias("sales"))
     )
-    shelf = point_in_time.at_each_cutoff(products.select("product_id"), cutoffs)
-    recent = broadcast_if_small(shelf.join(sold, ["cutoff", "product_id"], "left").fillna({"recent_sales": 0}))
-    charts = ranking.top_products(recent, ["cutoff"], ["recent_sales"], popular)
-    chart_lists = broadcast_if_small(charts.groupBy("cutoff").agg(F.collect_list("product_id").alias("chart")))
-    charted = lookup(points, chart_lists, "cutoff").withColumn("product_id", F.explode("chart"))
 
+
+def _own_products(points: DataFrame, purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per point: a map of the catalogue products bought by then (``own``), and the totals of their categories."""
+    visits = ranking.identified(purchases).groupBy(*PAIR, purchase_day().alias("day")).count()
     own_cutoffs = points.groupBy("customer_id").agg(F.collect_list("cutoff").alias("cutoffs"))
-    visits = ranking.identified(purchases).groupBy(*PAIR, purchase_day().alias("last_day")).count()
-    bought = (
-        lookup(visits, own_cutoffs, "customer_id")
-        .select(F.explode("cutoffs").alias("cutoff"), *PAIR, "last_day", F.col("count").alias("times_bought"))
-        .where(F.col("last_day") <= F.col("cutoff"))
+    bought = checkpoint(
+        lookup(visits.join(catalogue, "product_id", "left_semi"), own_cutoffs, "customer_id")
+        .withColumn("cutoff", F.explode("cutoffs"))
+        .where(F.col("day") <= F.col("cutoff"))
+        .groupBy(*_POINT, "product_id")
+        .agg(F.sum("count").alias("times"), F.max("day").alias("last_day"))
     )
-    pairs = point_in_time.pair_history(charted, bought, products).drop("is_candidate")
-    entities = Entities.as_of(dataset, points, cutoffs)
-    return entities.attach(lookup(pairs, recent, "cutoff", "product_id"), _PAIR_FEATURES)
+    entry = F.struct("product_id", F.struct("times", "last_day"))
+    own = bought.groupBy(*_POINT).agg(F.map_from_entries(F.collect_list(entry)).alias("own"))
+    return own.join(features.category_totals(bought, catalogue, _POINT, "times"), _POINT, "left")

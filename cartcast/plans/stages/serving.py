@@ -11,7 +11,6 @@ from cartcast.functions.measures import predicted
 from cartcast.models.encoding import Encoding
 from cartcast.operators import ranking
 from cartcast.operators.joins import lookup
-from cartcast.operators.sampling import labelled_pairs
 from cartcast.operators.training_set import Entities, stamp
 from cartcast.plans.inference.batches import in_batches
 from cartcast.plans.inference.scoring import logged_candidates
@@ -66,7 +65,7 @@ def encoded_candidates(spark: SparkSession, data_dir: str, as_of: date = SCORING
     """The logged pairs with each feature as the number that the encoding of the train split makes of it."""
     dataset = Dataset.open(spark, data_dir)
     entities = Entities.of(dataset)
-    encoding = Encoding.fit(checkpoint(entities.attach(labelled_pairs(dataset.links(["train"]), entities.products))))
+    encoding = Encoding.fit(checkpoint(entities.training_pairs(dataset.links(["train"]))))
     numbers = (F.col("encoded")[at].alias(name) for at, name in enumerate(encoding.names))
     return encoding.encode(logged_candidates(dataset, entities, as_of)).select(*ranking.PAIR, *numbers)
 

@@ -53,6 +53,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to give a stage whose input is small for its work, and which Spark would thus shrink."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of parameter or report rows, as a table that is part of the query plan."""
     struct = StructType.fromDDL(schema)

@@ -13,13 +13,16 @@ from cartcast.operators.ordering import with_position
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """All cells as text, named by the header, which every part file must share.
 
-    With ``multiline``, quoted cells may hold line breaks, but each file is read by a single task. Turn it
-    off for large files that have no such cells.
+    Quoted cells may hold line breaks, but Spark cannot split such files among tasks. So a plain text scan first
+    looks for a line that leaves a quote open, and files without any are read in parallel.
     """
-    return spark.read.options(**DIALECT).csv(path, header=True, enforceSchema=False, multiLine=multiline)
+    line = F.col("value")
+    open_quotes = spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
+    reader = spark.read.options(**DIALECT, multiLine=not open_quotes.isEmpty())
+    return reader.csv(path, header=True, enforceSchema=False)
 
 
 def with_schema(text: DataFrame, types: Mapping[str, str], source: str) -> DataFrame:
@@ -40,7 +43,8 @@ def with_file_order(rows: DataFrame, name: str) -> DataFrame:
         "_split": F.col("_metadata.file_block_start"),
         "_read": F.monotonically_increasing_id(),
     }
-    return with_position(rows.withColumns(place), list(place), name, start=1).drop(*place)
+    numbered, _ = with_position(rows.withColumns(place), list(place), name, start=1)
+    return numbered.drop(*place)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

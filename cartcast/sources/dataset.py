@@ -2,14 +2,12 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
 from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.functions.dates import bought_until
 from cartcast.operators.entities import cast_attributes, require_unique
 from cartcast.sources import csv_files, files
 from cartcast.sources.manifest import Manifest, manifest_sections
@@ -26,9 +24,6 @@ CSV_FILES = {
     "to_predict": "to_predict.csv",
 }
 
-# Tables without lists or free text have one row per line, so Spark can split their files.
-_SINGLE_LINE_TABLES = ("purchases", "to_predict")
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -56,18 +51,10 @@ class Dataset:
         return cls(manifest, cache(read))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, all_multiline: bool = False) -> Self:
-        """A CSV folder. Set ``all_multiline`` if transactions or requests have cells with line breaks."""
+    def from_csv(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the manifest and every table from a CSV folder, and from nowhere else."""
         manifest = Manifest.from_json(spark, _existing(spark, f"{folder}/{MANIFEST_FILE}"))
-        return cls(manifest, cache(lambda table: read_csv_table(spark, folder, table, manifest, all_multiline)))
-
-    def until(self, last_day: date) -> Self:
-        """The same inputs without later and undated purchases."""
-
-        def read(table: str) -> DataFrame:
-            return self.read(table).where(bought_until(last_day)) if table == "purchases" else self.read(table)
-
-        return replace(self, read=read)
+        return cls(manifest, cache(lambda table: read_csv_table(spark, folder, table, manifest)))
 
     def table(self, name: str) -> DataFrame:
         """A table as it is, apart from the names of the keys."""
@@ -102,15 +89,13 @@ class Dataset:
         require_unique(self.products(), "product_id", "products")
 
 
-def read_csv_table(
-    spark: SparkSession, folder: str, table: str, manifest: Manifest, all_multiline: bool = False
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, table: str, manifest: Manifest) -> DataFrame:
     """One table of a CSV folder, with the schema of its Parquet form. Columns are matched by name.
 
     Requests are numbered by their place in the file, unless it has a ``request_pos`` column.
     """
     path = _existing(spark, f"{folder}/{CSV_FILES[table]}")
-    text = csv_files.read_csv(spark, path, multiline=all_multiline or table not in _SINGLE_LINE_TABLES)
+    text = csv_files.read_csv(spark, path)
     if table == "to_predict" and "request_pos" not in text.columns:
         text = csv_files.with_file_order(text, "request_pos")
         text = text.withColumn("request_pos", text["request_pos"].cast("string"))

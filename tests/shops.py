@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 ID, TEXT, TIME, NUMBER = pa.int64(), pa.string(), pa.timestamp("us"), pa.float64()
-NAN, INFINITY = float("nan"), float("inf")
+NAN = float("nan")
 
 _LINKS = {"time_date": TEXT, "customer_id": ID, "list_product_id": TEXT}
 SCHEMAS = {
@@ -159,7 +159,9 @@ def awkward(seed: int = 0) -> dict[str, list]:
             )
             for key in products
         ],
-        "purchases": repeated([(moment(), customer(), product(), pick(prices), "web", pick(loads)) for _ in range(900)]),
+        "purchases": repeated(
+            [(moment(), customer(), product(), pick(prices), 'web,\n"mobile"', pick(loads)) for _ in range(900)]
+        ),
         "purchase_feed": repeated([(f"outlet{n % 3}.csv", n // 3 + 1, feed_line()) for n in range(400)]),
         "train_links": links(["2020-08-17", "2020-08-24", "2020-08-31"]),
         "validation_links": links(["2020-09-07"]),
@@ -175,10 +177,10 @@ def awkward(seed: int = 0) -> dict[str, list]:
     }
 
 
-def loyal(seed: int = 0) -> dict[str, list]:
+def loyal(size: int = 120, seed: int = 0) -> dict[str, list]:
     """A shop with a planted signal: customer ``c`` only buys the products ``p`` with ``p % 4 == c % 4``."""
     rng = random.Random(seed)
-    customers, products = range(1000, 1120), range(100, 180)
+    customers, products = range(1000, 1000 + size), range(100, 180)
     cutoffs = [datetime(2020, 8, 10) + timedelta(weeks=week) for week in range(5)]
     purchases, links = [], []
     for cutoff in cutoffs:

@@ -20,6 +20,7 @@ from cartcast.operators.training_set import Entities, stamp
 from cartcast.plans import inference, training
 from cartcast.plans.inference.end_to_end import SubmissionRun
 from cartcast.plans.stages import learning, serving
+from cartcast.session import side_by_side
 from cartcast.sources.dataset import Dataset, export_csv_folder
 from cartcast.sources.stored import StoredTable
 from cartcast.streaming import stream_recommend_requests
@@ -77,7 +78,7 @@ def test_encoding_is_fitted_once_and_matched_by_name(frame):
     encoding = Encoding.from_json(Encoding.fit(frame(schema, rows * PAIRS_PER_LEVEL)).to_json())
     assert encoding.features[0].levels == tuple(f"c{n:03}" for n in range(100 - (BINS - 2), 100))
 
-    values = [(2.5, date(1970, 1, 3), "c099"), (shops.NAN, None, "c000"), (None, None, "new"), (shops.INFINITY, None, None)]
+    values = [(2.5, date(1970, 1, 3), "c099"), (math.nan, None, "c000"), (None, None, "new"), (math.inf, None, None)]
     reordered = frame("features struct<size: double, day: date, code: string>", [[value] for value in values])
     assert [row.encoded for row in encoding.encode(reordered).collect()] == [
         [BINS - 2, 2, 2.5],
@@ -145,10 +146,12 @@ def test_explanations_add_up_to_the_score(spark, loyal_dir, model, expected_answ
 
 
 def test_boosting_curve_agrees_with_mllib(spark, loyal_dir, trained, model, scored):
-    curve = {(row.split, row.trees): row for row in training.boosting_curve(spark, loyal_dir, None, model.folder).collect()}
+    rows = training.boosting_curve(spark, loyal_dir, model_path=model.folder).collect()
+    curve = {(row.split, row.trees): row for row in rows}
     assert set(curve) == {(split, trees) for split in ("train", "val") for trees in range(10, 101, 10)}
     val = model.encoding.encode(StoredTable(spark, f"{trained}/training_set").read().where("split = 'val'"))
-    losses = model.classifier.evaluateEachIteration(val.select(model.encoding.vector(), "label"))
+    vectors = val.select(model.encoding.vector(), "label", F.lit(1).alias("weight"))
+    losses = model.classifier.evaluateEachIteration(vectors)
     assert [curve["val", trees].log_loss * 2 for trees in range(10, 101, 10)] == pytest.approx(losses[9::10])
     assert curve["val", 100].auc == pytest.approx(auc(*zip(*((p.label, p.score) for p in scored if p.split == "val"))))
     assert curve["train", 100].log_loss < curve["train", 10].log_loss
@@ -173,17 +176,19 @@ def test_tuning_saves_the_best_on_validation(spark, loyal_dir, output):
     assert best.max_depth == 5 and best.val_auc == pytest.approx(auc(*zip(*val.select("label", "score").collect())))
 
 
-def test_walk_forward_never_sees_later_purchases(spark, loyal_dir, shop):
-    folds = sorted(training.walk_forward_training(spark, loyal_dir, boosting=FEW_TREES).collect())
+def test_walk_forward_learns_and_never_sees_later_purchases(spark, shop):
+    tables, weekly_links = shops.loyal(size=600), 600 * 3
+    later = [shops.purchase("2020-09-01", 1000 + n % 50, 100 + n % 7, n * 3.0) for n in range(500)]
+    folders = [shop(**tables), shop(**tables | {"purchases": tables["purchases"] + later})]
+    folds, with_later = side_by_side(
+        spark, lambda folder: sorted(training.walk_forward_training(spark, folder).collect()), folders
+    )
     assert [row[:3] for row in folds] == [
-        (date(2020, 8, 24), 2 * 722, 720),
-        (date(2020, 8, 31), 2 * 1082, 720),
-        (date(2020, 9, 7), 2 * 1442, 720),
+        (date(2020, 8, 24), 2 * (2 * weekly_links + 2), 2 * weekly_links),
+        (date(2020, 8, 31), 2 * (3 * weekly_links + 2), 2 * weekly_links),
+        (date(2020, 9, 7), 2 * (4 * weekly_links + 2), 2 * weekly_links),
     ]
     assert all(row.auc > 0.8 for row in folds)
-    tables = shops.loyal()
-    tables["purchases"] += [shops.purchase("2020-09-01", 1000 + n % 50, 100 + n % 7, n * 3.0) for n in range(500)]
-    with_later = sorted(training.walk_forward_training(spark, shop(**tables), boosting=FEW_TREES).collect())
     assert with_later[:2] == folds[:2]
 
 
@@ -233,5 +238,6 @@ def test_stage_views_of_the_model(spark, loyal_dir, model, scored):
     assert (candidates[1001, 101].home_area, candidates[2000, 5].home_area, candidates[5, 5].age) == (2, 0, MISSING)
     gains = learning.split_gains(spark, loyal_dir, FEW_TREES).orderBy(F.desc("gain_share")).collect()
     assert {row.feature for row in gains[:2]} == {"home_area", "department"}
-    held_out = learning.validation_scores(spark, loyal_dir, FEW_TREES).select("label", "score").collect()
+    held_out = learning.validation_scores(spark, loyal_dir).select("label", "score").collect()
     assert len(held_out) == 720 and auc(*zip(*held_out)) > 0.8
+    assert_same_rows(held_out, [(row.label, row.score) for row in scored if row.split == "val"])

@@ -34,7 +34,8 @@ def test_settings_reach_the_job(spark, loyal_dir, output):
 
 def test_a_job_runs_as_a_process_of_its_own(spark, awkward_dir, output):
     command = [sys.executable, "-m", "cartcast", "threshold_metrics", awkward_dir, output, "--master", "local[2]"]
-    finished = subprocess.run(command, cwd=Path(cartcast.__file__).parents[1], capture_output=True, text=True, timeout=300)
+    project = Path(cartcast.__file__).parents[1]
+    finished = subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=300)
     assert finished.returncode == 0 and "incumbent" in finished.stdout
     stored = StoredTable(spark, f"{output}/results/threshold_metrics").read()
     assert_same_rows(stored.collect(), stated_rows(JOBS["threshold_metrics"], awkward_dir))

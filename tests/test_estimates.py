@@ -45,7 +45,9 @@ def test_small_buyer_counts_are_exact(spark, awkward_dir):
 
 def test_large_buyer_counts_are_close_and_ignore_repeats(spark):
     purchases = spark.range(240_000).selectExpr(
-        "make_timestamp_ntz(2020, 1 + int(id % 2), 1, 0, 0, 0) as time_date", "id as customer_id", "id % 3 as product_id"
+        "make_timestamp_ntz(2020, 1 + int(id % 2), 1, 0, 0, 0) as time_date",
+        "id as customer_id",
+        "id % 3 as product_id",
     )
     once = buyer_totals(buyer_summaries(purchases)).collect()
     assert all(row.buyers == pytest.approx(row.purchases, rel=0.04) for row in once)
@@ -79,7 +81,7 @@ def test_cuts_lie_at_their_quantiles(spark, request, data):
 def test_similar_products_are_found(spark, shop, sample_size, tolerance):
     rng = random.Random(7)
     buyers = {key: set(rng.sample(range(key % 3 * 5000, key % 3 * 5000 + 8000), 400 * key + 4)) for key in range(14)}
-    rows = [shops.purchase(None, customer, key) for key in buyers for customer in [*buyers[key], None, min(buyers[key])]]
+    rows = [shops.purchase(None, buyer, key) for key in buyers for buyer in [*buyers[key], None, min(buyers[key])]]
     data = shop(products=[[key] for key in range(13)], purchases=rows)
     truth = {
         (a, b): len(buyers[a] & buyers[b]) / math.sqrt(len(buyers[a]) * len(buyers[b]))

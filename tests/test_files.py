@@ -55,7 +55,8 @@ def test_columns_are_matched_by_the_names_in_the_manifest(spark, tmp_path):
     dataset.validate()
     assert dataset.customers().select("customer_id", "age").collect() == [(1, 25), (2, None)]
     assert dataset.products().select("product_id", "note").collect() == [(7, 'a, "b"\nc')]
-    assert dataset.purchases().select("customer_id", "product_id", "price").collect() == [(1, 7, 0.001), (None, 7, None)]
+    purchases = dataset.purchases().select("customer_id", "product_id", "price")
+    assert purchases.collect() == [(1, 7, 0.001), (None, 7, None)]
     assert dataset.links().collect() == [("train", "2020-08-31", 1, "[7\n 8]")]
     assert sorted(dataset.requests().collect()) == [(1, 9), (2, 1), (3, 9)]
 

@@ -33,7 +33,8 @@ def final_plan(rows) -> str:
 @pytest.mark.parametrize("size", [0, 3, 500])
 def test_positions_have_no_gaps(frame, many_partitions, size):
     values = random.Random(1).sample(range(-(10**12), 10**12), size)
-    placed = ordering.with_position(frame("value long", [[value] for value in values]), ["value"], "place", start=1)
+    placed, count = ordering.with_position(frame("value long", zip(values)), ["value"], "place", start=1)
+    assert count == size
     assert_same_rows(placed.collect(), zip(sorted(values), itertools.count(1)))
 
 
@@ -70,8 +71,8 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, configure
         }
     )
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key", "xxhash64(id) as load")
-    joined = joins.lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max(F.col("load") / F.col("count")))
-    assert "skew=true" in final_plan(joined)
+    joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("load") / F.col("count"))))
 
 
 def test_lookup_rejects_clashing_columns(frame):
@@ -89,7 +90,7 @@ def test_broadcasts_depend_on_measured_size(spark, configure, monkeypatch, limit
     for joined in (
         products.join(joins.broadcast_if_small(one_wide_row), "product_id"),
         products.join(ProductIndex.of(products).table, "product_id"),
-        joins.narrow_to(products, products, "product_id"),
+        products.transform(joins.narrowing(products, "product_id")),
     ):
         assert ("Broadcast" in final_plan(joined)) == broadcast
 
@@ -155,13 +156,14 @@ def test_enrichment_by_hand(spark, shop):
         ],
     )
     customers = enrich_customers(spark, data, extra=[F.count_distinct("product_id").alias("variety")])
+    last_day = F.day("last_purchase_date")
     assert_same_rows(
-        customers.select("customer_id", F.day("last_purchase_date"), "total_purchases", "total_spent", "variety").collect(),
+        customers.select("customer_id", last_day, "total_purchases", "total_spent", "variety").collect(),
         [(1, 3, 3, 35.0, 2), (2, 5, 1, 30.0, 1), (3, None, None, None, None), (4, None, 1, 0.0, 1)],
     )
     assert_same_rows(
         enrich_products(spark, data).select("product_id", "average_price", "price_std", "popularity").collect(),
-        [(10, 25.0, statistics.stdev([10, 20, 30, 40]), 4), (20, 5.0, None, 1), (30, None, None, 1), (40, None, None, None)],
+        [(10, 25.0, (500 / 3) ** 0.5, 4), (20, 5.0, None, 1), (30, None, None, 1), (40, None, None, None)],
     )
     with pytest.raises(ValueError, match="tier"):
         enrich_customers(spark, data, extra=[F.count("*").alias("tier")])

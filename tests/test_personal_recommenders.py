@@ -16,7 +16,8 @@ from tests.comparison import assert_same_rows, published_text, stated_rows
 def history(tables: dict, since: datetime = datetime.min) -> list[tuple]:
     """The dated purchases of catalogue products up to the validation cutoff."""
     catalogue = {row[0] for row in tables["products"]}
-    return [row for row in tables["purchases"] if row[0] and since <= row[0] < datetime(2020, 9, 8) and row[2] in catalogue]
+    dated = [row for row in tables["purchases"] if row[0] and since <= row[0] < datetime(2020, 9, 8)]
+    return [row for row in dated if row[2] in catalogue]
 
 
 def held_out(data_dir: str) -> dict[int, set]:
@@ -29,7 +30,8 @@ def held_out(data_dir: str) -> dict[int, set]:
 
 def test_factor_lists_follow_from_the_saved_factors(spark, awkward_dir, output):
     answers = recommend_by_factors(spark, awkward_dir, output).collect()
-    customers, products = (dict(StoredTable(spark, f"{output}/{side}_factors").read().collect()) for side in ("customer", "product"))
+    customers = dict(StoredTable(spark, f"{output}/customer_factors").read().collect())
+    products = dict(StoredTable(spark, f"{output}/product_factors").read().collect())
     tables, truth = shops.awkward(), held_out(awkward_dir)
     known = [row for row in history(tables) if row[1] is not None]
     sales = Counter(row[2] for row in known)

@@ -93,6 +93,7 @@ def test_training_set_joins_features_to_links_and_their_draws(spark, awkward_dir
 
     stored = StoredTable(spark, f"{output}/training_set").read()
     assert stored.select("features.*").columns == shops.FEATURES
-    assert_same_rows(learning.model_inputs(spark, awkward_dir).collect(), stored.select("split", "label", "features.*").collect())
+    without_ids = stored.select("split", "label", "features.*")
+    assert_same_rows(learning.model_inputs(spark, awkward_dir).collect(), without_ids.collect())
     invalid = [row[:-1] for row in stated_rows(inputs.link_ids, awkward_dir) if row[-1] is None]
     assert_same_rows(StoredTable(spark, f"{output}/links_quarantine").read().collect(), invalid)
