@@ -16,6 +16,9 @@ from cartcast.sources.tables import read_table
 # Scores are kept within these limits, so that their log-odds are finite.
 LOWEST_SCORE, HIGHEST_SCORE = 0.000001, 0.999999
 
+# The fit keeps a few numbers per model in memory, and broadcasts them.
+MOST_MODELS = 100_000
+
 _TOLERANCE = 1e-7
 _MOST_PASSES = 200
 _RESULT_SCHEMA = (
@@ -57,8 +60,10 @@ def fit_corrections(scored: DataFrame) -> DataFrame:
             _mean_loss(x).alias("loss"),
             ((F.min(bought) < F.max(unbought)) & (F.min(unbought) < F.max(bought))).alias("overlapping"),
         )
-        .collect()
+        .take(MOST_MODELS + 1)
     )
+    if len(models) > MOST_MODELS:
+        raise ValueError(f"The log has more than {MOST_MODELS} model names; calibrate them in several runs")
     fitted = _newton(points, [model for model in models if model.overlapping])
     rows = []
     for model in models:
@@ -97,7 +102,7 @@ def _derivatives(points: DataFrame, trials: dict[str, np.ndarray]) -> list[Row]:
     excess, weight = pairs * sigmoid(log_odds) - F.col("positives"), pairs * sigmoid(log_odds) * sigmoid(-log_odds)
     gradient = F.array(F.sum(excess * x), F.sum(excess))
     curvature = F.array(F.sum(weight * x * x), F.sum(weight * x), F.sum(weight * x), F.sum(weight))
-    per_model = points.join(lines, "model_name").groupBy("model_name")
+    per_model = points.join(F.broadcast(lines), "model_name").groupBy("model_name")
     return per_model.agg(_mean_loss(log_odds), gradient, curvature).collect()
 
 

@@ -87,7 +87,7 @@ def department_affinity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """One row per customer and department that they bought from."""
     bought, of_customer = F.col("purchases"), Window.partitionBy("customer_id")
     counts = (
-        purchases.join(products, "product_id")
+        purchases.join(broadcast_if_small(products.select("product_id", "department")), "product_id")
         .where(F.col("customer_id").isNotNull() & F.col("department").isNotNull())
         .groupBy("customer_id", "department")
         .agg(F.count("*").alias("purchases"))

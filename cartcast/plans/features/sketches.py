@@ -7,7 +7,7 @@ from cartcast.functions.dates import purchase_day
 from cartcast.functions.prices import finite_price, sum_or_zero
 from cartcast.operators.features import per_key
 from cartcast.operators.ranking import identified
-from cartcast.session import output_folder
+from cartcast.session import output_folder, parallelism
 from cartcast.sources.stored import store
 from cartcast.sources.tables import read_table
 
@@ -51,7 +51,10 @@ def buyer_totals(summaries: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(purchases: DataFrame, bins: int) -> DataFrame:
-    """The ``bins - 1`` cuts of the price and of the numeric customer and product features."""
+    """The ``bins - 1`` cuts of the price and of the numeric customer and product features.
+
+    Each task sends one summary per feature to be merged, so the tasks are kept to a few per core.
+    """
     price, rows = finite_price(), F.count("*").cast("double")
 
     def values_per(key: str, **features) -> DataFrame:
@@ -64,6 +67,7 @@ def feature_quantiles(purchases: DataFrame, bins: int) -> DataFrame:
         .union(values_per("customer_id", total_purchases=rows, total_spent=sum_or_zero(price)))
         .union(values_per("product_id", popularity=rows, average_price=F.avg(price)))
         .where(F.col("value").isNotNull())
+        .coalesce(4 * parallelism(purchases.sparkSession))
         .groupBy("feature")
         .agg(F.count("*").alias("n"), cuts.alias("cuts"))
         .select("feature", "n", F.posexplode("cuts").alias("at", "cut"))

@@ -1,6 +1,6 @@
 """Jobs that use the saved classifier and write the files that are handed in."""
 
-from cartcast.plans.inference.batches import resume_prediction_batches
+from cartcast.plans.inference.batches import recommend_in_batches, resume_prediction_batches
 from cartcast.plans.inference.end_to_end import csv_folder_to_submission
 from cartcast.plans.inference.explanations import explain_recommendations
 from cartcast.plans.inference.scoring import recommend_products, score_with_saved_model
@@ -10,6 +10,7 @@ __all__ = [
     "csv_folder_to_submission",
     "explain_recommendations",
     "export_submission",
+    "recommend_in_batches",
     "recommend_products",
     "resume_prediction_batches",
     "score_with_saved_model",

@@ -68,7 +68,7 @@ def under_header(rows: DataFrame, order: str, columns: Mapping[str, Column]) ->
 
 
 def _cast_or_fail(name: str, target: str, source: str) -> Column:
-    text = cells.column(name)
+    text = cells.column(name).cast("string")
     if target == "string":
         return text
     attempts = [text.try_cast(target), *([cells.to_integer(text)] if target == "bigint" else [])]

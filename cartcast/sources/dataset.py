@@ -1,9 +1,7 @@
 """The inputs of the model jobs, from Parquet tables or from a folder of CSV files."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import cache
+from collections.abc import Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.operators.entities import cast_attributes, require_unique
 from cartcast.sources import csv_files, files
 from cartcast.sources.manifest import Manifest, manifest_sections
-from cartcast.sources.tables import SPLITS, read_table, stack_splits
+from cartcast.sources.tables import SPLITS, read_table, stack_splits, table_path
 
 # The names of the manifest and of each table in a folder of CSV files.
 MANIFEST_FILE = "data_type_dict.json"
@@ -25,13 +23,16 @@ CSV_FILES = {
 }
 
 
-@dataclass(frozen=True)
 class Dataset:
-    """A manifest and a way to read tables. Whatever the manifest calls the keys, they come out as
-    ``customer_id`` and ``product_id``."""
+    """A data folder and its manifest.
 
-    manifest: Manifest
-    read: Callable[[str], DataFrame]
+    Whatever the manifest calls the two keys, tables come out with ``customer_id`` and ``product_id``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, manifest: Manifest, only_csv: bool = False):
+        self.spark, self.manifest = spark, manifest
+        self._data_dir, self._only_csv = data_dir, only_csv
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, manifest: Manifest | None = None) -> Self:
@@ -41,25 +42,29 @@ class Dataset:
         """
         if files.exists(spark, f"{data_dir}/{MANIFEST_FILE}"):
             manifest = Manifest.from_json(spark, f"{data_dir}/{MANIFEST_FILE}")
-        manifest = manifest or Manifest.from_table(read_table(spark, data_dir, "type_manifest"))
-
-        def read(table: str) -> DataFrame:
-            if table in CSV_FILES and files.exists(spark, f"{data_dir}/{CSV_FILES[table]}"):
-                return read_csv_table(spark, data_dir, table, manifest)
-            return read_table(spark, data_dir, table)
-
-        return cls(manifest, cache(read))
+        return cls(spark, data_dir, manifest or Manifest.from_table(read_table(spark, data_dir, "type_manifest")))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Self:
         """Read the manifest and every table from a CSV folder, and from nowhere else."""
         manifest = Manifest.from_json(spark, _existing(spark, f"{folder}/{MANIFEST_FILE}"))
-        return cls(manifest, cache(lambda table: read_csv_table(spark, folder, table, manifest)))
+        return cls(spark, folder, manifest, only_csv=True)
+
+    def path(self, table: str) -> str:
+        """Where a table is read from."""
+        if table in CSV_FILES:
+            csv_path = f"{self._data_dir}/{CSV_FILES[table]}"
+            if self._only_csv or files.exists(self.spark, csv_path):
+                return csv_path
+        return table_path(self._data_dir, table)
 
     def table(self, name: str) -> DataFrame:
         """A table as it is, apart from the names of the keys."""
-        table = self.read(name)
-        return table.toDF(*(self.manifest.standard_names.get(column, column) for column in table.columns))
+        if name not in self._tables:
+            path, renamed = _existing(self.spark, self.path(name)), self.manifest.standard_names
+            rows = self._read_csv(name, path) if path.endswith(".csv") else self.spark.read.parquet(path)
+            self._tables[name] = rows.toDF(*(renamed.get(column, column) for column in rows.columns))
+        return self._tables[name]
 
     def customers(self) -> DataFrame:
         """Customers with typed attributes."""
@@ -84,23 +89,20 @@ class Dataset:
     def validate(self) -> None:
         """Fail if a table or column is missing, or an entity key is missing or repeats."""
         for table in CSV_FILES:
-            self.read(table)
+            self.table(table)
         require_unique(self.customers(), "customer_id", "customers")
         require_unique(self.products(), "product_id", "products")
 
+    def _read_csv(self, table: str, path: str) -> DataFrame:
+        """The schema of the table's Parquet form, matched by name; further columns stay text.
 
-def read_csv_table(spark: SparkSession, folder: str, table: str, manifest: Manifest) -> DataFrame:
-    """One table of a CSV folder, with the schema of its Parquet form. Columns are matched by name.
-
-    Requests are numbered by their place in the file, unless it has a ``request_pos`` column.
-    """
-    path = _existing(spark, f"{folder}/{CSV_FILES[table]}")
-    text = csv_files.read_csv(spark, path)
-    if table == "to_predict" and "request_pos" not in text.columns:
-        text = csv_files.with_file_order(text, "request_pos")
-        text = text.withColumn("request_pos", text["request_pos"].cast("string"))
-    types = _column_types(manifest)[table]
-    return csv_files.with_schema(text, types | {name: "string" for name in text.columns if name not in types}, path)
+        Requests are numbered by their place in the file, unless it has a ``request_pos`` column.
+        """
+        text = csv_files.read_csv(self.spark, path)
+        if table == "to_predict" and "request_pos" not in text.columns:
+            text = csv_files.with_file_order(text, "request_pos")
+        types = _column_types(self.manifest)[table]
+        return csv_files.with_schema(text, types | {name: "string" for name in text.columns if name not in types}, path)
 
 
 def export_csv_folder(spark: SparkSession, data_dir: str, folder: str, tables: Iterable[str] | None = None) -> str:
@@ -130,5 +132,5 @@ def _column_types(manifest: Manifest) -> dict[str, dict[str, str]]:
 
 def _existing(spark: SparkSession, path: str) -> str:
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"The input file {path} is missing")
+        raise FileNotFoundError(f"The input {path} is missing")
     return path

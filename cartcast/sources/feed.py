@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import cells
+from cartcast.operators.joins import broadcast_if_small
 from cartcast.operators.ordering import with_position_in_group
 from cartcast.session import checkpoint
 from cartcast.sources import files
@@ -121,9 +122,10 @@ class FeedStore(VersionedFolder):
 
         The range of names is pushed down to Parquet, which skips deliveries that lie wholly outside it.
         """
-        first, last = feed.agg(F.min("file_name"), F.max("file_name")).first()
+        names = broadcast_if_small(feed.select("file_name").distinct())
+        first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
         nearby = self.lines().where(F.col("file_name").between(F.lit(first), F.lit(last)))
-        return nearby.join(feed.select("file_name").distinct(), "file_name", "left_semi")
+        return nearby.join(names, "file_name", "left_semi")
 
     def _read(self, status: str, deliveries: list[Version]) -> DataFrame:
         folders = (f"{delivery.folder}/status={status}" for delivery in deliveries)

@@ -120,6 +120,15 @@ def test_recommendations_equal_scoring_every_pair(spark, loyal_dir, model, expec
     assert published_text(spark, f"{output}/submission").splitlines() == ["customer_id,list_product_id", *rows]
 
 
+def test_batched_inference_equals_one_run(spark, loyal_dir, model, expected_answers, output):
+    inference.recommend_in_batches(spark, loyal_dir, output, model.folder, batch_size=25, max_batches=1)
+    lines = inference.recommend_in_batches(spark, loyal_dir, output, model.folder, batch_size=25)
+    assert sorted(lines.collect()) == [
+        (position, place // 25, f"{'' if customer is None else customer},{ids}")
+        for place, (position, customer, ids, _) in enumerate(expected_answers)
+    ]
+
+
 def test_the_stream_keeps_its_model_through_a_restart(spark, model, expected_answers, tmp_path, output):
     tables, data = shops.loyal() | {"type_manifest": shops.MANIFEST}, tmp_path / "data"
     for name in ("type_manifest", "customers", "products", "purchases"):
