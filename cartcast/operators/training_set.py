@@ -17,7 +17,7 @@ from cartcast.functions.cells import column
 from cartcast.functions.dates import cutoff_of
 from cartcast.operators import point_in_time
 from cartcast.operators.features import customer_features, enrich, product_features
-from cartcast.operators.joins import broadcast_if_small, lookup
+from cartcast.operators.joins import broadcast_if_small, lookup, narrowing
 from cartcast.operators.links import counted_rows
 from cartcast.operators.sampling import labelled_pairs
 from cartcast.session import checkpoint
@@ -37,13 +37,22 @@ class Entities:
 
     @classmethod
     def of(
-        cls, dataset: Dataset, customer_extra: Sequence[Column] = (), product_extra: Sequence[Column] = ()
+        cls,
+        dataset: Dataset,
+        customer_extra: Sequence[Column] = (),
+        product_extra: Sequence[Column] = (),
+        only_for: DataFrame | None = None,
     ) -> Self:
-        """Features over the whole log. The extras are further named aggregates over purchases."""
-        purchases = dataset.purchases()
+        """Features over the whole log. The extras are further named aggregates over purchases.
+
+        With ``only_for``, customers who are not in that frame may be left out.
+        """
+        purchases = bought_by_customers = dataset.purchases()
         customers, products = _model_attributes(dataset)
+        if only_for is not None:
+            customers, bought_by_customers = map(narrowing(only_for, "customer_id"), (customers, purchases))
         return cls(
-            checkpoint(enrich(customers, customer_features(purchases, customer_extra), "customer_id")),
+            checkpoint(enrich(customers, customer_features(bought_by_customers, customer_extra), "customer_id")),
             broadcast_if_small(enrich(products, product_features(purchases, product_extra), "product_id")),
         )
 

@@ -1,4 +1,5 @@
--- The parsed inputs that every statement may use.
+-- The parsed inputs that every statement may use. NaN is recognised by its text, because DuckDB may take
+-- Parquet's statistics, which leave NaN out, as proof that isnan() is false.
 WITH links AS (
     SELECT split, time_date, customer_id, list_product_id,
            CASE WHEN regexp_matches(time_date, '^\d{4}-\d\d-\d\d') AND time_date NOT LIKE '0000%'
@@ -20,18 +21,18 @@ WITH links AS (
     SELECT customer_id, ids FROM valid_lines
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no DESC) = 1
 ), sales AS (
-    SELECT * REPLACE (CASE WHEN NOT isnan(price) THEN price END AS price),
+    SELECT * REPLACE (CASE WHEN price::VARCHAR <> 'nan' THEN price END AS price),
            CAST(time_date AS DATE) AS day,
            CAST(date_trunc('week', CAST(time_date AS DATE) - 1) AS DATE) AS week_cutoff
     FROM purchases
 ), graded AS (
-    SELECT * FROM scored_pairs WHERE bought IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)
+    SELECT * FROM scored_pairs WHERE bought IN (0, 1) AND score BETWEEN 0 AND 1 AND score::VARCHAR <> 'nan'
 ), best_scores AS (
     SELECT model_name, customer_id, product_id, max(score) AS score,
            CAST(row_number() OVER (PARTITION BY model_name, customer_id ORDER BY max(score) DESC, product_id)
                 AS INTEGER) AS rank
     FROM scored_pairs
-    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND score BETWEEN 0 AND 1 AND NOT isnan(score)
+    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND score BETWEEN 0 AND 1 AND score::VARCHAR <> 'nan'
     GROUP BY model_name, customer_id, product_id
 ), incumbent_answers AS (
     SELECT request_pos, customer_id, coalesce(ids, []) AS ids

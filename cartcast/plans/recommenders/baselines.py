@@ -95,6 +95,7 @@ def price_fit_lists(
     """Every request with ``product_ids``, best last, and the ``best_score``.
 
     A pair scores the smaller of its two usual prices divided by the larger; the better seller wins ties.
+    Customers and products that never had a price take no part.
     """
     catalogue = usual_prices(purchases, "product_id").join(products, "product_id", "left_semi")
     budgets = usual_prices(purchases.transform(narrowing(requests, "customer_id")), "customer_id")

@@ -55,7 +55,8 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, where it outlives the executors that made it."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities, since Spark can fail to join two checkpoints that inherited the same ones.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -71,9 +71,9 @@ class VersionedFolder:
         return any(version.batch == batch for version in self.versions()[-1:])
 
     def superseded(self) -> list[str]:
-        """Replaced and unfinished folders, which the owner may remove while no job is running."""
+        """Replaced and abandoned folders, which the owner may remove once their readers are done."""
         live = {version.name for version in self.live()}
-        return [f"{self.path}/{name}" for name in self._begun() if name not in live]
+        return [f"{self.path}/{name}" for name in self._begun() if name not in live and name < max(live, default="")]
 
     @contextmanager
     def publish(self, kind: str = FULL, batch: str = "") -> Iterator[str]:
