@@ -1,5 +1,7 @@
 """Strict parsers for text cells. Each gives null for text that does not fit its type."""
 
+from enum import StrEnum
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,28 @@ def to_timestamp(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` date with an optional ``HH:mm:ss``, as a timestamp without zone."""
     text = F.trim(text)
     return F.when(matches(text, rf"{DAY}(?:[ T]{TIME_OF_DAY})?"), text.try_cast("timestamp_ntz"))
+
+
+class Kind(StrEnum):
+    """How a column is parsed and how the model sees it. Free text is never a feature."""
+
+    INTEGER = "integer"
+    NUMBER = "number"
+    BOOLEAN = "boolean"
+    TIMESTAMP = "timestamp"
+    CATEGORY = "category"
+    TEXT = "text"
+
+    def parse(self, text: Column) -> Column:
+        """The typed value of a text cell; null if it is missing or does not fit."""
+        return _PARSERS[self](text)
+
+
+_PARSERS = {
+    Kind.INTEGER: to_integer,
+    Kind.NUMBER: to_number,
+    Kind.BOOLEAN: to_boolean,
+    Kind.TIMESTAMP: to_timestamp,
+    Kind.CATEGORY: to_text,
+    Kind.TEXT: to_text,
+}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cartcast import streaming
 from cartcast.plans import evaluation, features, graph, inference, labels, loading, quality, recommenders, training
-from cartcast.plans.stages import inputs, learning, serving
+from cartcast.plans.stages import grading, inputs, learning, serving
 
 AREAS = (
     loading,
@@ -22,6 +22,7 @@ AREAS = (
     inputs,
     learning,
     serving,
+    grading,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(area, name) for area in AREAS for name in area.__all__}

@@ -16,10 +16,16 @@ from cartcast.session import checkpoint
 from cartcast.sources import files
 from cartcast.sources.stored import VersionedFolder
 
+_MOST_PAIRS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit with logistic loss. MLlib does not shrink small leaves, so they get a least size."""
+    """The settings of a fit with logistic loss.
+
+    MLlib applies the learning rate from the second tree on, so the first has the most say. Nor does it shrink
+    small leaves, which is why they get a least size.
+    """
 
     trees: int = 100
     max_depth: int = 5
@@ -82,8 +88,8 @@ class TrainingData:
     def of(cls, train: DataFrame) -> Self:
         """Encode stored featured pairs that have a ``label``, a ``pair_key`` and perhaps a ``weight``.
 
-        MLlib subsamples by partition and position. Both are fixed here by ``pair_key`` and the number of
-        pairs, so the same pairs give the same subsamples on any cluster.
+        MLlib subsamples by partition and position. Both are fixed here, so the same pairs give the same model
+        on the same number of cores.
         """
         size = train.count()
         if size < 2:
@@ -92,7 +98,7 @@ class TrainingData:
         weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
         vectors = (
             encoding.encode(train)
-            .repartition(_partitions_for(size), "pair_key")
+            .repartition(_partitions_for(size, train.sparkSession), "pair_key")
             .sortWithinPartitions("pair_key")
             .select(encoding.vector(), F.col("label").cast("double"), weight.alias("weight"))
         )
@@ -117,9 +123,10 @@ class TrainingData:
         return LinkModel(self.encoding, classifier.fit(self.vectors))
 
 
-def _partitions_for(pairs: int) -> int:
-    """Every tree level is a pass whose overhead grows with the partitions while its work per task shrinks.
+def _partitions_for(pairs: int, spark: SparkSession) -> int:
+    """Every tree level pays for each task again, while its work per task shrinks; the square root balances the two.
 
-    The square root balances the two, up to two million rows per partition.
+    There are more tasks than cores only where they would otherwise outgrow a core's memory.
     """
-    return math.ceil(max(math.sqrt(pairs / 4_000), pairs / 2_000_000))
+    balanced = min(math.ceil(math.sqrt(pairs / 4_000)), spark.sparkContext.defaultParallelism)
+    return max(balanced, math.ceil(pairs / _MOST_PAIRS_PER_TASK))

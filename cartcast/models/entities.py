@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.defaults import SEED
-from cartcast.functions.cells import column
+from cartcast.functions.cells import Kind, column
 from cartcast.functions.dates import cutoff_of
 from cartcast.operators import point_in_time
 from cartcast.operators.features import customer_features, enrich, product_features
@@ -22,7 +22,6 @@ from cartcast.operators.links import counted_rows
 from cartcast.operators.sampling import labelled_pairs
 from cartcast.session import checkpoint
 from cartcast.sources.dataset import Dataset
-from cartcast.sources.manifest import Kind
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.cells import column, is_missing
-from cartcast.sources.manifest import Kind
+from cartcast.functions.cells import Kind, column, is_missing
 
 
 def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None:

@@ -36,6 +36,11 @@ def invalid_links(links: DataFrame) -> DataFrame:
     return links.where(~is_id_list(F.col("list_product_id")))
 
 
+def without_empty_lists(links: DataFrame) -> DataFrame:
+    """The rows that list at least one product."""
+    return links.where(F.size(parse_id_list(F.col("list_product_id"))) > 0)
+
+
 def counted_rows(links: DataFrame) -> DataFrame:
     """The distinct link rows that have a valid list, each with its number of ``copies``."""
     valid = links.where(is_id_list(F.col("list_product_id")))

@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.entities import cast_and_check
+from cartcast.functions.cells import Kind
+from cartcast.operators.casting import cast_and_check
 from cartcast.session import checkpoint, output_folder
 from cartcast.sources.dataset import Dataset
-from cartcast.sources.manifest import STANDARD_MANIFEST, Kind
+from cartcast.sources.manifest import STANDARD_MANIFEST
 from cartcast.sources.stored import store
 
 

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.cells import column, is_missing
-from cartcast.operators.entities import is_unfit
+from cartcast.functions.cells import Kind, column, is_missing
+from cartcast.operators.casting import is_unfit
 from cartcast.session import local_frame
-from cartcast.sources.manifest import CUSTOMER_SECTION, DTYPES, PRODUCT_SECTION, Kind
+from cartcast.sources.manifest import CUSTOMER_SECTION, DTYPES, PRODUCT_SECTION
 from cartcast.sources.tables import read_tables
 
 

@@ -9,9 +9,9 @@ from cartcast.defaults import BATCH_SIZE, INCUMBENT, SCORING_DATE, THRESHOLD
 from cartcast.functions import id_lists
 from cartcast.functions.measures import predicted
 from cartcast.models.encoding import Encoding
+from cartcast.models.entities import Entities, stamp
 from cartcast.operators import ranking
 from cartcast.operators.joins import lookup
-from cartcast.operators.training_set import Entities, stamp
 from cartcast.plans.inference.batches import in_batches
 from cartcast.plans.inference.scoring import logged_candidates
 from cartcast.session import checkpoint, output_folder

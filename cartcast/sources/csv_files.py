@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import cells
-from cartcast.operators.entities import require_columns
+from cartcast.operators.casting import require_columns
 from cartcast.operators.ordering import with_position
 
 # RFC 4180: a quote inside a quoted cell is doubled, and backslashes and padding are ordinary characters.

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.operators.entities import cast_attributes, require_unique
+from cartcast.operators.casting import cast_attributes, require_unique
 from cartcast.sources import csv_files, files
 from cartcast.sources.manifest import Manifest, manifest_sections
 from cartcast.sources.tables import SPLITS, read_table, stack_splits, table_path

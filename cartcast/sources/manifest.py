@@ -3,42 +3,16 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from enum import StrEnum
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.functions import cells
+from cartcast.functions.cells import Kind
 from cartcast.sources import files
 
 # The sections of a manifest: the two keys, the customer attributes and the product attributes.
 KEY_SECTION, CUSTOMER_SECTION, PRODUCT_SECTION = "pkeys", "src_entity", "tar_entity"
 
-
-class Kind(StrEnum):
-    """How a column is parsed and how the model sees it. Free text is never a feature."""
-
-    INTEGER = "integer"
-    NUMBER = "number"
-    BOOLEAN = "boolean"
-    TIMESTAMP = "timestamp"
-    CATEGORY = "category"
-    TEXT = "text"
-
-    def parse(self, text: Column) -> Column:
-        """The typed value of a text cell; null if it is missing or does not fit."""
-        return _PARSERS[self](text)
-
-
-_PARSERS = {
-    Kind.INTEGER: cells.to_integer,
-    Kind.NUMBER: cells.to_number,
-    Kind.BOOLEAN: cells.to_boolean,
-    Kind.TIMESTAMP: cells.to_timestamp,
-    Kind.CATEGORY: cells.to_text,
-    Kind.TEXT: cells.to_text,
-}
-
 # The pandas type names that a manifest may use.
 DTYPES = {
     "int64": Kind.INTEGER,

@@ -9,10 +9,10 @@ from cartcast.defaults import SCORING_DATE, VALIDATION_CUTOFF
 from cartcast.functions.dates import bought_after, purchase_day
 from cartcast.functions.prices import known_price, sum_or_zero
 from cartcast.models.classifier import Boosting, SavedModel
+from cartcast.models.entities import Entities
 from cartcast.models.recommender import Recommender
 from cartcast.operators.joins import broadcast_if_small, lookup
 from cartcast.operators.ranking import PAIR, latest_lists
-from cartcast.operators.training_set import Entities
 from cartcast.plans.training.fitting import saved_model
 from cartcast.session import checkpoint, output_folder
 from cartcast.sources import files

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC and has summer time, which no result may depend on."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

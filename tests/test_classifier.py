@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from cartcast.defaults import SCORING_DATE
 from cartcast.models.classifier import Boosting, SavedModel, TrainingData
 from cartcast.models.encoding import BINS, MISSING, PAIRS_PER_LEVEL, Encoding
-from cartcast.operators.training_set import Entities, stamp
+from cartcast.models.entities import Entities, stamp
 from cartcast.plans import inference, training
 from cartcast.plans.inference.end_to_end import SubmissionRun
 from cartcast.plans.stages import learning, serving
-from cartcast.session import side_by_side
 from cartcast.sources.dataset import Dataset, export_csv_folder
 from cartcast.sources.stored import StoredTable
 from cartcast.streaming import stream_recommend_requests
@@ -185,19 +184,23 @@ def test_tuning_saves_the_best_on_validation(spark, loyal_dir, output):
     assert best.max_depth == 5 and best.val_auc == pytest.approx(auc(*zip(*val.select("label", "score").collect())))
 
 
-def test_walk_forward_learns_and_never_sees_later_purchases(spark, shop):
-    tables, weekly_links = shops.loyal(size=600), 600 * 3
-    later = [shops.purchase("2020-09-01", 1000 + n % 50, 100 + n % 7, n * 3.0) for n in range(500)]
-    folders = [shop(**tables), shop(**tables | {"purchases": tables["purchases"] + later})]
-    folds, with_later = side_by_side(
-        spark, lambda folder: sorted(training.walk_forward_training(spark, folder).collect()), folders
-    )
+def test_walk_forward_learns_the_planted_signal(spark, shop):
+    folds, weekly_links = sorted(training.walk_forward_training(spark, shop(**shops.loyal(600))).collect()), 600 * 3
     assert [row[:3] for row in folds] == [
         (date(2020, 8, 24), 2 * (2 * weekly_links + 2), 2 * weekly_links),
         (date(2020, 8, 31), 2 * (3 * weekly_links + 2), 2 * weekly_links),
         (date(2020, 9, 7), 2 * (4 * weekly_links + 2), 2 * weekly_links),
     ]
     assert all(row.auc > 0.8 for row in folds)
+
+
+def test_walk_forward_never_sees_later_purchases(spark, loyal_dir, shop):
+    tables = shops.loyal()
+    tables["purchases"] += [shops.purchase("2020-09-01", 1000 + n % 50, 100 + n % 7, n * 3.0) for n in range(500)]
+    folds, with_later = (
+        sorted(training.walk_forward_training(spark, folder, boosting=FEW_TREES).collect())
+        for folder in (loyal_dir, shop(**tables))
+    )
     assert with_later[:2] == folds[:2]
 
 

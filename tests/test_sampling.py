@@ -97,3 +97,8 @@ def test_training_set_joins_features_to_links_and_their_draws(spark, awkward_dir
     assert_same_rows(learning.model_inputs(spark, awkward_dir).collect(), without_ids.collect())
     invalid = [row[:-1] for row in stated_rows(inputs.link_ids, awkward_dir) if row[-1] is None]
     assert_same_rows(StoredTable(spark, f"{output}/links_quarantine").read().collect(), invalid)
+
+
+def test_empty_lists_can_be_left_out(spark, shop):
+    data = shop(products=[[7]], train_links=[("2020-08-31", 1, "[]"), ("2020-08-31", 2, "[7 7]")])
+    assert [row.customer_id for row in build_training_set(spark, data, drop_empty=True).collect()] == [2] * 4
