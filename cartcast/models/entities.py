@@ -18,11 +18,14 @@ from cartcast.functions.dates import cutoff_of
 from cartcast.operators import point_in_time
 from cartcast.operators.features import customer_features, enrich, product_features
 from cartcast.operators.joins import broadcast_if_small, lookup, narrowing
-from cartcast.operators.links import counted_rows
+from cartcast.operators.links import OBSERVED_LINK, counted_rows
 from cartcast.operators.sampling import labelled_pairs
 from cartcast.session import checkpoint
 from cartcast.sources.dataset import Dataset
 
+# The columns that pairs bring along, which an attribute therefore must not be called.
+_RESERVED = {*OBSERVED_LINK, "cutoff", "copies", "list_product_id", "link_key", "pair_key", "label", "features"}
+
 
 @dataclass(frozen=True)
 class Entities:
@@ -101,10 +104,14 @@ def _describe(rows: DataFrame, entities: DataFrame, key: str) -> DataFrame:
 
 
 def _model_attributes(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
-    def free_text(attributes: Mapping[str, Kind]) -> list[str]:
-        return [name for name, kind in attributes.items() if kind is Kind.TEXT]
+    def usable(entities: DataFrame, attributes: Mapping[str, Kind]) -> DataFrame:
+        free_text = {name for name, kind in attributes.items() if kind is Kind.TEXT}
+        clashes = sorted(name for name in attributes.keys() - free_text if name.lower() in _RESERVED)
+        if clashes:
+            raise ValueError(f"The attribute names {clashes} are reserved; rename them")
+        return entities.drop(*free_text)
 
     return (
-        dataset.customers().drop(*free_text(dataset.manifest.customer_attributes)),
-        dataset.products().drop(*free_text(dataset.manifest.product_attributes)),
+        usable(dataset.customers(), dataset.manifest.customer_attributes),
+        usable(dataset.products(), dataset.manifest.product_attributes),
     )

@@ -1,13 +1,16 @@
 """Personalised PageRank on the customer-product graph."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators import ranking
-from cartcast.operators.joins import broadcast_if_small
-from cartcast.session import checkpoint
+from cartcast.operators.joins import broadcast_if_small, lookup
+from cartcast.session import checkpoint, parallelism
 from cartcast.sources.tables import read_tables
 
+# A customer with more edges than this is a hub, whose edges are cut into pieces of about this size.
+EDGES_PER_PIECE = 50_000
+
 
 def random_walk_product_rank(spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's closeness to the requested customers: its ``mass`` in a walk that restarts at them."""
@@ -19,33 +22,43 @@ def random_walk(purchases: DataFrame, requests: DataFrame, steps: int, damping:
 
     In a step, every node passes ``damping`` of its mass on in equal shares, and the seeds get the rest anew.
     The graph is bipartite, so product masses depend only on those of two steps before, and one pass makes two
-    steps. The edges stay partitioned by customer; only one row per product is shuffled and checkpointed.
+    steps. The edges stay where they are; only one row per product and hub is shuffled and checkpointed.
     """
     if steps < 1:
         raise ValueError("A walk takes at least one step")
-    of_customer = Window.partitionBy("customer_id")
+    links = checkpoint(ranking.identified(purchases).select(*ranking.PAIR).distinct())
     seeds = ranking.requested_customers(requests).withColumn("is_seed", F.lit(1))
-    # A customer has one edge per distinct product, so even a shared account is small here.
+    degrees = links.groupBy("customer_id").agg(F.count("*").alias("degree"))
+    customers = broadcast_if_small(degrees.join(seeds, "customer_id", "left"))
+    is_hub = F.col("degree") > EDGES_PER_PIECE
+    seed_count, hub_count = customers.agg(F.count("is_seed"), F.count_if(is_hub)).first()
+    start = F.zeroifnull("is_seed") / max(seed_count, 1)
+    restart = (1 - damping) * start
+
+    def to_products(rows: DataFrame, held: Column) -> DataFrame:
+        passed = rows.select("product_id", (damping * held / F.col("degree")).alias("passed"))
+        return passed.groupBy("product_id").agg(F.count("*").alias("buyers"), F.sum("passed").alias("mass"))
+
+    def there_and_back(products: DataFrame) -> DataFrame:
+        visited = edges.join(broadcast_if_small(products), "product_id")
+        arriving = F.sum(damping * F.col("mass") / F.col("buyers"))
+        held = arriving.over(Window.partitionBy("customer_id", "piece"))
+        if hub_count:
+            hubs = visited.where(is_hub).groupBy("customer_id").agg(arriving.alias("at_hub"))
+            visited, held = lookup(visited, broadcast_if_small(hubs), "customer_id"), F.coalesce("at_hub", held)
+        return to_products(visited, held + restart)
+
     edges = (
-        checkpoint(ranking.identified(purchases).select(*ranking.PAIR).distinct())
-        .join(seeds, "customer_id", "left")
-        .withColumn("degree", F.count("*").over(of_customer))
+        lookup(links, customers, "customer_id")
+        .withColumn("piece", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("degree") / EDGES_PER_PIECE)))
+        .repartition(parallelism(purchases.sparkSession), "customer_id", "piece")
+        .sortWithinPartitions("customer_id", "piece")
         .persist()
     )
     try:
-        seed_count = edges.where(F.col("is_seed") == 1).select("customer_id").distinct().count()
-        start = F.zeroifnull("is_seed") / max(seed_count, 1)
-        restart = (1 - damping) * start
-
-        def spread(held: DataFrame) -> DataFrame:
-            mass = F.sum(damping * F.col("held") / F.col("degree"))
-            return held.groupBy("product_id").agg(F.count("*").alias("buyers"), mass.alias("mass"))
-
-        products = spread(edges.withColumn("held", start if steps % 2 else restart))
-        returned = F.sum(damping * F.col("mass") / F.col("buyers")).over(of_customer)
+        masses = to_products(edges, start if steps % 2 else restart)
         for _ in range((steps - 1) // 2):
-            visited = edges.join(broadcast_if_small(products), "product_id")
-            products = spread(visited.withColumn("held", returned + restart))
-        return checkpoint(products)
+            masses = there_and_back(masses)
+        return checkpoint(masses)
     finally:
         edges.unpersist()

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from cartcast.plans.inference import export_submission, resume_prediction_batches
+from cartcast.models.classifier import Boosting
+from cartcast.plans.inference import csv_folder_to_submission, export_submission, resume_prediction_batches
 from cartcast.plans.labels import build_link_lists
 from cartcast.plans.loading import load_customers, load_link_lists, load_products
 from cartcast.plans.stages import inputs
@@ -79,6 +80,26 @@ def test_a_broken_folder_is_rejected_by_name(spark, tmp_path, changes, complaint
         Dataset.from_csv(spark, write_folder(tmp_path, **changes)).validate()
 
 
+def test_a_folder_with_its_own_key_names_runs_through(spark, tmp_path, output):
+    submission = csv_folder_to_submission(spark, write_folder(tmp_path), output, boosting=Boosting(trees=1))
+    assert [row[:2] for row in sorted(submission.collect())] == [(1, 9), (2, 1), (3, 9)]
+    assert published_text(spark, f"{output}/submission").startswith("who,list_what\n9,[")
+    assert published_text(spark, f"{output}/predictions").startswith("who, list_what\n9,[")
+
+
+def test_reserved_attribute_names_are_rejected(spark, tmp_path):
+    renamed = {name: FOLDER[name].replace("age", "label") for name in ("data_type_dict.json", "customers.csv")}
+    with pytest.raises(ValueError, match="label.*reserved"):
+        csv_folder_to_submission(spark, write_folder(tmp_path, **renamed))
+
+
+def test_link_rows_that_look_blank_survive_csv(spark, shop, tmp_path):
+    rows = [(None, None, None), (" ", None, " "), ("#", 1, "[1]"), ("\0", 1, "[2]"), ("time_date", None, "")]
+    data = shop(train_links=rows, validation_links=[*rows, (None, 1, "[\n]")])
+    folder = export_csv_folder(spark, data, str(tmp_path), ["train_links", "validation_links"])
+    assert_same_rows(load_link_lists(spark, folder).collect(), stated_rows(load_link_lists, data))
+
+
 def test_the_standard_manifest_is_that_of_the_supplied_tables(spark, sample_dir):
     assert Dataset.open(spark, sample_dir).manifest == Manifest.from_sections(shops.SECTIONS) == STANDARD_MANIFEST
 

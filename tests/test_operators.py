@@ -15,6 +15,7 @@ from cartcast.operators.catalogue_search import CatalogueSearch
 from cartcast.operators.overlap import overlapping_products
 from cartcast.operators.product_index import ProductIndex
 from cartcast.plans.features import enrich_customers, enrich_products
+from cartcast.plans.graph import random_walk
 from cartcast.sources.tables import read_tables
 from tests.comparison import assert_same_rows
 from tests.shops import NAN, purchase
@@ -142,6 +143,22 @@ def test_overlaps_equal_counting_every_pair(frame, block_size):
     )
 
 
+@pytest.mark.parametrize("steps", [4, 5])
+def test_a_walk_through_split_hubs_equals_matrix_products(frame, monkeypatch, steps):
+    monkeypatch.setattr(random_walk, "EDGES_PER_PIECE", 4)
+    bought = np.random.default_rng(8).random((12, 30)) < 0.1
+    bought[0], bought[:, 0] = True, True
+    seeds = np.isin(range(12), [0, 3]) / 2
+    at_customers, at_products = seeds, np.zeros(30)
+    for _ in range(steps):
+        back, forth = bought @ (at_products / bought.sum(axis=0)), (at_customers / bought.sum(axis=1)) @ bought
+        at_customers, at_products = 0.85 * back + 0.15 * seeds, 0.85 * forth
+
+    purchases = frame("customer_id long, product_id long", [*np.argwhere(bought).tolist(), (0, 0), (None, 1)])
+    walked = random_walk.random_walk(purchases, frame("customer_id long", zip([0, 3, 3, 99, None])), steps, 0.85)
+    assert_same_rows(walked.collect(), zip(range(30), bought.sum(axis=0).tolist(), at_products.tolist()))
+
+
 def test_enrichment_by_hand(spark, shop):
     data = shop(
         customers=[[1], [2], [3], [4]],

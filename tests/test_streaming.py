@@ -1,6 +1,8 @@
 """Streams must give the result of one computation over all rows, through late files, stops and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -52,3 +54,28 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, awkwa
         streaming.stream_customer_features(spark, awkward_dir, output)
         versions = VersionedFolder(spark, f"{output}/live_customer_features").versions()
         assert [version.batch for version in versions] == ["batch-0", "batch-1", "batch-2"]
+
+
+def test_a_following_stream_picks_up_new_files(spark, tmp_path, output):
+    data, table = tmp_path / "data", VersionedFolder(spark, f"{output}/live_customer_features")
+
+    def deliver(part: int) -> None:
+        unfinished = data / "purchases.parquet" / "_arriving"
+        shops.write_rows(unfinished, "purchases", [shops.purchase("2020-09-01", 7, 1)])
+        unfinished.rename(unfinished.with_name(f"{part}.parquet"))
+
+    def wait_for(batch: str) -> None:
+        deadline = time.monotonic() + 120
+        while not (table.applied(batch) or running.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_customer_features, spark, str(data), output, follow="1 second")
+        wait_for("batch-0")
+        deliver(1)
+        wait_for("batch-1")
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert running.result().first().total_purchases == 2
