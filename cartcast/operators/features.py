@@ -46,7 +46,7 @@ def product_features(purchases: DataFrame, extra: Sequence[Column] = ()) -> Data
         purchases,
         "product_id",
         F.avg(known_price()).alias("average_price"),
-        F.stddev_samp(known_price()).alias("price_std"),
+        _without_noise(F.stddev_samp(known_price()), F.avg(known_price())).alias("price_std"),
         F.count("*").alias("popularity"),
         *extra,
     )
@@ -135,4 +135,10 @@ def pool_price_moments(parts: DataFrame, key: str, *extra: Column) -> DataFrame:
 
 def price_std() -> Column:
     """The sample deviation that a row of ``price_moments`` stands for; null below two prices."""
-    return F.when(F.col("priced") > 1, F.sqrt(F.try_divide("scatter", F.col("priced") - 1))).alias("price_std")
+    deviation = F.when(F.col("priced") > 1, F.sqrt(F.try_divide("scatter", F.col("priced") - 1)))
+    return _without_noise(deviation, F.col("average_price")).alias("price_std")
+
+
+def _without_noise(deviation: Column, mean: Column) -> Column:
+    """Merging partial means leaves equal prices a trace of deviation. It varies by run, and trees would split on it."""
+    return F.when(deviation < 1e-12 * F.abs(mean), 0.0).otherwise(deviation)

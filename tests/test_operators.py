@@ -196,3 +196,8 @@ def test_pooled_deviations_survive_high_and_close_prices(spark, shop):
     for result in (running.where("cutoff = '2020-09-01'"), pooled):
         deviations = dict(result.select("product_id", "price_std").collect())
         assert deviations == pytest.approx({1: 0, 2: statistics.stdev(prices[2])}, abs=1e-8)
+
+
+def test_equal_prices_have_no_deviation_however_they_are_divided(spark):
+    purchases = spark.range(0, 5000, 1, 7).selectExpr("id % 97 as product_id", "id % 97 + 0.95d as price")
+    assert {row.price_std for row in features.product_features(purchases).collect()} == {0.0}
