@@ -21,13 +21,19 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "cartcast", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run on any other session."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Stream state keeps every shuffle partition, and Spark's default of 200 is far too many for one machine.
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +67,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to give a stage whose input is small for its work, and which Spark would thus shrink."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
