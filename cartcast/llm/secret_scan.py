@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm import checksums
@@ -85,9 +85,15 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = BASE_DETECTORS
         for texts in batches:
             yield pa.array([scanner.scan(text.decode(errors="replace")) for text in each_text(texts)], spans)
 
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        return pa.array(map(_overwritten, texts.to_pylist(), secrets.to_pylist()), pa.string())
+
     text = F.col("text").cast("string")
-    rows = stow(docs, text=text, secrets=scan(text))
-    return unstow(rows, docs, "secrets", redacted=F.aggregate("secrets", "text", _overwritten))
+    # Spark would otherwise scan once more for every use of the result.
+    rows = stow(docs, text=text, secrets=scan.asNondeterministic()(text))
+    redacted = redact(F.when(F.size("secrets") > 0, text), "secrets")
+    return unstow(rows, docs, "secrets", redacted=F.coalesce(redacted, text))
 
 
 class _Scanner:
@@ -121,5 +127,10 @@ def _folded(text: str) -> str:
     return text.encode("ascii", "replace").translate(_FOLDED).decode("ascii")
 
 
-def _overwritten(text: Column, span: Column) -> Column:
-    return F.overlay(text, F.repeat(F.lit("*"), span["end"] - span["start"]), span["start"] + 1)
+def _overwritten(text: str | None, spans: list[dict]) -> str | None:
+    if text is None:
+        return None
+    characters = list(text)
+    for span in spans:
+        characters[span["start"] : span["end"]] = "*" * (span["end"] - span["start"])
+    return "".join(characters)
