@@ -30,7 +30,7 @@ _STRONGEST_PRIOR = 1e9
 
 @dataclass(frozen=True)
 class TextModel:
-    """A logistic model of ``quality`` over a text's length and ratios, and the share of good labels that it saw."""
+    """A logistic model of ``quality`` over a text's length and ratios, and its mean over the labelled texts."""
 
     weights: tuple[float, ...]
     base_rate: float
@@ -56,9 +56,9 @@ class TextModel:
         )
         if not len(examples):
             return cls((), 0.5)
-        quality = np.asarray(examples["quality"])
-        weights = _logistic_fit(to_matrix(examples["features"]), quality)
-        return cls(tuple(weights.tolist()), float((quality.sum() + 1) / (len(quality) + 2)))
+        features = to_matrix(examples["features"])
+        weights = _logistic_fit(features, np.asarray(examples["quality"]))
+        return cls(tuple(weights.tolist()), float(_probability(features @ weights).mean()))
 
     def log_odds(self, counts: Column) -> Column:
         """How likely a text with these counts is to be good."""
@@ -80,7 +80,7 @@ def score_by_site(docs: DataFrame, model: TextModel, host: Column, path: Column)
     paths = checkpoint(rows.groupBy("host", "path").agg(*tallies))
     hosts = paths.groupBy("host").agg(F.sum("path_n").alias("host_n"), F.sum("path_sum").alias("host_sum"))
     sites = lookup(paths, hosts, "host")
-    overall, host_strength, path_strength = _priors(sites)
+    overall, host_strength, path_strength = _priors(sites, model.base_rate)
 
     def shrunk(level: str, prior: Column, strength: float, known: Column) -> Column:
         others = F.col(f"{level}_n") - F.col("vote").isNotNull().cast("int")
@@ -103,7 +103,7 @@ def site_of(url: Column) -> tuple[Column, Column]:
     return host, F.nullif(F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]+)/", 1), F.lit(""))
 
 
-def _priors(sites: DataFrame) -> tuple[float, float, float]:
+def _priors(sites: DataFrame, base_rate: float) -> tuple[float, float, float]:
     """The mean vote, and as how many documents the prior counts for a host and for a path.
 
     The strengths are ratios of variances, estimated by a nested analysis of variance with unequal group sizes.
@@ -123,7 +123,7 @@ def _priors(sites: DataFrame) -> tuple[float, float, float]:
     }
     sums = sites.where(n > 0).agg(*(F.sum(term).alias(name) for name, term in terms.items())).first()
     if not sums.n:
-        return 0.5, _STRONGEST_PRIOR, _STRONGEST_PRIOR
+        return base_rate, _STRONGEST_PRIOR, _STRONGEST_PRIOR
 
     def variance(excess: float, weight: float) -> float:
         return max(excess / weight, 0.0) if weight > 1e-9 * sums.n else 0.0
@@ -135,7 +135,7 @@ def _priors(sites: DataFrame) -> tuple[float, float, float]:
     of_paths = variance(sums.by_path - sums.by_host - (sums.paths - sums.hosts) * within, sums.n - sums.path_in_host)
     by_chance = (sums.hosts - 1) * within + (sums.path_in_host - sums.path_sizes / sums.n) * of_paths
     of_hosts = variance(sums.by_host - sums.total**2 / sums.n - by_chance, sums.n - sums.host_sizes / sums.n)
-    return (sums.total + 1) / (sums.n + 2), strength(within + of_paths, of_hosts), strength(within, of_paths)
+    return (sums.total + base_rate) / (sums.n + 1), strength(within + of_paths, of_hosts), strength(within, of_paths)
 
 
 def _features(counts: Column) -> list[Column]:
@@ -144,13 +144,17 @@ def _features(counts: Column) -> list[Column]:
     return [F.lit(1.0), *signals, *map(F.sqrt, signals)]
 
 
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def _logistic_fit(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Newton's method, with a unit normal prior on the weights of the standardised features."""
     centre, scale = features.mean(axis=0), features.std(axis=0)
     centre[0], scale[scale < 1e-9] = 0, 1
     inputs, weights = (features - centre) / scale, np.zeros(features.shape[1])
     for _ in range(30):
-        fitted = (1 + np.tanh(inputs @ weights / 2)) / 2
+        fitted = _probability(inputs @ weights)
         curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + np.eye(len(weights))
         weights += np.linalg.solve(curvature, inputs.T @ (targets - fitted) - weights)
     weights /= scale
