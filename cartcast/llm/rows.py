@@ -18,8 +18,8 @@ def stow(docs: DataFrame, **working: Column | str) -> DataFrame:
 def unstow(rows: DataFrame, docs: DataFrame, *names: str, **results: Column) -> DataFrame:
     """The stowed columns of ``docs``, then the named columns and the results, which replace their namesakes."""
     results = {name: F.col(name) for name in names} | results
-    own = [F.col(f"{_STOWED}{at}").alias(name) for at, name in enumerate(docs.columns) if name.lower() not in results]
-    return rows.select(*own, *(value.alias(name) for name, value in results.items()))
+    own = {f"{_STOWED}{at}": name for at, name in enumerate(docs.columns) if name.lower() not in results}
+    return rows.select(*own, *results.values()).toDF(*own.values(), *results)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
