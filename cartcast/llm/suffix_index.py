@@ -170,7 +170,8 @@ def _picked_suffixes(text: bytes, length: int, depth: int) -> Iterator[tuple[int
             least, span = np.minimum(least[:-step], least[step:]), span + step
         starts = run_starts(least)
         positions = (least[starts] & low_bits).view(np.int64)
-        # Periodic text picks an equal suffix in every period; one entry stands for the whole run.
-        distinct = run_starts(hashes[positions])
-        positions, starts = (offset + positions[distinct]).tolist(), (offset + starts[distinct]).tolist()
+        # Periodic text picks an equal suffix in every period. Two entries stand for the whole run, and match each other.
+        picked, listed = hashes[positions], np.ones(len(positions), bool)
+        listed[2:] = (picked[2:] != picked[1:-1]) | (picked[2:] != picked[:-2])
+        positions, starts = (offset + positions[listed]).tolist(), (offset + starts[listed]).tolist()
         yield from zip(positions, starts, (start + length - 1 for start in (*starts[1:], offset + len(least))))
