@@ -1,28 +1,50 @@
 """CSV and plain text files. A path may be one file or a folder of part files."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import cells
 from cartcast.operators.casting import require_columns
+from cartcast.operators.joins import lookup
 from cartcast.operators.ordering import with_position
+from cartcast.session import checkpoint
+from cartcast.sources import files
 
 # RFC 4180: a quote inside a quoted cell is doubled, and backslashes and padding are ordinary characters.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A line that ends inside a quoted cell. A quote opens a cell only at its start, so an inch mark does not.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_LEAVES_QUOTE_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+_PLACE = ("_file", "_split", "_read")
+
+
+def read_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
     """All cells as text, named by the header, which every part file must share.
 
-    Quoted cells may hold line breaks, but Spark cannot split such files among tasks. So a plain text scan first
-    looks for a line that leaves a quote open, and files without any are read in parallel.
+    Nothing is dropped or cut: a quote that never closes, text after a closing quote and a row with too few or too
+    many fields are errors that name their file. Spark checks a row only if all its columns are read. With
+    ``position``, rows are numbered from 1 under that name, unless the files have such a column.
+
+    A file is split among tasks unless one of its own cells spans lines.
     """
-    line = F.col("value")
-    open_quotes = spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
-    reader = spark.read.options(**DIALECT, multiLine=not open_quotes.isEmpty())
-    return reader.csv(path, header=True, enforceSchema=False)
+    unsplittable = _files_with_line_breaks(spark, path)
+    splittable = sorted({*map(files.literal_path, spark.read.text(path).inputFiles())} - {*unsplittable})
+    strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    names = spark.read.options(**DIALECT).csv(path, header=True).schema
+    parts = [
+        _with_place(spark.read.options(**DIALECT, **strict, multiLine=paths is unsplittable).csv(paths, names))
+        for paths in (splittable, unsplittable)
+        if paths
+    ]
+    if not parts:
+        raise ValueError(f"{path} has no header")
+    rows = reduce(DataFrame.unionByName, parts)
+    return _numbered(rows, position) if position and position not in rows.columns else rows.drop(*_PLACE)
 
 
 def with_schema(text: DataFrame, types: Mapping[str, str], source: str) -> DataFrame:
@@ -36,20 +58,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, header=True)
 
 
-def with_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number freshly read rows from 1, in the order of the file names and then as they stand in the file."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_read": F.monotonically_increasing_id(),
-    }
-    numbered, _ = with_position(rows.withColumns(place), list(place), name, start=1)
-    return numbered.drop(*place)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text as ``(line_no, line_text)``."""
-    return with_file_order(spark.read.text(path), "line_no").select("line_no", F.col("value").alias("line_text"))
+    lines = _numbered(_with_place(spark.read.text(path)), "line_no")
+    return lines.select("line_no", F.col("value").alias("line_text"))
 
 
 def under_header(rows: DataFrame, order: str, columns: Mapping[str, Column]) -> DataFrame:
@@ -67,6 +79,42 @@ def under_header(rows: DataFrame, order: str, columns: Mapping[str, Column]) ->
     return header.unionByName(body).orderBy("section", "position").drop("section", "position")
 
 
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Freshly read rows with columns that order them by file name and then as they stand in the file."""
+    place = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return rows.withColumns(dict(zip(_PLACE, place)))
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return with_position(rows, _PLACE, name, start=1)[0].drop(*_PLACE)
+
+
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a quoted cell spans lines."""
+    line = F.col("value")
+    opening = spark.read.text(path).where(line.contains('"') & line.rlike(_LEAVES_QUOTE_OPEN))
+    paths = sorted(files.literal_path(uri) for (uri,) in opening.select("_metadata.file_path").distinct().collect())
+    if paths:
+        _require_closed_quotes(_with_place(spark.read.text(paths)).where(line.contains('"')))
+    return paths
+
+
+def _require_closed_quotes(lines: DataFrame) -> None:
+    """Fail if a file ends inside a quoted cell, into which Spark would fold all its remaining rows.
+
+    Each line is read twice: as if it began outside a quoted cell, and inside one. Where both readings end alike, the
+    line settles the state. After the last such line, each that opens a cell from outside also closes one from inside.
+    """
+    opens, stays_open = (F.concat(F.lit(start), "value").rlike(_LEAVES_QUOTE_OPEN) for start in ("", '"'))
+    place = F.struct("_split", "_read").alias("place")
+    marks = checkpoint(lines.select("_file", place, opens.alias("opens"), (opens == stays_open).alias("settles")))
+    settled = marks.where("settles").groupBy("_file").agg(F.max("place").alias("settled"))
+    since = lookup(marks.where("opens"), settled, "_file").where("settled IS NULL OR place >= settled")
+    unclosed = since.groupBy("_file").count().where(F.col("count") % 2 == 1).first()
+    if unclosed:
+        raise ValueError(f"In {unclosed['_file']}, a quote never closes")
+
+
 def _cast_or_fail(name: str, target: str, source: str) -> Column:
     text = cells.column(name).cast("string")
     if target == "string":

@@ -2,13 +2,17 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.functions.dates import bought_until
 from cartcast.operators.casting import cast_attributes, require_unique
+from cartcast.session import output_folder
 from cartcast.sources import csv_files, files
 from cartcast.sources.manifest import Manifest, manifest_sections
+from cartcast.sources.stored import StoredTable
 from cartcast.sources.tables import SPLITS, read_table, stack_splits, table_path
 
 # The names of the manifest and of each table in a folder of CSV files.
@@ -22,16 +26,26 @@ CSV_FILES = {
     "to_predict": "to_predict.csv",
 }
 
+_UNIQUE_KEYS = {"customers": "customer_id", "products": "product_id"}
+
 
 class Dataset:
     """A data folder and its manifest.
 
-    Whatever the manifest calls the two keys, tables come out with ``customer_id`` and ``product_id``.
+    Whatever the manifest calls the two keys, tables come out with ``customer_id`` and ``product_id``. A CSV table is
+    checked and converted to Parquet when it is first used, and read from there afterwards.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, manifest: Manifest, only_csv: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        manifest: Manifest,
+        only_csv: bool = False,
+        converted_dir: str | None = None,
+    ):
         self.spark, self.manifest = spark, manifest
-        self._data_dir, self._only_csv = data_dir, only_csv
+        self._data_dir, self._only_csv, self._converted_dir = data_dir, only_csv, converted_dir
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -45,10 +59,13 @@ class Dataset:
         return cls(spark, data_dir, manifest or Manifest.from_table(read_table(spark, data_dir, "type_manifest")))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str) -> Self:
-        """Read the manifest and every table from a CSV folder, and from nowhere else."""
+    def from_csv(cls, spark: SparkSession, folder: str, converted_dir: str | None = None) -> Self:
+        """Read the manifest and every table from a CSV folder, and from nowhere else.
+
+        Tables that an earlier run converted into ``converted_dir`` are reused while their files are unchanged.
+        """
         manifest = Manifest.from_json(spark, _existing(spark, f"{folder}/{MANIFEST_FILE}"))
-        return cls(spark, folder, manifest, only_csv=True)
+        return cls(spark, folder, manifest, only_csv=True, converted_dir=converted_dir)
 
     def path(self, table: str) -> str:
         """Where a table is read from."""
@@ -62,8 +79,11 @@ class Dataset:
         """A table as it is, apart from the names of the keys."""
         if name not in self._tables:
             path, renamed = _existing(self.spark, self.path(name)), self.manifest.standard_names
-            rows = self._read_csv(name, path) if path.endswith(".csv") else self.spark.read.parquet(path)
-            self._tables[name] = rows.toDF(*(renamed.get(column, column) for column in rows.columns))
+            rows = self._converted(name, path) if path.endswith(".csv") else self.spark.read.parquet(path)
+            rows = rows.toDF(*(renamed.get(column, column) for column in rows.columns))
+            if path.endswith(".csv") and name in _UNIQUE_KEYS:
+                require_unique(rows, _UNIQUE_KEYS[name], path)
+            self._tables[name] = rows
         return self._tables[name]
 
     def customers(self) -> DataFrame:
@@ -74,9 +94,9 @@ class Dataset:
         """The catalogue with typed attributes."""
         return cast_attributes(self.table("products"), "product_id", self.manifest.product_attributes)
 
-    def purchases(self) -> DataFrame:
-        """The purchase log."""
-        return self.table("purchases")
+    def purchases(self, until: date | None = None) -> DataFrame:
+        """The purchase log, or those of its rows that are dated up to the day ``until``."""
+        return self.table("purchases").where(bought_until(until)) if until else self.table("purchases")
 
     def links(self, splits: Sequence[str] = SPLITS) -> DataFrame:
         """The raw link lists of the given splits."""
@@ -87,20 +107,21 @@ class Dataset:
         return self.table("to_predict").select("request_pos", "customer_id")
 
     def validate(self) -> None:
-        """Fail if a table or column is missing, or an entity key is missing or repeats."""
+        """Fail now if a CSV table or column is missing, a row is damaged, or an entity key is missing or repeats."""
         for table in CSV_FILES:
             self.table(table)
-        require_unique(self.customers(), "customer_id", "customers")
-        require_unique(self.products(), "product_id", "products")
+
+    def _converted(self, table: str, path: str) -> DataFrame:
+        stored = StoredTable(self.spark, f"{output_folder(self.spark, self._converted_dir)}/{table}")
+        state = files.fingerprint(self.spark, [path], _column_types(self.manifest)[table])
+        return stored.read() if stored.is_at(state) else stored.replace(self._read_csv(table, path), state)
 
     def _read_csv(self, table: str, path: str) -> DataFrame:
         """The schema of the table's Parquet form, matched by name; further columns stay text.
 
         Requests are numbered by their place in the file, unless it has a ``request_pos`` column.
         """
-        text = csv_files.read_csv(self.spark, path)
-        if table == "to_predict" and "request_pos" not in text.columns:
-            text = csv_files.with_file_order(text, "request_pos")
+        text = csv_files.read_csv(self.spark, path, "request_pos" if table == "to_predict" else None)
         types = _column_types(self.manifest)[table]
         return csv_files.with_schema(text, types | {name: "string" for name in text.columns if name not in types}, path)
 

@@ -1,7 +1,9 @@
 """Small metadata files and folder listings, through the same Hadoop file system that Spark uses."""
 
 import hashlib
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = _resolve(spark, path)
@@ -51,6 +59,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the one form that makes Spark's readers open exactly that file."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri).replace(":///", ":/", 1))
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str], *parameters) -> str:
     """A short name for the present state of some inputs, by which a restart recognises its own work."""
     facts = list(parameters)
