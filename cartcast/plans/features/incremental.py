@@ -13,8 +13,9 @@ from cartcast.functions.dates import midnight
 from cartcast.operators import features
 from cartcast.session import checkpoint, output_folder
 from cartcast.sources.feed import FeedStore
+from cartcast.sources.intake import FileIntake
 from cartcast.sources.stored import StoredTable
-from cartcast.sources.tables import read_table
+from cartcast.sources.tables import read_table, table_path
 
 FIRST_NIGHTLY_LOAD = date(2020, 9, 9)
 
@@ -24,15 +25,19 @@ def merge_customer_features(
 ) -> DataFrame:
     """Upsert each nightly load into the stored customer features, oldest first.
 
-    The first run builds the table from everything loaded before ``first_load``.
+    A run reads only the files of the log that no earlier run has merged, so a late file of a merged day still counts,
+    and counts once. All that was loaded before ``first_load`` is one batch, from which the first run builds the table.
     """
-    purchases, loaded_at = read_table(spark, data_dir, "purchases"), F.col("loaded_at")
-    table = CustomerFeatureTable(spark, output_folder(spark, output_dir))
-    if not table.versions():
-        table.build(purchases.where(loaded_at < midnight(first_load)), first_load)
-    pending = checkpoint(table.unmerged(purchases))
-    for (day,) in sorted(pending.select(loaded_at.cast("date")).distinct().collect()):
-        table.merge_load(nightly_load(pending, day), day)
+    output, loaded_at = output_folder(spark, output_dir), F.col("loaded_at")
+    table = CustomerFeatureTable(spark, output)
+
+    def merge(arrival: str, purchases: DataFrame) -> None:
+        table.merge_load(purchases.where(loaded_at < midnight(first_load)), arrival, None)
+        nightly = checkpoint(purchases.where(loaded_at >= midnight(first_load)))
+        for (day,) in sorted(nightly.select(loaded_at.cast("date")).distinct().collect()):
+            table.merge_load(nightly_load(nightly, day), arrival, day)
+
+    table.intake.process(table_path(data_dir, "purchases"), merge)
     return table.read()
 
 
@@ -49,7 +54,7 @@ def merge_product_features(spark: SparkSession, data_dir: str, output_dir: str |
     log = FeedStore(spark, f"{output}/purchase_log")
     log.ingest(read_table(spark, data_dir, "purchase_feed"))
     applied = {version.batch for version in table.versions()}
-    for delivery in log.versions():
+    for delivery in log.deliveries():
         if delivery.name not in applied:
             table.merge(_product_summaries(log.purchases(delivery), from_feed=True), _pool_products, delivery.name)
     return table.read().select("product_id", "average_price", features.price_std(), "popularity", "feed_rows")
@@ -65,24 +70,11 @@ class CustomerFeatureTable(StoredTable):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, f"{output_dir}/customer_features", key=["customer_id"])
+        self.intake = FileIntake(spark, f"{output_dir}/customer_features_intake")
 
-    def build(self, earlier_purchases: DataFrame, first_load: date) -> None:
-        """Start the table from all that was loaded before ``first_load``."""
-        self.replace(self._summaries(earlier_purchases), f"before-{first_load}")
-
-    def first_load(self) -> date:
-        """The first day whose load is not part of the initial table."""
-        return date.fromisoformat(self.versions()[0].batch.removeprefix("before-"))
-
-    def unmerged(self, purchases: DataFrame) -> DataFrame:
-        """The rows of the loads that the table does not hold yet."""
-        batch = F.concat(F.lit("load-"), F.col("loaded_at").cast("date").cast("string"))
-        applied = [version.batch for version in self.versions()]
-        return purchases.where((F.col("loaded_at") >= midnight(self.first_load())) & ~batch.isin(applied))
-
-    def merge_load(self, load: DataFrame, day: date) -> bool:
-        """Merge one complete nightly load, and say whether it was new."""
-        return day >= self.first_load() and self.merge(self._summaries(load), self._pool, f"load-{day}")
+    def merge_load(self, load: DataFrame, arrival: str, day: date | None) -> bool:
+        """Merge the rows of one arrival of files and one day, or all its early rows, and say whether they were new."""
+        return self.merge(checkpoint(self._summaries(load)), self._pool, f"{arrival}-load-{day or 'early'}")
 
     @staticmethod
     def _summaries(purchases: DataFrame) -> DataFrame:

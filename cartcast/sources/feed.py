@@ -1,5 +1,6 @@
 """The transaction files that outlets deliver, and the stored purchase log that they are ingested into."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from cartcast.sources import files
 from cartcast.sources.stored import DELTA, Version, VersionedFolder
 
 LINE_KEY = ["file_name", "line_no"]
-ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+STATUSES = ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 # Field texts that stand for null.
 NULL_FIELDS = ("", "NaN")
@@ -89,7 +90,8 @@ class FeedStore(VersionedFolder):
     """Every line that was ever delivered, once.
 
     Each delivery is one version with a folder per status, so purchases, quarantine and the record of what
-    has been seen are committed together. Earlier deliveries are never rewritten, however late a row is.
+    has been seen are committed together. A late row never changes an earlier delivery. From time to time, small
+    deliveries are copied together, so that a read opens only a few folders however many there have been.
     """
 
     def ingest(self, feed: DataFrame) -> None:
@@ -99,23 +101,24 @@ class FeedStore(VersionedFolder):
             fresh = checkpoint(fresh.join(self.lines_of_files(feed), LINE_KEY, "left_anti"))
             if fresh.isEmpty():
                 return
-        with self.publish(DELTA) as folder:
-            classify_lines(fresh).write.partitionBy("status").parquet(folder)
-            for status in (ACCEPTED, REJECTED, SKIPPED):
-                files.make_folder(self.spark, f"{folder}/status={status}")
+        self._write(classify_lines(fresh), DELTA)
+        self._compact(lambda versions, kind: self._write(self._read(STATUSES, versions).orderBy(*LINE_KEY), kind))
+
+    def deliveries(self) -> list[Version]:
+        """The versions as they were delivered, oldest first. They stay readable after they have been combined."""
+        return [version for version in self.versions() if version.kind == DELTA]
 
     def purchases(self, delivery: Version | None = None) -> DataFrame:
         """The typed purchases of all deliveries, or of one."""
-        return self._read(ACCEPTED, [delivery] if delivery else self.versions()).select(*LINE_KEY, *FIELDS)
+        return self._read([ACCEPTED], [delivery] if delivery else self.live()).select(*LINE_KEY, *FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their raw text and the reason."""
-        return self._read(REJECTED, self.versions()).select(*LINE_KEY, "line_text", "reason")
+        return self._read([REJECTED], self.live()).select(*LINE_KEY, "line_text", "reason")
 
-    def lines(self, statuses: tuple[str, ...] = (ACCEPTED, REJECTED, SKIPPED)) -> DataFrame:
+    def lines(self, statuses: Sequence[str] = STATUSES) -> DataFrame:
         """The stored lines, in the shape that ``classify_lines`` gives."""
-        deliveries = self.versions()
-        return reduce(DataFrame.unionByName, (self._read(status, deliveries) for status in statuses))
+        return self._read(statuses, self.live())
 
     def lines_of_files(self, feed: DataFrame) -> DataFrame:
         """The stored lines of the files that occur in ``feed``.
@@ -127,6 +130,15 @@ class FeedStore(VersionedFolder):
         nearby = self.lines().where(F.col("file_name").between(F.lit(first), F.lit(last)))
         return nearby.join(names, "file_name", "left_semi")
 
-    def _read(self, status: str, deliveries: list[Version]) -> DataFrame:
-        folders = (f"{delivery.folder}/status={status}" for delivery in deliveries)
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(*folders).withColumn("status", F.lit(status))
+    def _read(self, statuses: Sequence[str], versions: list[Version]) -> DataFrame:
+        def with_status(status: str) -> DataFrame:
+            folders = (f"{version.folder}/status={status}" for version in versions)
+            return self.spark.read.schema(_STORED_SCHEMA).parquet(*folders).withColumn("status", F.lit(status))
+
+        return reduce(DataFrame.unionByName, map(with_status, statuses))
+
+    def _write(self, lines: DataFrame, kind: str) -> None:
+        with self.publish(kind) as folder:
+            lines.write.partitionBy("status").parquet(folder)
+            for status in STATUSES:
+                files.make_folder(self.spark, f"{folder}/status={status}")

@@ -9,8 +9,9 @@ empty marker file names it::
     customers/_finished/v000000001.full.
     customers/_finished/v000000003.delta.load-2020-09-10
 
-A *full* version replaces all earlier ones, and a *delta* adds to them. The marker also names the batch that
-was written, so the markers double as the record of applied batches. One job writes an output at a time.
+A *full* version replaces all earlier ones, a *delta* adds to them, and one of the kind ``from-v000000003`` combines
+the versions from that one on. The marker also names the batch that was written, so the markers double as the record
+of applied batches. One job writes an output at a time.
 """
 
 import re
@@ -25,8 +26,11 @@ from cartcast.sources import files
 
 FULL, DELTA = "full", "delta"
 
-# A keyed table is rewritten as one full version once this many deltas have piled up.
+# Once this many deltas have piled up, the newest versions are combined. An older one joins them only if it is at most
+# ``_COMPACTION_RATIO`` times their size, so a large table is not rewritten for the sake of small changes.
 DELTAS_BEFORE_COMPACTION = 16
+_COMPACTION_RATIO = 3
+_COMBINED = "from-"
 
 
 class Version(NamedTuple):
@@ -51,9 +55,12 @@ class VersionedFolder:
         return [Version(name, kind, batch, f"{self.path}/{name}") for name, kind, batch in markers]
 
     def live(self) -> list[Version]:
-        """The versions that make up the present content: the last full one and all after it."""
-        versions = self.versions()
-        return versions[max((at for at, version in enumerate(versions) if version.kind == FULL), default=0) :]
+        """The versions that make up the present content: those that no later one replaces."""
+        live = []
+        for version in self.versions():
+            first_replaced = {FULL: "", DELTA: version.name}.get(version.kind, version.kind.removeprefix(_COMBINED))
+            live = [*(earlier for earlier in live if earlier.name < first_replaced), version]
+        return live
 
     def latest(self) -> str:
         """The folder of the newest finished version."""
@@ -84,6 +91,15 @@ class VersionedFolder:
         yield f"{self.path}/{name}"
         files.write_text(self.spark, f"{self.path}/_finished/{name}.{kind}.{batch}", "")
 
+    def _compact(self, combine: Callable[[list[Version], str], None]) -> None:
+        """If it is due, have ``combine`` publish the newest few versions as one of the given kind."""
+        live = self.live()
+        if len(live) > DELTAS_BEFORE_COMPACTION:
+            sizes, first = [files.size(self.spark, version.folder) for version in live], len(live) - 2
+            while first > 0 and sizes[first - 1] <= _COMPACTION_RATIO * sum(sizes[first:]):
+                first -= 1
+            combine(live[first:], f"{_COMBINED}{live[first].name}")
+
     def _begun(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if re.fullmatch(r"v[0-9]+", name)]
 
@@ -97,14 +113,7 @@ class StoredTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The present rows. Later writes do not change what the returned frame gives."""
-        reader = self.spark.read.schema(files.read_text(self.spark, f"{self.latest()}/_schema"))
-        base, *deltas = (version.folder for version in self.live())
-        if not (self.key and deltas):
-            return reader.parquet(base, *deltas)
-        changes = reader.parquet(*deltas)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_metadata.file_path"))
-        changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return changed.unionByName(reader.parquet(base).join(changes, self.key, "left_anti"))
+        return self._read(self.live())
 
     def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -114,8 +123,7 @@ class StoredTable(VersionedFolder):
     def add(self, rows: DataFrame, batch: str = "") -> None:
         """Append ``rows``, or upsert them if the table has a key. Only these rows are written."""
         self._write(rows, DELTA, batch)
-        if self.key and len(self.live()) > DELTAS_BEFORE_COMPACTION:
-            self._write(self.read(), FULL, batch)
+        self._compact(lambda versions, kind: self._write(self._read(versions).hint("rebalance"), kind, batch))
 
     def merge(self, summaries: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> bool:
         """Fold one batch's per-key summaries into the table, unless that batch was applied before.
@@ -129,6 +137,16 @@ class StoredTable(VersionedFolder):
         self.add(summaries, batch)
         return True
 
+    def _read(self, versions: list[Version]) -> DataFrame:
+        reader = self.spark.read.schema(files.read_text(self.spark, f"{self.latest()}/_schema"))
+        base, *deltas = (version.folder for version in versions)
+        if not (self.key and deltas):
+            return reader.parquet(base, *deltas)
+        changes = reader.parquet(*deltas)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_metadata.file_path"))
+        changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return changed.unionByName(reader.parquet(base).join(changes, self.key, "left_anti"))
+
     def _write(self, rows: DataFrame, kind: str, batch: str, partition_by: Sequence[str] = ()) -> None:
         with self.publish(kind, batch) as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)

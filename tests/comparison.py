@@ -43,6 +43,11 @@ def published_text(spark: SparkSession, path: str) -> str:
     return "".join(part.read_text() for part in sorted(Path(VersionedFolder(spark, path).latest()).glob("part-*")))
 
 
+def snapshot(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Same columns, same types, same rows."""
     columns, rows = run_sql(statement, data_dir)
