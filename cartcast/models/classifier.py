@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.defaults import SEED
-from cartcast.models.encoding import BINS, Encoding
+from cartcast.models.encoding import Encoding
 from cartcast.models.trees import Trees
+from cartcast.operators.sampling import sample_pairs
 from cartcast.session import checkpoint
 from cartcast.sources import files
 from cartcast.sources.stored import VersionedFolder
 
+# Trees choose among this many split points per feature.
+BINS = 64
+
 _MOST_PAIRS_PER_TASK = 2_000_000
 
 
@@ -25,6 +29,9 @@ class Boosting:
 
     MLlib applies the learning rate from the second tree on, so the first has the most say. Nor does it shrink
     small leaves, which is why they get a least size.
+
+    With ``max_train_pairs``, the trees see a hash sample of about that many pairs, in which a positive keeps its
+    negative. Encodings, metrics and scores still cover every pair.
     """
 
     trees: int = 100
@@ -33,6 +40,7 @@ class Boosting:
     subsample: float = 0.9
     pairs_per_leaf: int = 20
     seed: int = SEED
+    max_train_pairs: int | None = None
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,7 @@ class LinkModel:
         """Publish the trees and the encoding as the newest version at ``path``, and return its folder."""
         with VersionedFolder(spark, path).publish(batch=batch) as folder:
             self.classifier.write().session(spark).save(f"{folder}/trees")
-            files.write_text(spark, f"{folder}/encoding.json", self.encoding.to_json())
+            self.encoding.save(folder)
         return folder
 
 
@@ -70,35 +78,35 @@ class SavedModel(LinkModel):
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Load the newest model at ``path``, or exactly one version if ``path`` is its folder."""
         folder = path if files.exists(spark, f"{path}/encoding.json") else VersionedFolder(spark, path).latest()
-        encoding = Encoding.from_json(files.read_text(spark, f"{folder}/encoding.json"))
         classifier = GBTClassificationModel.read().session(spark).load(f"{folder}/trees")
         trees = Trees.from_nodes(spark.read.parquet(f"{folder}/trees/data"), classifier.treeWeights)
-        return cls(encoding, classifier, folder, trees)
+        return cls(Encoding.load(spark, folder), classifier, folder, trees)
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Encoded training pairs, ready for any number of fits."""
+    """Encoded training pairs, ready for any number of fits. ``size`` counts them before any sampling."""
 
     encoding: Encoding
     vectors: DataFrame
     size: int
 
     @classmethod
-    def of(cls, train: DataFrame) -> Self:
-        """Encode stored featured pairs that have a ``label``, a ``pair_key`` and perhaps a ``weight``.
+    def of(cls, train: DataFrame, max_pairs: int | None = None) -> Self:
+        """Encode featured pairs that have a ``label``, a ``pair_key`` and perhaps a ``weight``.
 
-        MLlib subsamples by partition and position. Both are fixed here, so the same pairs give the same model
-        on the same number of cores.
+        MLlib subsamples by partition and position. Both follow from the pairs alone here, so the same pairs give
+        the same model on any cluster.
         """
         size = train.count()
-        if size < 2:
-            raise ValueError(f"Cannot fit a classifier on {size} pairs")
+        wanted = size if max_pairs is None else min(size, max_pairs)
+        if wanted < 2:
+            raise ValueError(f"Cannot fit a classifier on {wanted} pairs")
         encoding = Encoding.fit(train)
         weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
         vectors = (
-            encoding.encode(train)
-            .repartition(_partitions_for(size, train.sparkSession), "pair_key")
+            encoding.encode(sample_pairs(train, wanted / size))
+            .repartition(_partitions_for(wanted), "pair_key")
             .sortWithinPartitions("pair_key")
             .select(encoding.vector(), F.col("label").cast("double"), weight.alias("weight"))
         )
@@ -123,10 +131,9 @@ class TrainingData:
         return LinkModel(self.encoding, classifier.fit(self.vectors))
 
 
-def _partitions_for(pairs: int, spark: SparkSession) -> int:
+def _partitions_for(pairs: int) -> int:
     """Every tree level pays for each task again, while its work per task shrinks; the square root balances the two.
 
-    There are more tasks than cores only where they would otherwise outgrow a core's memory.
+    There are more tasks only where they would otherwise outgrow a core's memory.
     """
-    balanced = min(math.ceil(math.sqrt(pairs / 4_000)), spark.sparkContext.defaultParallelism)
-    return max(balanced, math.ceil(pairs / _MOST_PAIRS_PER_TASK))
+    return math.ceil(max(math.sqrt(pairs / 4_000), pairs / _MOST_PAIRS_PER_TASK))

@@ -5,73 +5,69 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartcast.functions.prices import finite
+from cartcast.operators.joins import broadcast_up_to_limit
+from cartcast.operators.levels import fit_levels, with_code
+from cartcast.session import checkpoint
+from cartcast.sources import files
 
-# Trees choose among this many bins per feature.
-BINS = 64
-
-# Missing numbers lie below all real ones, so that a split can set them apart.
+# Missing values lie below all real ones, so that a split can set them apart.
 MISSING = -1e39
 
-# A level needs this many pairs for a code of its own. Rarer ones act as ids, and splits on them fit noise.
-PAIRS_PER_LEVEL = 100
-
-# Every category keeps one code for "any other level" and one for "missing".
-_RESERVED_CODES = 2
+_LEVELS_SCHEMA = "attribute string, level string, code int"
 
 
 @dataclass(frozen=True)
 class Feature:
-    """One model input: a ``number``, a ``time``, or a ``category`` with the levels that have their own code."""
+    """One model input: a ``number``, a ``time`` or a ``category``, its type in training, and the size of its levels."""
 
     name: str
     kind: str
-    levels: tuple[str, ...] = ()
-
-    def encode(self, value: Column) -> Column:
-        """The value as a double, never null.
-
-        Times count days, so that a scoring date which training never saw still sorts after the others.
-        Numbers keep single precision, which hides the last-digit noise of distributed sums.
-        """
-        if self.kind == "category":
-            code = F.array_position(F.lit(list(self.levels)).cast("array<string>"), value)
-            return F.coalesce(code, F.lit(len(self.levels) + 1)).cast("double")
-        if self.kind == "time":
-            epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-            value = F.timestamp_diff("SECOND", epoch, value.cast("timestamp_ntz")) / 86_400
-        return F.coalesce(finite(value.cast("float").cast("double")), F.lit(MISSING))
+    data_type: str
+    level_bytes: int
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The order, kinds and category codes of a model's inputs. It is fitted once and saved with the model."""
+    """The order, kinds and category codes of a model's inputs. It is fitted once and saved with the model.
+
+    Every level of the training pairs has a code of its own, however many there are and however rare it is. The codes
+    follow the levels' code points, and trees split them as numbers, so levels with a common prefix stay together.
+    """
 
     features: tuple[Feature, ...]
+    levels: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame) -> Self:
-        """Learn the encoding of a featured frame.
-
-        A split can tell ``BINS`` codes apart. The most frequent levels get one each if they have enough pairs,
-        and all others share the code of levels that training never saw.
-        """
-        kinds = {field.name: _kind_of(field) for field in train.schema["features"].dataType}
-        levels = _frequent_levels(train, [name for name, kind in kinds.items() if kind == "category"])
-        return cls(tuple(Feature(name, kind, tuple(levels.get(name, ()))) for name, kind in kinds.items()))
+        """Learn the encoding of a featured frame."""
+        fields = train.schema["features"].dataType
+        categories = [field.name for field in fields if _kind_of(field) == "category"]
+        cells = F.create_map(*(part for name in categories for part in (F.lit(name), F.col("features")[name])))
+        distinct = train.select(F.explode(cells.cast("map<string, string>")).alias("attribute", "level")).distinct()
+        levels = checkpoint(fit_levels(checkpoint(distinct)))
+        sizes = dict(levels.groupBy("attribute").agg(F.sum(F.octet_length("level") + 16)).collect())
+        features = (
+            Feature(field.name, _kind_of(field), field.dataType.simpleString(), sizes.get(field.name, 0))
+            for field in fields
+        )
+        return cls(tuple(features), levels)
 
     @classmethod
-    def from_json(cls, text: str) -> Self:
-        """Read what ``to_json`` wrote."""
-        return cls(tuple(Feature(item["name"], item["kind"], tuple(item["levels"])) for item in json.loads(text)))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``save`` wrote."""
+        features = tuple(Feature(**item) for item in json.loads(files.read_text(spark, f"{folder}/encoding.json")))
+        return cls(features, spark.read.schema(_LEVELS_SCHEMA).parquet(f"{folder}/levels"))
 
-    def to_json(self) -> str:
-        """The encoding as readable text."""
-        return json.dumps([asdict(feature) for feature in self.features], indent=1)
+    def save(self, folder: str) -> None:
+        """Write the features as readable text, and the levels as a table."""
+        self.levels.write.parquet(f"{folder}/levels")
+        text = json.dumps([asdict(feature) for feature in self.features], indent=1)
+        files.write_text(self.levels.sparkSession, f"{folder}/encoding.json", text)
 
     @property
     def names(self) -> list[str]:
@@ -84,31 +80,41 @@ class Encoding:
         With ``partly``, features that ``rows`` lack are encoded as missing instead of being an error.
         """
         kinds = {field.name: _kind_of(field) for field in rows.schema["features"].dataType}
-        values = []
+        values, codes = [], []
         for feature in self.features:
-            if kinds.get(feature.name) == feature.kind:
-                values.append(feature.encode(F.col("features")[feature.name]))
-            elif partly and feature.name not in kinds:
-                values.append(F.lit(MISSING))
-            else:
+            value = F.col("features")[feature.name]
+            if partly and feature.name not in kinds:
+                values.append(F.lit(None))
+            elif kinds.get(feature.name) != feature.kind:
                 found = kinds.get(feature.name, "absent")
                 raise ValueError(f"The model needs {feature.name} as a {feature.kind}, but it is {found}")
-        return rows.withColumn("encoded", F.array(*values))
+            elif feature.kind == "category":
+                codes.append(f"_code_{len(codes)}")
+                levels = broadcast_up_to_limit(self.levels, feature.level_bytes)
+                rows = with_code(rows, codes[-1], value, levels, feature.name)
+                values.append(F.col(codes[-1]))
+            else:
+                values.append(_as_number(_as_days(value) if feature.kind == "time" else value))
+        encoded = F.array(*(F.coalesce(value.cast("double"), F.lit(MISSING)) for value in values))
+        return rows.withColumn("encoded", encoded).drop(*codes)
 
     def vector(self) -> Column:
-        """``encoded`` as an MLlib ``vector`` whose metadata says which entries are categories."""
-        attributes = {"numeric": [], "nominal": []}
-        for at, feature in enumerate(self.features):
-            entry = {"idx": at, "name": feature.name}
-            if feature.kind == "category":
-                attributes["nominal"].append({**entry, "num_vals": len(feature.levels) + _RESERVED_CODES})
-            else:
-                attributes["numeric"].append(entry)
-        present = {kind: entries for kind, entries in attributes.items() if entries}
-        metadata = {"ml_attr": {"attrs": present, "num_attrs": len(self.features)}}
+        """``encoded`` as an MLlib ``vector`` of known length."""
+        metadata = {"ml_attr": {"num_attrs": len(self.features)}}
         return array_to_vector(F.col("encoded")).alias("vector", metadata=metadata)
 
 
+def _as_days(time: Column) -> Column:
+    """Times count days, so that a scoring date which training never saw still sorts after the others."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, time.cast("timestamp_ntz")) / 86_400
+
+
+def _as_number(value: Column) -> Column:
+    """Numbers keep single precision, which hides the last-digit noise of distributed sums."""
+    return finite(value.cast("float").cast("double"))
+
+
 def _kind_of(field: T.StructField) -> str:
     if isinstance(field.dataType, T.StringType):
         return "category"
@@ -117,21 +123,3 @@ def _kind_of(field: T.StructField) -> str:
     if isinstance(field.dataType, T.NumericType | T.BooleanType):
         return "number"
     raise ValueError(f"{field.name} cannot be a feature, because it is {field.dataType.simpleString()}")
-
-
-def _frequent_levels(train: DataFrame, names: list[str]) -> dict[str, list[str]]:
-    if not names:
-        return {}
-    cells = F.create_map(*(part for name in names for part in (F.lit(name), F.col("features")[name])))
-    rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "level"))
-    kept = (
-        train.select(F.explode(cells).alias("name", "level"))
-        .where(F.col("level").isNotNull())
-        .groupBy("name", "level")
-        .count()
-        .where(F.col("count") >= PAIRS_PER_LEVEL)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= BINS - _RESERVED_CODES)
-        .collect()
-    )
-    return {name: sorted(row.level for row in kept if row.name == name) for name in names}

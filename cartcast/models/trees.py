@@ -7,8 +7,6 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cartcast.models.encoding import BINS
-
 # Node values are multiples of this. Their sums are then exact in any order, so equal inputs tie exactly.
 _RESOLUTION = 2.0**-42
 
@@ -25,7 +23,6 @@ class Trees:
     right: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    left_levels: np.ndarray
     value: np.ndarray
 
     @classmethod
@@ -34,17 +31,12 @@ class Trees:
         fields = ("treeID", "id", "prediction", "leftChild", "rightChild", "split.*")
         nodes = sorted(saved_nodes.select("treeID", "nodeData.*").select(*fields).collect())
         tree, number, prediction, left, right, feature = (np.array(column) for column in list(zip(*nodes))[:6])
-        threshold, left_levels = np.full(len(nodes), -np.inf), np.zeros((len(nodes), BINS), bool)
-        for at, node in enumerate(nodes):
-            if node.numCategories > 0:
-                left_levels[at, np.array(node.leftCategoriesOrThreshold, int)] = True
-            elif node.leftChild >= 0:
-                threshold[at] = node.leftCategoriesOrThreshold[0]
+        threshold = np.array([node.leftCategoriesOrThreshold[0] if node.leftChild >= 0 else -np.inf for node in nodes])
         roots = np.flatnonzero(number == 0)
         left, right = (roots[tree] + np.where(child < 0, number, child) for child in (left, right))
         # MLlib's margin is half the log-odds.
         value = np.rint(2 * np.array(weights)[tree] * prediction / _RESOLUTION) * _RESOLUTION
-        return cls(roots, left, right, feature.clip(0), threshold, left_levels, value)
+        return cls(roots, left, right, feature.clip(0), threshold, value)
 
     def staged_log_odds(self, encoded: np.ndarray) -> np.ndarray:
         """For each row, the log-odds after the first tree, the first two, and so on."""
@@ -83,8 +75,7 @@ class Trees:
                 product_rule, values = frozenset(path) - customer_rule, factors.setdefault(customer_rule, {})
                 values[product_rule] = values.get(product_rule, 0.0) + float(self.value[node])
                 continue
-            test = (self.feature[node], self.threshold[node], self.left_levels[node].tobytes())
-            same = first_with_test.setdefault(test, node)
+            same = first_with_test.setdefault((self.feature[node], self.threshold[node]), node)
             pending.append((int(self.left[node]), (*path, (same, True))))
             pending.append((int(self.right[node]), (*path, (same, False))))
         return factors
@@ -92,7 +83,7 @@ class Trees:
     def meets(self, rules: Sequence[Rule], encoded: np.ndarray) -> np.ndarray:
         """A rule-by-row matrix that says which rows meet which rules."""
         nodes = np.array(sorted({node for rule in rules for node, _ in rule}), int)
-        left = self._goes_left(nodes[:, np.newaxis], encoded.T[self.feature[nodes]])
+        left = encoded.T[self.feature[nodes]] <= self.threshold[nodes, np.newaxis]
         outcome = {side: dict(zip(nodes.tolist(), left == side)) for side in (True, False)}
         met = np.ones((len(rules), len(encoded)), bool)
         for row, rule in zip(met, rules):
@@ -106,8 +97,5 @@ class Trees:
         yield nodes
         while (self.left[nodes] != nodes).any():
             values = np.take_along_axis(encoded, self.feature[nodes], axis=1)
-            nodes = np.where(self._goes_left(nodes, values), self.left[nodes], self.right[nodes])
+            nodes = np.where(values <= self.threshold[nodes], self.left[nodes], self.right[nodes])
             yield nodes
-
-    def _goes_left(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return (values <= self.threshold[nodes]) | self.left_levels[nodes, values.clip(0, BINS - 1).astype(int)]

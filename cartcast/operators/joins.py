@@ -32,8 +32,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` and mark it for broadcast if its measured size allows; else joins shuffle it."""
     table = checkpoint(table)
     row_bytes = sum(_bytes(column(field.name), field.dataType) for field in table.schema)
-    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if measured <= BROADCAST_BYTES else table
+    return broadcast_up_to_limit(table, table.agg(F.sum(row_bytes)).first()[0] or 0)
+
+
+def broadcast_up_to_limit(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for a table whose size is already known."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
 
 
 def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

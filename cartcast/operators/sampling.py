@@ -19,18 +19,24 @@ def draw_negatives(rows: DataFrame, products: DataFrame, seed: int = SEED) -> Da
 def labelled_pairs(rows: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
     """Balanced pairs from ``counted_rows``: each positive with label 1, and its drawn negative with label 0.
 
-    ``pair_key`` identifies a pair wherever pairs are put in a repeatable random order.
+    ``pair_key`` identifies a pair wherever pairs are put in a repeatable random order. Those of a positive and its
+    negative differ only in their last bit.
     """
     both = F.stack(F.lit(2), F.lit(1), "listed_product_id", F.lit(0), "_drawn").alias("label", "product_id")
     return (
         draw_negatives(rows, products, seed)
         .withColumnRenamed("product_id", "_drawn")
         .select("*", both)
-        .withColumn("pair_key", F.xxhash64("link_key", "label"))
+        .withColumn("pair_key", F.shiftleft("link_key", 1).bitwiseOR(F.col("label")))
         .drop("list_pos", "link_key", "_drawn")
     )
 
 
+def sample_pairs(pairs: DataFrame, share: float) -> DataFrame:
+    """About this share of the pairs, by their ``pair_key``. A positive and its negative stay or go together."""
+    return pairs.where(F.shiftrightunsigned("pair_key", 11) < round(share * 2**53))
+
+
 def draw_unlinked(links: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
     """Per split and customer, as many distinct unlinked catalogue products as they have linked ones.
 

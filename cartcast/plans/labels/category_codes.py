@@ -1,4 +1,4 @@
-"""Integer codes for categorical attributes. The levels stay a table, since postal codes grow with the data."""
+"""Integer codes for the categorical attributes of linked pairs."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.cells import is_missing
 from cartcast.operators.joins import lookup
+from cartcast.operators.levels import fit_levels, with_code
 from cartcast.operators.links import distinct_links
-from cartcast.operators.ordering import with_position_in_group
 from cartcast.session import checkpoint, output_folder
 from cartcast.sources.stored import store
 from cartcast.sources.tables import read_links, read_tables
@@ -16,9 +16,6 @@ from cartcast.sources.tables import read_links, read_tables
 CUSTOMER_CATEGORIES = ("tier", "home_area", "postal_code")
 PRODUCT_CATEGORIES = ("department", "product_family", "colour")
 
-# The code of a level that the train split does not have.
-UNSEEN = -1
-
 
 def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Code the categories of every linked pair by levels that are fitted on train alone, and saved."""
@@ -32,24 +29,16 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
         for entities, key, names in sides
     )
     path = f"{output_folder(spark, output_dir)}/category_levels"
-    levels = store(fit_levels(customer_cells.union(product_cells)), path, partition_by=["attribute"])
+    cells = customer_cells.union(product_cells).where(~is_missing(F.col("level")))
+    levels = store(fit_levels(cells), path, partition_by=["attribute"])
     for entities, key, names in sides:
-        pairs = lookup(pairs, apply_levels(entities, key, names, levels), key)
+        pairs = lookup(pairs, _codes_of(entities, key, names, levels), key)
     return pairs
 
 
-def fit_levels(cells: DataFrame) -> DataFrame:
-    """Give each ``attribute``'s distinct ``level`` values a ``code``, from 0 in code point order."""
-    levels = cells.where(~is_missing(F.col("level"))).distinct()
-    coded = with_position_in_group(levels, ["attribute"], ["level"], "code")
-    return coded.withColumn("code", F.col("code").cast("int"))
-
-
-def apply_levels(entities: DataFrame, key: str, attributes: Sequence[str], levels: DataFrame) -> DataFrame:
-    """The key and ``<attribute>_code`` columns: null for a missing value, ``UNSEEN`` for an unknown one."""
+def _codes_of(entities: DataFrame, key: str, attributes: Sequence[str], levels: DataFrame) -> DataFrame:
+    """The key and ``<attribute>_code`` columns: null for a missing value, and -1 for an unknown one."""
     coded = entities.select(key, *attributes)
     for name in attributes:
-        codes = levels.where(F.col("attribute") == name).select(F.col("level").alias(name), "code")
-        code = F.when(~is_missing(F.col(name)), F.coalesce("code", F.lit(UNSEEN)))
-        coded = lookup(coded, codes, name).withColumn(f"{name}_code", code).drop(name, "code")
-    return coded
+        coded = with_code(coded, f"{name}_code", F.when(~is_missing(F.col(name)), F.col(name)), levels, name)
+    return coded.drop(*attributes)

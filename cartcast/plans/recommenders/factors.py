@@ -84,7 +84,8 @@ def recommend_by_factors(
 def fit_factors(links: DataFrame, settings: Factorisation = Factorisation()) -> tuple[DataFrame, DataFrame]:
     """The ``factors`` of customers and of products, from distinct pairs with a positive ``strength``.
 
-    MLlib takes 32-bit ids, so both sides are numbered first.
+    MLlib takes 32-bit ids, so both sides are numbered first. It seeds each block by itself, so their number
+    follows from the links alone and not from the cluster.
     """
     size = links.count()
     if size == 0:
@@ -92,8 +93,7 @@ def fit_factors(links: DataFrame, settings: Factorisation = Factorisation()) ->
         return links.select("customer_id", no_factors), links.select("product_id", no_factors)
     products = ProductIndex.of(links.select("product_id").distinct()).table
     customers, _ = with_position(links.select("customer_id").distinct(), ["customer_id"], "number")
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(size / _LINKS_PER_BLOCK), min(cores, math.ceil(size / 100_000)))
+    blocks = math.ceil(max(size / _LINKS_PER_BLOCK, math.sqrt(size / 25_000)))
     model = ALS(
         userCol="number",
         itemCol="slot",
