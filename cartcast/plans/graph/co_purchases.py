@@ -80,6 +80,9 @@ def similar_products(
     the lowest tickets. A shared buyer is in both sketches at the lower of the two sampling rates, which gives
     an unbiased estimate with a standard error below ``1 / sqrt(sample_size)``. Smaller products are exact, and
     the cost of counting pairs stops growing with the log.
+
+    Beside a huge product, one sampled buyer stands for more than a tiny product has. So no estimate may exceed the
+    similarity that the two would have if they shared all buyers of the smaller.
     """
     links = ranking.identified(purchases).select(*ranking.PAIR)
     buyers, other_buyers = F.col("buyers"), F.col("other_buyers")
@@ -88,11 +91,12 @@ def similar_products(
     ticket = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(2**52)) / 2**52
     sketches = links.join(index.table, "product_id").where(ticket < sample_size / buyers).select(*ranking.PAIR)
     sampling_rate = F.least(F.lit(1.0), sample_size / F.greatest(buyers, other_buyers))
-    cosine = F.col("shared") / sampling_rate / F.sqrt(buyers.cast("double") * other_buyers)
+    shared = F.least(F.col("shared") / sampling_rate, buyers, other_buyers)
+    cosine = shared / F.sqrt(buyers.cast("double") * other_buyers)
     return (
         overlapping_products(sketches, ["customer_id"], index)
         .withColumnRenamed("other_product_id", "other_id")
-        .select("product_id", "other_id", buyers, other_buyers, F.least(cosine, F.lit(1.0)).alias("similarity"))
+        .select("product_id", "other_id", buyers, other_buyers, cosine.alias("similarity"))
         .where((F.col("product_id") < F.col("other_id")) & (F.col("similarity") >= min_similarity))
     )
 

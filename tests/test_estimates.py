@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartcast.plans import evaluation, features, graph
 from cartcast.plans.evaluation.calibration import apply_corrections
 from cartcast.plans.features.sketches import buyer_summaries, buyer_totals
+from cartcast.plans.graph.co_purchases import similar_products
 from cartcast.sources.stored import VersionedFolder
 from cartcast.sources.tables import read_table
 from tests import shops
@@ -94,6 +95,15 @@ def test_similar_products_are_found(spark, shop, sample_size, tolerance):
         assert 0.2 <= similarity == pytest.approx(truth[a, b], abs=tolerance)
 
 
+def test_a_tiny_product_is_not_similar_to_a_huge_one_that_has_all_its_buyers(spark, frame):
+    buyers = spark.range(200_000).withColumnRenamed("id", "customer_id")
+    huge = buyers.selectExpr("customer_id", "explode(if(customer_id % 2 = 0, array(-1L, -2L), array(-1L))) AS product_id")
+    tiny = buyers.where("customer_id < 7500").selectExpr("customer_id", "customer_id DIV 5 AS product_id")
+    products = frame("product_id long", zip(range(-2, 1500)))
+    (found,) = similar_products(huge.union(tiny), products, 0.2, 5, sample_size=512, seed=73).collect()
+    assert found == (-2, -1, 100_000, 200_000, pytest.approx(math.sqrt(0.5), abs=0.1))
+
+
 def test_bootstrap_agrees_with_the_analytic_error(spark, larger_dir):
     per_customer = """
         SELECT model_name, list(hits), list(n) FROM (
