@@ -26,6 +26,10 @@ from cartcast.sources.dataset import Dataset
 # The columns that pairs bring along, which an attribute therefore must not be called.
 _RESERVED = {*OBSERVED_LINK, "cutoff", "copies", "list_product_id", "link_key", "pair_key", "label", "features"}
 
+# Features of the caller's own: named aggregates over purchases, as columns or as SQL like ``max(price) AS dearest``.
+# The type of an aggregate decides whether the model takes it as a number, a time or a category.
+Extras = Sequence[str | Column]
+
 
 @dataclass(frozen=True)
 class Entities:
@@ -41,15 +45,17 @@ class Entities:
     def of(
         cls,
         dataset: Dataset,
-        customer_extra: Sequence[Column] = (),
-        product_extra: Sequence[Column] = (),
+        customer_extra: Extras = (),
+        product_extra: Extras = (),
         only_for: DataFrame | None = None,
+        until: date | None = None,
     ) -> Self:
-        """Features over the whole log. The extras are further named aggregates over purchases.
+        """Features over the whole log, or over the purchases that are dated up to the day ``until``.
 
         With ``only_for``, customers who are not in that frame may be left out.
         """
-        purchases = bought_by_customers = dataset.purchases()
+        customer_extra, product_extra = map(aggregates_of, (customer_extra, product_extra))
+        purchases = bought_by_customers = dataset.purchases(until)
         customers, products = _model_attributes(dataset)
         if only_for is not None:
             customers, bought_by_customers = map(narrowing(only_for, "customer_id"), (customers, purchases))
@@ -59,9 +65,9 @@ class Entities:
         )
 
     @classmethod
-    def as_of(cls, dataset: Dataset, points: DataFrame, cutoffs: Sequence[date]) -> Self:
+    def as_of(cls, dataset: Dataset, points: DataFrame, cutoffs: Sequence[date], until: date | None = None) -> Self:
         """Features known at the time, for distinct ``(cutoff, customer_id)`` with these cutoffs."""
-        purchases = dataset.purchases()
+        purchases = dataset.purchases(until)
         customers, products = _model_attributes(dataset)
         product_history = point_in_time.product_features_at(products, purchases, cutoffs)
         return cls(
@@ -83,9 +89,29 @@ class Entities:
         """Make dated pairs featured. A null or unknown id only makes features null; no pair is dropped."""
         return self._featured(_describe(_describe(pairs, self.customers, "customer_id"), self.products, "product_id"))
 
-    def _featured(self, pairs: DataFrame) -> DataFrame:
+    @property
+    def names(self) -> list[str]:
+        """The features of both tables."""
         names = [*self.customers.columns, *self.products.columns]
-        return featured(pairs, [name for name in names if name not in ("customer_id", "product_id", "cutoff")])
+        names = [name for name in names if name not in ("customer_id", "product_id", "cutoff")]
+        clashes = sorted({name for name in names if names.count(name) > 1 or name.lower() in _RESERVED})
+        if clashes:
+            raise ValueError(f"The feature names {clashes} are reserved or used twice; rename them")
+        return names
+
+    def require(self, names: Sequence[str]) -> None:
+        """Fail if a model with these features cannot be served from the two tables."""
+        absent = set(names) - {"time_date", *self.names}
+        if absent:
+            raise ValueError(f"The model needs {sorted(absent)}, which neither customers nor products have")
+
+    def _featured(self, pairs: DataFrame) -> DataFrame:
+        return featured(pairs, self.names)
+
+
+def aggregates_of(extras: Extras) -> list[Column]:
+    """The extras as columns."""
+    return [F.expr(extra) if isinstance(extra, str) else extra for extra in extras]
 
 
 def featured(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.defaults import LIST_LENGTH, VALIDATION_CUTOFF
-from cartcast.functions.dates import bought_until, purchase_day
+from cartcast.functions.dates import purchase_day
 from cartcast.functions.id_lists import is_id_list
 from cartcast.models.classifier import Boosting, LinkModel, TrainingData
+from cartcast.models.entities import Entities, featured
 from cartcast.operators import features, point_in_time, ranking
 from cartcast.operators.joins import broadcast_if_small, lookup
 from cartcast.operators.links import listed_products, with_cutoff
@@ -23,10 +24,10 @@ from cartcast.sources.stored import store
 POPULAR_PRODUCTS = 100
 POPULAR_DAYS = 7
 
-# One training row stands for many pairs here, so leaving rows out at random would only add noise.
-RANKER = Boosting(trees=20, learning_rate=0.2, subsample=1.0)
+# Shortlists have some twenty times the rows of the links, so by default the trees see a sample of them.
+RANKER = Boosting(trees=20, learning_rate=0.2, subsample=1.0, max_train_pairs=1_000_000)
 
-_POINT = ["cutoff", "customer_id"]
+_POINT, _SHELF = ["cutoff", "customer_id"], ["cutoff", "product_id"]
 
 
 def recommend_two_stage(
@@ -40,15 +41,15 @@ def recommend_two_stage(
 ) -> DataFrame:
     """Shortlist each customer's own and the lately popular products, and rank them with pair history.
 
-    The ranker learns from the whole shortlists of the train links, as they stood at each cutoff. It is saved
-    at ``ranker``, and the lists are written as a submission. The validation links only grade the result.
+    The ranker learns from the shortlists of the train links, as they stood at each cutoff; ``max_train_pairs`` bounds
+    how many of their rows its trees see. It is saved at ``ranker``, and the lists are written as a submission. The
+    validation links only grade the result.
     """
     dataset, output = Dataset.open(spark, data_dir), output_folder(spark, output_dir)
     requests, products = dataset.requests(), dataset.table("products")
     labels = with_cutoff(dataset.links(["train"])).where(is_id_list(F.col("list_product_id")))
     asked = ranking.requested_customers(requests).select(F.lit(as_of).alias("cutoff"), "customer_id")
-    purchases = dataset.purchases().where(bought_until(as_of))
-    shortlists = Shortlists(labels.select(*_POINT).union(asked), purchases, products, popular)
+    shortlists = Shortlists(labels.select(*_POINT).union(asked), dataset, as_of, popular)
 
     ranker = fit_ranker(shortlists.of(_outcomes(labels, products)), boosting)
     ranker.save(spark, f"{output}/ranker")
@@ -68,42 +69,40 @@ def recommend_two_stage(
 def fit_ranker(shortlisted: DataFrame, boosting: Boosting = RANKER) -> LinkModel:
     """Fit on featured shortlist rows, of which those in their ``listed`` array are the positives.
 
-    Shortlists have some twenty times the rows of the links. Their features are coarse, though, so equal rows
-    become one weighted row: every pair counts, yet the fit's size levels off as the data grows. The weights
-    also give the rare positives as much say as the negatives.
+    Weights give the rare positives as much say as the negatives.
     """
-    label = F.coalesce(F.array_contains("listed", F.col("product_id")), F.lit(False)).cast("int").alias("label")
-    cells = checkpoint(shortlisted.groupBy("features", label).count())
-    classes = cells.groupBy("label").agg(F.sum("count").alias("class_size"))
-    weight = F.col("count") / F.col("class_size") * cells.count()
-    weighted = cells.join(F.broadcast(classes), "label").withColumn("weight", weight)
-    return TrainingData.of(weighted.withColumn("pair_key", F.xxhash64(F.to_json("features"), "label"))).fit(boosting)
+    label = F.coalesce(F.array_contains("listed", F.col("product_id")), F.lit(False)).cast("int")
+    key = F.xxhash64(F.lit(boosting.seed), *_POINT, "product_id")
+    pairs = shortlisted.select("features", label.alias("label"), key.alias("pair_key"))
+    sizes = dict(pairs.groupBy("label").count().collect())
+    weight = F.when(F.col("label") == 1, sizes.get(0, 1) / sizes.get(1, 1)).otherwise(1.0)
+    return TrainingData.of(pairs.withColumn("weight", weight), boosting.max_train_pairs).fit(boosting)
 
 
 class Shortlists:
     """What is needed to draw up the shortlist of each ``(cutoff, customer_id)`` in ``points``.
 
     A customer's past is one row of maps, which the catalogue bounds. Shortlist rows are unfolded from it on
-    demand, so they are never shuffled or stored.
+    demand, so they are never stored. Purchases after the day ``until`` are ignored, whatever the cutoff.
     """
 
-    def __init__(self, points: DataFrame, purchases: DataFrame, products: DataFrame, popular: int = POPULAR_PRODUCTS):
-        points = checkpoint(points.distinct())
+    def __init__(self, points: DataFrame, dataset: Dataset, until: date, popular: int = POPULAR_PRODUCTS):
+        points, purchases = checkpoint(points.distinct()), dataset.purchases(until)
         cutoffs = point_in_time.distinct_cutoffs(points)
-        catalogue = products.select("product_id", *features.CATEGORY_HISTORY.values())
-        self._shelf = broadcast_if_small(
-            point_in_time.product_features_at(products, purchases, cutoffs)
-            .join(_recent_sales(purchases, cutoffs), ["cutoff", "product_id"], "left")
-            .fillna({"sales": 0})
-            .join(catalogue, "product_id")
-        )
+        entities = Entities.as_of(dataset, points, cutoffs, until)
+        self._names = entities.names
+        recent_sales = _recent_sales(purchases, cutoffs)
+        self._shelf = broadcast_if_small(lookup(entities.products, recent_sales, *_SHELF).fillna({"sales": 0}))
         charts = ranking.top_products(self._shelf, ["cutoff"], ["sales"], popular)
         self._charts = broadcast_if_small(charts.groupBy("cutoff").agg(F.collect_list("product_id").alias("chart")))
-        customers = point_in_time.customer_features_at(points, purchases, cutoffs)
-        self._pasts = checkpoint(customers.join(_own_products(points, purchases, catalogue), _POINT, "left"))
+        catalogue = dataset.products().select("product_id", *features.CATEGORY_HISTORY.values())
+        self._pasts = checkpoint(entities.customers.join(_own_products(points, purchases, catalogue), _POINT, "full"))
 
     def of(self, points: DataFrame) -> DataFrame:
-        """A featured row for each product on the shortlists of some distinct points, whose other columns stay."""
+        """A featured row for each product on the shortlists of some distinct points, whose other columns stay.
+
+        The features are those of the customer and of the product at the cutoff, and the history of the two.
+        """
         shortlist = F.array_union("chart", F.coalesce(F.map_keys("own"), F.array()))
         listings = (
             lookup(lookup(points, self._pasts, *_POINT), self._charts, "cutoff")
@@ -112,30 +111,22 @@ class Shortlists:
             .withColumn("product_id", F.explode(shortlist))
         )
         own = F.try_element_at("own", F.col("product_id"))
-        sizes = {
-            "total_purchases": _magnitude(F.col("total_purchases"), 3),
-            "days_since_last": _magnitude(F.datediff("cutoff", F.col("last_purchase_date").cast("date")), 8),
-            "recent_sales": _magnitude(F.col("sales"), 1.6),
-            "popularity": _magnitude(F.col("popularity"), 3),
-            "times_bought": _magnitude(own["times"], 2),
-            "days_since_bought": _magnitude(F.datediff("cutoff", own["last_day"]), 3),
-            **{name: _magnitude(count, 3) for name, count in features.category_history().items()},
+        history = {
+            "days_since_last": F.datediff("cutoff", F.col("last_purchase_date").cast("date")),
+            "recent_sales": F.col("sales"),
+            "times_bought": F.zeroifnull(own["times"]),
+            "days_since_bought": F.datediff("cutoff", own["last_day"]),
+            **features.category_history(),
         }
-        described = F.struct(*(size.alias(f"{name}_magnitude") for name, size in sizes.items())).alias("features")
-        shelved = lookup(listings, self._shelf, "cutoff", "product_id")
-        return shelved.select(*points.columns, "product_id", "candidates", described)
+        described = featured(lookup(listings, self._shelf, *_SHELF).withColumns(history), [*self._names, *history])
+        return described.select(*points.columns, "product_id", "candidates", "features")
 
     def bestsellers(self, cutoff: date, k: int) -> list[int]:
         """The first ``k`` of the popular products at one of the cutoffs."""
-        shelf = self._shelf.where(F.col("cutoff") == F.lit(cutoff))
+        shelf = self._shelf.where(F.col("cutoff") == F.lit(cutoff)).select("product_id", "sales")
         return ranking.bestsellers(shelf, shelf, k)
 
 
-def _magnitude(amount: Column, base: float) -> Column:
-    """0 for 0, then one step more each time the amount grows by the factor ``base``."""
-    return F.when(amount == 0, 0).otherwise(1 + F.floor(F.log(float(base), amount + 0.5))).cast("int")
-
-
 def _outcomes(labels: DataFrame, products: DataFrame) -> DataFrame:
     """Each labelled point with the catalogue products that were ``listed`` for it."""
     bought = listed_products(labels).join(products, "product_id", "left_semi")

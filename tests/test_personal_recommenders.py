@@ -5,7 +5,7 @@ from datetime import datetime
 
 import numpy as np
 
-from cartcast.models.classifier import Boosting
+from cartcast.models.classifier import Boosting, SavedModel
 from cartcast.plans.recommenders import recommend_by_factors, recommend_two_stage
 from cartcast.plans.stages.inputs import linked_products
 from cartcast.sources.stored import StoredTable
@@ -79,3 +79,11 @@ def test_two_stage_ranks_exactly_the_shortlist(spark, awkward_dir, output):
 def test_two_stage_beats_the_bestsellers(spark, loyal_dir):
     answers = recommend_two_stage(spark, loyal_dir).collect()
     assert sum(row.hit for row in answers) > 1.5 * sum(row.bestseller_hit for row in answers)
+
+
+def test_two_stage_learns_from_attributes_where_there_is_no_history(spark, shop, output):
+    answers = recommend_two_stage(spark, shop(**shops.loyal() | {"purchases": []}), output).collect()
+    known = [row for row in answers if row.customer_id in range(1000, 1120)]
+    assert np.mean([product % 4 == row.customer_id % 4 for row in known for product in row.product_ids]) > 0.9
+    history = {"times_bought", "days_since_bought", "family_purchases", "department_purchases"}
+    assert set(SavedModel.load(spark, f"{output}/ranker").encoding.names) >= {*shops.FEATURES[1:], *history}
