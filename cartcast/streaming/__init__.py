@@ -1,7 +1,7 @@
 """Structured Streaming jobs. Each keeps stored tables current, and resumes from its ``output_dir``.
 
 By default a job works through the files that have arrived and then returns its result. With
-``follow="1 minute"`` it keeps running and looks for new files that often. No row is dropped for being late.
+``Pace(follow="1 minute")`` it keeps running and looks for new files that often. No row is dropped for being late.
 """
 
 from cartcast.streaming.features import stream_customer_features, stream_product_features, stream_purchase_links

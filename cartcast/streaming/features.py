@@ -9,20 +9,20 @@ from cartcast.operators.ranking import PAIR, identified
 from cartcast.session import output_folder
 from cartcast.sources.stored import StoredTable
 from cartcast.sources.tables import read_table
-from cartcast.streaming.running import table_stream, upsert_changes
+from cartcast.streaming.running import Pace, table_stream, upsert_changes
 
 
 def stream_customer_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every customer's recency, frequency and spend current as purchases arrive."""
     output = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{output}/live_customer_features", key=["customer_id"])
-    return upsert_changes(customer_features(table_stream(spark, data_dir, "purchases", output)), table, follow)
+    return upsert_changes(customer_features(table_stream(spark, data_dir, "purchases", output, pace)), table, pace)
 
 
 def stream_product_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the catalogue's mean price, price deviation and popularity current as purchases arrive.
 
@@ -30,17 +30,17 @@ def stream_product_features(
     """
     output = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{output}/live_product_features", key=["product_id"])
-    features = upsert_changes(product_features(table_stream(spark, data_dir, "purchases", output)), table, follow)
+    features = upsert_changes(product_features(table_stream(spark, data_dir, "purchases", output, pace)), table, pace)
     return enrich(read_table(spark, data_dir, "products").select("product_id", "department"), features, "product_id")
 
 
 def stream_purchase_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Maintain the dated customer-product links that labels and already-bought filters need."""
     output = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{output}/live_links", key=PAIR)
-    return upsert_changes(purchase_links(table_stream(spark, data_dir, "purchases", output)), table, follow)
+    return upsert_changes(purchase_links(table_stream(spark, data_dir, "purchases", output, pace)), table, pace)
 
 
 def purchase_links(purchases: DataFrame) -> DataFrame:

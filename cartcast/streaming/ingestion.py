@@ -7,11 +7,11 @@ from cartcast.functions.prices import sum_or_zero
 from cartcast.session import output_folder
 from cartcast.sources.feed import ACCEPTED, REJECTED, SKIPPED, FeedStore, classify_lines
 from cartcast.sources.stored import StoredTable
-from cartcast.streaming.running import run_batches, stored_or_empty, table_stream
+from cartcast.streaming.running import Pace, run_batches, stored_or_empty, table_stream
 
 
 def stream_purchase_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Ingest transaction lines into the purchase log exactly once, and keep a quality report per file.
 
@@ -26,8 +26,8 @@ def stream_purchase_files(
         log.ingest(lines)
         report.add(file_report(log.lines_of_files(lines)), batch)
 
-    feed = table_stream(spark, data_dir, "purchase_feed", output)
-    run_batches(feed, ingest, report, follow)
+    feed = table_stream(spark, data_dir, "purchase_feed", output, pace)
+    run_batches(feed, ingest, report, pace)
     return stored_or_empty(report, file_report(classify_lines(feed)).schema.toNullable().toDDL())
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +11,24 @@ from cartcast.sources import files
 from cartcast.sources.stored import StoredTable, VersionedFolder
 from cartcast.sources.tables import table_path
 
-# A backlog is worked off in at least this many batches, and a batch takes at most this many files.
-FEWEST_BATCHES = 3
-MOST_FILES_PER_BATCH = 10_000
+_PARTS_OF_A_SINGLE_FILE = 12
 
-_PARTS_OF_A_SINGLE_FILE = 4 * FEWEST_BATCHES
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream advances.
 
-def table_stream(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> DataFrame:
+    With ``follow``, an interval such as ``1 minute``, it keeps looking for new files; otherwise it works off those that
+    are there and ends. A batch takes up to ``files_per_batch`` files. So that a stop loses little, a stream that ends
+    also takes no more at once than one ``backlog_batches``-th of the table's files.
+    """
+
+    follow: str | None = None
+    files_per_batch: int = 10_000
+    backlog_batches: int = 3
+
+
+def table_stream(spark: SparkSession, data_dir: str, table: str, output_dir: str, pace: Pace) -> DataFrame:
     """The rows of a table's files, oldest file first, including files that are added later.
 
     Streams advance by whole files. So a table that is one file, not a folder, is split into parts once.
@@ -31,20 +42,22 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, output_dir: str
                 rows_per_part = math.ceil(rows.count() / _PARTS_OF_A_SINGLE_FILE)
                 rows.write.option("maxRecordsPerFile", rows_per_part).parquet(target)
         folder = parts.latest()
-    backlog = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    files_per_batch = min(max(1, math.ceil(backlog / FEWEST_BATCHES)), MOST_FILES_PER_BATCH)
+    files_per_batch = pace.files_per_batch
+    if not pace.follow:
+        backlog = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        files_per_batch = min(files_per_batch, max(1, math.ceil(backlog / pace.backlog_batches)))
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], object], target: VersionedFolder, follow: str | None = None
+    stream: DataFrame, handle: Callable[[DataFrame, str], object], target: VersionedFolder, pace: Pace
 ) -> None:
     """Call ``handle`` with each batch and its name. The stream's position is kept inside ``target``.
 
     After a stop, the last batch may come again under the same name, so ``handle`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target.path}/_stream")
-    writer = writer.trigger(processingTime=follow) if follow else writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=pace.follow) if pace.follow else writer.trigger(availableNow=True)
     query = writer.foreachBatch(lambda rows, number: handle(rows, f"batch-{number}")).start()
     try:
         query.awaitTermination()
@@ -52,12 +65,12 @@ def run_batches(
         query.stop()
 
 
-def upsert_changes(aggregates: DataFrame, table: StoredTable, follow: str | None = None) -> DataFrame:
+def upsert_changes(aggregates: DataFrame, table: StoredTable, pace: Pace) -> DataFrame:
     """Run a streaming aggregation, upserting the rows that each batch changes, and return the stored table.
 
     Spark's state store holds the running values. Changed rows carry them whole, so a repeat does no harm.
     """
-    run_batches(aggregates, table.add, table, follow)
+    run_batches(aggregates, table.add, table, pace)
     return stored_or_empty(table, aggregates.schema.toNullable().toDDL())
 
 

@@ -9,7 +9,7 @@ from cartcast.defaults import SCORING_DATE, VALIDATION_CUTOFF
 from cartcast.functions.dates import bought_after, purchase_day
 from cartcast.functions.prices import known_price, sum_or_zero
 from cartcast.models.classifier import Boosting, SavedModel
-from cartcast.models.entities import Entities
+from cartcast.models.entities import Entities, Extras
 from cartcast.models.recommender import Recommender
 from cartcast.operators.joins import broadcast_if_small, lookup
 from cartcast.operators.ranking import PAIR, latest_lists
@@ -19,7 +19,7 @@ from cartcast.sources import files
 from cartcast.sources.dataset import Dataset
 from cartcast.sources.stored import StoredTable, VersionedFolder
 from cartcast.sources.tables import read_table
-from cartcast.streaming.running import run_batches, stored_or_empty, table_stream
+from cartcast.streaming.running import Pace, run_batches, stored_or_empty, table_stream
 
 _ANSWER_SCHEMA = "request_pos bigint, customer_id bigint, product_ids array<bigint>, scores array<double>"
 _HITS_SCHEMA = "purchase_day date, purchases bigint, covered bigint, hits bigint, hit_revenue double"
@@ -32,7 +32,9 @@ def stream_recommend_requests(
     model_path: str | None = None,
     as_of: date = SCORING_DATE,
     boosting: Boosting = Boosting(),
-    follow: str | None = None,
+    pace: Pace = Pace(),
+    customer_extra: Extras = (),
+    product_extra: Extras = (),
 ) -> DataFrame:
     """Answer requests as they arrive, scoring the whole catalogue with the saved classifier.
 
@@ -42,9 +44,10 @@ def stream_recommend_requests(
     dataset, output = Dataset.open(spark, data_dir), output_folder(spark, output_dir)
     pinned = VersionedFolder(spark, f"{output}/serving")
     if not pinned.versions():
-        entities = Entities.of(dataset)
+        entities = Entities.of(dataset, customer_extra, product_extra)
         with pinned.publish() as folder:
             model = saved_model(dataset, entities, output, model_path, boosting)
+            entities.require(model.encoding.names)
             files.write_text(spark, f"{folder}/model_and_date.txt", f"{model.folder}\n{as_of}\n")
             entities.customers.write.parquet(f"{folder}/customers")
             entities.products.write.parquet(f"{folder}/products")
@@ -55,9 +58,9 @@ def stream_recommend_requests(
         if not answers.applied(batch):
             answers.add(recommender.answer(requests), batch)
 
-    arrivals = table_stream(spark, data_dir, "to_predict", output)
+    arrivals = table_stream(spark, data_dir, "to_predict", output, pace)
     customer = F.col(dataset.manifest.customer_key).alias("customer_id")
-    run_batches(arrivals.select("request_pos", customer), answer, answers, follow)
+    run_batches(arrivals.select("request_pos", customer), answer, answers, pace)
     return stored_or_empty(answers, _ANSWER_SCHEMA)
 
 
@@ -66,7 +69,7 @@ def stream_recommendation_hits(
     data_dir: str,
     output_dir: str | None = None,
     made_on: date = VALIDATION_CUTOFF,
-    follow: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Monitor, per day after the lists were made, how many purchases had been recommended to their buyer."""
     output = output_folder(spark, output_dir)
@@ -79,7 +82,8 @@ def stream_recommendation_hits(
     def update(purchases: DataFrame, batch: str) -> None:
         days.merge(checkpoint(daily_hits(purchases, lists)), add_up, batch)
 
-    run_batches(table_stream(spark, data_dir, "purchases", output).where(bought_after(made_on)), update, days, follow)
+    arrivals = table_stream(spark, data_dir, "purchases", output, pace)
+    run_batches(arrivals.where(bought_after(made_on)), update, days, pace)
     hit_rate = F.try_divide("hits", "covered").alias("hit_rate")
     totals = stored_or_empty(days, _HITS_SCHEMA)
     return totals.select("purchase_day", "purchases", "covered", "hits", hit_rate, "hit_revenue")

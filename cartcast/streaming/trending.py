@@ -8,7 +8,7 @@ from cartcast.functions.dates import purchase_day
 from cartcast.operators.ranking import top_products
 from cartcast.session import checkpoint, output_folder
 from cartcast.sources.stored import StoredTable
-from cartcast.streaming.running import run_batches, stored_or_empty, table_stream
+from cartcast.streaming.running import Pace, run_batches, stored_or_empty, table_stream
 
 
 def stream_trending_products(
@@ -17,7 +17,7 @@ def stream_trending_products(
     output_dir: str | None = None,
     days: int = 7,
     k: int = LIST_LENGTH,
-    follow: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the bestsellers of every sliding seven-day window current, corrected when late purchases arrive.
 
@@ -42,6 +42,6 @@ def stream_trending_products(
         ranked = top_products(sales, ["window_end"], ["purchases"], k)
         rankings.add(ranked.select("window_end", "rank", "product_id", "purchases"), batch)
 
-    purchases = table_stream(spark, data_dir, "purchases", output).dropna(subset=["time_date", "product_id"])
-    run_batches(purchases.groupBy(purchase_day().alias("day"), "product_id").count(), update, rankings, follow)
+    purchases = table_stream(spark, data_dir, "purchases", output, pace).dropna(subset=["time_date", "product_id"])
+    run_batches(purchases.groupBy(purchase_day().alias("day"), "product_id").count(), update, rankings, pace)
     return stored_or_empty(rankings, "window_end date, rank int, product_id bigint, purchases bigint")

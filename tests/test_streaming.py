@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartcast import streaming
-from cartcast.sources.stored import VersionedFolder
+from cartcast.sources.stored import StoredTable, VersionedFolder
+from cartcast.streaming.running import Pace
 from tests import shops
 from tests.comparison import assert_same_rows, stated_rows
 from tests.faults import stop_before_publishing
@@ -54,9 +55,16 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, awkwa
         streaming.stream_customer_features(spark, awkward_dir, output)
         versions = VersionedFolder(spark, f"{output}/live_customer_features").versions()
         assert [version.batch for version in versions] == ["batch-0", "batch-1", "batch-2"]
+    assert list(Path(output).rglob("*.changelog")), "The state should be in RocksDB, and saved as changes"
 
 
-def test_a_following_stream_picks_up_new_files(spark, tmp_path, output):
+@pytest.mark.parametrize("pace, batches", [(Pace(backlog_batches=1), 1), (Pace(files_per_batch=3), 4)])
+def test_the_pace_sets_the_files_per_batch(spark, awkward_dir, output, pace, batches):
+    streaming.stream_customer_features(spark, awkward_dir, output, pace)
+    assert len(VersionedFolder(spark, f"{output}/live_customer_features").versions()) == batches
+
+
+def test_a_stream_that_began_with_one_file_later_takes_many_at_once(spark, tmp_path, output, monkeypatch):
     data, table = tmp_path / "data", VersionedFolder(spark, f"{output}/live_customer_features")
 
     def deliver(part: int) -> None:
@@ -69,13 +77,17 @@ def test_a_following_stream_picks_up_new_files(spark, tmp_path, output):
         while not (table.applied(batch) or running.done()) and time.monotonic() < deadline:
             time.sleep(0.2)
 
+    def add_while_files_arrive(stored, rows, batch, add=StoredTable.add):
+        add(stored, rows, batch)
+        for part in range(1, 7) if batch == "batch-0" else ():
+            deliver(part)
+
     deliver(0)
+    monkeypatch.setattr(StoredTable, "add", add_while_files_arrive)
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(streaming.stream_customer_features, spark, str(data), output, follow="1 second")
-        wait_for("batch-0")
-        deliver(1)
+        running = pool.submit(streaming.stream_customer_features, spark, str(data), output, Pace(follow="1 second"))
         wait_for("batch-1")
         for query in spark.streams.active:
             query.processAllAvailable()
             query.stop()
-    assert running.result().first().total_purchases == 2
+    assert running.result().first().total_purchases == 7 and len(table.versions()) == 2
