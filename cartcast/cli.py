@@ -65,9 +65,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
-    """Parameters that have no text form, such as column expressions, get no option."""
+    """An option has the first of the types that its parameter allows. Without a text form for that, there is none."""
     flag, shared = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
-    value_type = next(iter(typing.get_args(annotation)), annotation)
+    value_type = annotation
+    while typing.get_args(value_type):
+        value_type = typing.get_args(value_type)[0]
     if value_type is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif value_type in _PARSERS:

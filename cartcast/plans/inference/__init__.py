@@ -1,15 +1,20 @@
 """Jobs that use the saved classifier and write the files that are handed in."""
 
+from cartcast.plans.inference.backtest import backtest_recommendations
 from cartcast.plans.inference.batches import recommend_in_batches, resume_prediction_batches
 from cartcast.plans.inference.end_to_end import csv_folder_to_submission
 from cartcast.plans.inference.explanations import explain_recommendations
-from cartcast.plans.inference.scoring import recommend_products, score_with_saved_model
+from cartcast.plans.inference.own_features import own_features_to_submission
+from cartcast.plans.inference.scoring import evaluate_saved_model, recommend_products, score_with_saved_model
 from cartcast.plans.inference.submission import export_submission
 
 __all__ = [
+    "backtest_recommendations",
     "csv_folder_to_submission",
+    "evaluate_saved_model",
     "explain_recommendations",
     "export_submission",
+    "own_features_to_submission",
     "recommend_in_batches",
     "recommend_products",
     "resume_prediction_batches",

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from cartcast.defaults import SCORING_DATE
 from cartcast.models.classifier import Boosting, SavedModel, TrainingData
-from cartcast.models.encoding import BINS, MISSING, PAIRS_PER_LEVEL, Encoding
+from cartcast.models.encoding import MISSING, Encoding
 from cartcast.models.entities import Entities, stamp
+from cartcast.operators import joins
+from cartcast.operators.levels import UNSEEN
+from cartcast.operators.sampling import sample_pairs
 from cartcast.plans import inference, training
 from cartcast.plans.inference.end_to_end import SubmissionRun
 from cartcast.plans.stages import learning, serving
+from cartcast.session import side_by_side
 from cartcast.sources.dataset import Dataset, export_csv_folder
 from cartcast.sources.stored import StoredTable
 from cartcast.streaming import stream_recommend_requests
 from tests import shops
-from tests.comparison import assert_same_rows, published_text
+from tests.comparison import assert_same_rows, published_text, snapshot
 from tests.faults import Stop, stop_before_publishing
 
 # For tests of the plumbing around a fit. The fit itself is tested with the default settings.
@@ -70,20 +74,23 @@ def auc(labels, scores) -> float:
     return (1 + np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean()) / 2
 
 
-def test_encoding_is_fitted_once_and_matched_by_name(frame):
-    schema = "features struct<code: string, day: date, size: double>"
-    rows = [[(f"c{n:03}", date(1970, 1, 11), 0.5)] for n in [*range(100), *range(100 - (BINS - 2), 100)]]
-    assert Encoding.fit(frame(schema, rows)).features[0].levels == ()
-    encoding = Encoding.from_json(Encoding.fit(frame(schema, rows * PAIRS_PER_LEVEL)).to_json())
-    assert encoding.features[0].levels == tuple(f"c{n:03}" for n in range(100 - (BINS - 2), 100))
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_every_level_has_its_own_code_and_features_are_matched_by_name(spark, frame, output, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [[(f"c{n:04}", date(1970, 1, 11), 0.5)] for n in [*range(5000), *[99] * 500]]
+    train = frame("features struct<code: string, day: date, size: double>", rows)
+    Encoding.fit(train).save(output)
+    encoding = Encoding.load(spark, output)
+    codes = {row.features.code: row.encoded[0] for row in encoding.encode(train).collect()}
+    assert codes == {f"c{n:04}": n for n in range(5000)}
 
-    values = [(2.5, date(1970, 1, 3), "c099"), (math.nan, None, "c000"), (None, None, "new"), (math.inf, None, None)]
+    values = [(2.5, date(1970, 1, 3), "c0099"), (math.nan, None, "c0000"), (None, None, "new"), (math.inf, None, None)]
     reordered = frame("features struct<size: double, day: date, code: string>", [[value] for value in values])
-    assert [row.encoded for row in encoding.encode(reordered).collect()] == [
-        [BINS - 2, 2, 2.5],
+    assert sorted(row.encoded for row in encoding.encode(reordered).collect()) == [
+        [MISSING, MISSING, MISSING],
+        [UNSEEN, MISSING, MISSING],
         [0, MISSING, MISSING],
-        [0, MISSING, MISSING],
-        [BINS - 1, MISSING, MISSING],
+        [99, 2, 2.5],
     ]
     with pytest.raises(ValueError, match="needs day as a time, but it is absent"):
         encoding.encode(frame("features struct<code: string>", []))
@@ -126,6 +133,8 @@ def test_batched_inference_equals_one_run(spark, loyal_dir, model, expected_answ
         (position, place // 25, f"{'' if customer is None else customer},{ids}")
         for place, (position, customer, ids, _) in enumerate(expected_answers)
     ]
+    rows = [row.line_text.replace(", ", " ") for row in sorted(lines.collect())]
+    assert published_text(spark, f"{output}/submission").splitlines() == ["customer_id,list_product_id", *rows]
 
 
 def test_the_stream_keeps_its_model_through_a_restart(spark, model, expected_answers, tmp_path, output):
@@ -194,6 +203,19 @@ def test_walk_forward_learns_the_planted_signal(spark, shop):
     assert all(row.auc > 0.8 for row in folds)
 
 
+def test_walk_forward_learns_with_any_seed_where_aisles_differ_in_size(spark, shop):
+    """With equal aisles no first split gains anything, so greedy trees need luck to begin. Here they need none."""
+    tables = shops.loyal(960)
+    for name in ("train_links", "validation_links"):
+        tables[name] = [row for row in tables[name] if row[1] and row[1] // 4 % 4 >= row[1] % 4]
+    data = shop(**tables)
+
+    def last_fold(seed: int):
+        return training.walk_forward_training(spark, data, folds=1, boosting=Boosting(seed=seed)).first()
+
+    assert min(fold.auc for fold in side_by_side(spark, last_fold, [1, 2, 3])) > 0.8
+
+
 def test_walk_forward_never_sees_later_purchases(spark, loyal_dir, shop):
     tables = shops.loyal()
     tables["purchases"] += [shops.purchase("2020-09-01", 1000 + n % 50, 100 + n % 7, n * 3.0) for n in range(500)]
@@ -211,6 +233,54 @@ def test_a_saved_model_scores_awkward_pairs_as_the_fitted_one(spark, awkward_dir
     assert all(0 < row.score == row.score_before_save < 1 and row.prediction == (row.score >= 0.5) for row in rows)
 
 
+def test_an_existing_model_is_judged_without_fitting_or_touching_it(spark, loyal_dir, trained, output, monkeypatch):
+    monkeypatch.delattr(TrainingData, "fit")
+    monkeypatch.delattr(Encoding, "fit")
+    before, path = snapshot(trained), f"{trained}/model"
+    metrics = {row.pair_set: row for row in inference.evaluate_saved_model(spark, loyal_dir, output, path).collect()}
+    assert metrics["val"] == StoredTable(spark, f"{trained}/metrics").read().where("split = 'val'").first()
+    served = StoredTable(spark, f"{output}/evaluated_pairs").read().where("pair_set = 'served'").collect()
+    predicted = sum(row.score >= 0.5 for row in served)
+    assert metrics["served"][1:] == (20, 0, 0, predicted, 0, 20 - predicted, (20 - predicted) / 20, 0, 0, 0)
+
+    scores = inference.score_with_saved_model(spark, loyal_dir, output, path, as_of=date(2020, 9, 7)).collect()
+    assert {row[:3] for row in scores} == {(*row[1:3], row.score) for row in served if row.customer_id is not None}
+    assert snapshot(trained) == before
+    with pytest.raises(ValueError, match="not both"):
+        inference.score_with_saved_model(spark, loyal_dir, output, path, save_model_to=path)
+
+
+def test_a_bounded_fit_still_encodes_and_grades_every_pair(spark, loyal_dir, model, output):
+    metrics = training.train_and_evaluate(spark, loyal_dir, output, boosting=Boosting(trees=2, max_train_pairs=200))
+    assert dict(metrics.select("split", "pairs").collect()) == {"train": 2886, "val": 720}
+    bounded = SavedModel.load(spark, f"{output}/model")
+    assert_same_rows(bounded.encoding.levels.collect(), model.encoding.levels.collect())
+    seen_by_a_tree = spark.read.parquet(f"{bounded.folder}/trees/data").agg(F.max("nodeData.rawCount")).first()[0]
+    assert 120 < seen_by_a_tree < 260
+    sample = sample_pairs(StoredTable(spark, f"{output}/training_set").read(), 0.1)
+    assert {row[1] for row in sample.groupBy("customer_id").avg("label").collect()} == {0.5}
+
+
+def test_the_backtest_grades_lists_that_know_nothing_of_the_week(spark, shop, output):
+    tables = shops.loyal()
+    tables["validation_links"] += [(None, 5, "[5 5 100]"), (None, None, "[100]"), (None, 6, "[]"), (None, 7, "[1 ...")]
+    graded = inference.backtest_recommendations(spark, shop(**tables), output, boosting=FEW_TREES).collect()
+    truth = {key: set(map(int, text[1:-1].split())) for _, key, text in tables["validation_links"][:-3]}
+    assert {row.customer_id: row.truth_size for row in graded} == {key: len(ids) for key, ids in truth.items()}
+    for row in graded:
+        places = [at for at, product in enumerate(row.product_ids[::-1], start=1) if product in truth[row.customer_id]]
+        precision = sum(hits / at for hits, at in enumerate(places, start=1)) / row.truth_size
+        assert (row.hits, row.average_precision) == (len(places), pytest.approx(precision))
+    summary = StoredTable(spark, f"{output}/backtest/summary").read().first()
+    assert 0 < summary.mean_average_precision == pytest.approx(np.mean([row.average_precision for row in graded]))
+    assert [path.name for path in Path(output).iterdir()] == ["backtest"]
+
+    tables["purchases"] += [shops.purchase(day, 1000 + n, 100 + n % 3) for day in (None, "2020-09-08") for n in range(99)]
+    tables["validation_links"] = [(None, customer, "[101]") for customer in truth]
+    again = inference.backtest_recommendations(spark, shop(**tables), boosting=FEW_TREES).collect()
+    assert {row.customer_id: row[2:4] for row in again} == {row.customer_id: row[2:4] for row in graded}
+
+
 def test_own_features_reach_the_model_and_are_required_later(spark, loyal_dir, output):
     extra = [F.max("sold_via").alias("channel")]
     training.train_and_evaluate(spark, loyal_dir, output, boosting=FEW_TREES, customer_extra=extra)
@@ -247,7 +317,7 @@ def test_stage_views_of_the_model(spark, loyal_dir, model, scored):
     encoded = learning.encoded_pairs(spark, loyal_dir).collect()
     assert_same_rows(encoded, [(row.split, row.label, row.encoded) for row in scored])
     candidates = {row[:2]: row for row in serving.encoded_candidates(spark, loyal_dir).collect()}
-    assert (candidates[1001, 101].home_area, candidates[2000, 5].home_area, candidates[5, 5].age) == (2, 0, MISSING)
+    assert (candidates[1001, 101].home_area, candidates[2000, 5].home_area, candidates[5, 5].age) == (1, UNSEEN, MISSING)
     gains = learning.split_gains(spark, loyal_dir, FEW_TREES).orderBy(F.desc("gain_share")).collect()
     assert {row.feature for row in gains[:2]} == {"home_area", "department"}
     held_out = learning.validation_scores(spark, loyal_dir).select("label", "score").collect()

@@ -20,10 +20,17 @@ def parse(*words: str):
     return cli.build_parser().parse_args(words)
 
 
+def run_process(*words: str) -> str:
+    command, project = [sys.executable, "-m", "cartcast", *words], Path(cartcast.__file__).parents[1]
+    return subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=300, check=True).stdout
+
+
 def test_options_follow_the_parameters_of_the_job():
     options = parse("recommend_products", "in", "out", "--as-of", "2021-01-04", "--best-first", "--trees", "7")
     assert (options.as_of, options.best_first, options.trees, options.k) == (date(2021, 1, 4), True, 7, 12)
     assert parse("tune_classifier", "in", "out", "--depths", "2", "4").depths == [2, 4]
+    options = parse("stream_recommend_requests", "in", "out", "--files-per-batch", "9", "--product-extra", "a", "b")
+    assert (options.files_per_batch, options.product_extra, options.max_train_pairs) == (9, ["a", "b"], None)
     assert all(name in cli.build_parser().format_help() for name in JOBS)
 
 
@@ -33,14 +40,19 @@ def test_settings_reach_the_job(spark, loyal_dir, output):
 
 
 def test_a_job_runs_as_a_process_of_its_own(spark, awkward_dir, output):
-    command = [sys.executable, "-m", "cartcast", "threshold_metrics", awkward_dir, output, "--master", "local[2]"]
-    project = Path(cartcast.__file__).parents[1]
-    finished = subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=300)
-    assert finished.returncode == 0 and "incumbent" in finished.stdout
+    assert "incumbent" in run_process("threshold_metrics", awkward_dir, output, "--master", "local[2]")
     stored = StoredTable(spark, f"{output}/results/threshold_metrics").read()
     assert_same_rows(stored.collect(), stated_rows(JOBS["threshold_metrics"], awkward_dir))
 
 
+@pytest.mark.parametrize("job, options", [("recommend_products", ["--trees", "5"]), ("recommend_by_factors", [])])
+def test_the_number_of_cores_changes_no_list(spark, larger_dir, output, job, options):
+    run_process(job, larger_dir, output, *options, "--master", "local[1]")
+    on_one_core = StoredTable(spark, f"{output}/results/{job}").read().select("request_pos", "product_ids")
+    on_all_cores = cli.run(spark, parse(job, larger_dir, output, *options)).select("request_pos", "product_ids")
+    assert sorted(on_one_core.collect()) == sorted(on_all_cores.collect())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = mock.Mock(conf={})
     session.sparkContext.master, session.sparkContext.getCheckpointDir.return_value = "yarn", None

@@ -1,17 +1,20 @@
 """CSV inputs, the manifest, and the files that are handed in. The broken inputs are made up for the tests."""
 
+import csv
 import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast.models.classifier import Boosting
 from cartcast.plans.inference import csv_folder_to_submission, export_submission, resume_prediction_batches
 from cartcast.plans.labels import build_link_lists
 from cartcast.plans.loading import load_customers, load_link_lists, load_products
 from cartcast.plans.stages import inputs
+from cartcast.plans.training import train_and_evaluate
 from cartcast.sources import prediction_files
-from cartcast.sources.csv_files import read_lines
+from cartcast.sources.csv_files import read_csv, read_lines
 from cartcast.sources.dataset import Dataset, export_csv_folder
 from cartcast.sources.manifest import STANDARD_MANIFEST, Manifest
 from cartcast.sources.stored import StoredTable, VersionedFolder
@@ -80,6 +83,56 @@ def test_a_broken_folder_is_rejected_by_name(spark, tmp_path, changes, complaint
         Dataset.from_csv(spark, write_folder(tmp_path, **changes)).validate()
 
 
+@pytest.mark.parametrize(
+    "name, good, bad, complaint",
+    [
+        ("transactions.csv", "1,7,1,2020-08-01", '1,7,1,"2020-08', "a quote never closes"),
+        ("train_data.csv", "2020-08-31,1,[7]", '2020-08-31,1,"[7 8', "a quote never closes"),
+        ("train_data.csv", '2020-08-31,1,"[7\n8]"', '2020-08-31,1,"[7 8', "Unescaped quote"),
+        ("transactions.csv", "1,7,1,2020-08-01", "2,50,7,1,2020-08-01", "Malformed"),
+        ("transactions.csv", "1,7,1,2020-08-01", "1,299.00,7,1,2020-08-01", "Malformed"),
+        ("transactions.csv", "1,7,1,2020-08-01", "1,7", "Malformed"),
+    ],
+)
+def test_a_damaged_row_is_never_lost_or_cut_silently(spark, tmp_path, name, good, bad, complaint):
+    text = FOLDER[name] + "\n".join([good] * 50 + [bad] + [good] * 50)
+    with pytest.raises(Exception, match=f"(?s){name}.*{complaint}"):
+        Dataset.from_csv(spark, write_folder(tmp_path, **{name: text})).validate()
+
+
+@pytest.mark.parametrize("cells", [['"a\n"'], ['"\n,"', '"\n"'], ['"a""\n""b,"', '12" pan'], ['"\n\n"""', '""']])
+def test_quotes_are_followed_across_lines(spark, tmp_path, cells):
+    text = "n,note\n" + "".join(f"1,{cell}\n" for cell in cells)
+    (tmp_path / "closed.csv").write_text(text)
+    (tmp_path / "open.csv").write_text(text + '2,"\n3,x\n')
+    expected = [note or None for _, note in csv.reader(text.splitlines(keepends=True)[1:])]
+    assert [row.note for row in read_csv(spark, str(tmp_path / "closed.csv")).collect()] == expected
+    with pytest.raises(ValueError, match="open.csv, a quote never closes"):
+        read_csv(spark, str(tmp_path / "open.csv"))
+
+
+def test_only_a_file_with_a_line_break_in_a_cell_goes_to_one_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    for name, cell in (("inch mark.csv", '12" pan'), ("line [break].csv", '"two\nlines"')):
+        (tmp_path / name).write_text(f"n,note\n0,{cell}\n" + "".join(f"{n},plain\n" for n in range(1, 1000)))
+    rows = read_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    sizes = {row.note: sum(other.task == row.task for other in rows) for row in rows if row.n == "0"}
+    assert len(rows) == 2000 and sizes['12" pan'] < 300 and sizes["two\nlines"] == 1000
+    in_order = read_csv(spark, str(tmp_path), position="at").orderBy("at").collect()
+    assert [int(row.n) for row in in_order] == [*range(1000)] * 2
+
+
+def test_every_job_rejects_a_repeated_key_in_a_csv_file(spark, tmp_path):
+    with pytest.raises(ValueError, match="products.csv, product_id 7 repeats"):
+        train_and_evaluate(spark, write_folder(tmp_path, **{"products.csv": "what,note\n7,a\n7,b\n"}))
+
+
+def test_csv_files_are_converted_once(spark, tmp_path, output):
+    folder = write_folder(tmp_path)
+    first, second = (Dataset.from_csv(spark, folder, output).purchases().inputFiles() for _ in range(2))
+    assert first == second and all(path.endswith(".parquet") for path in first)
+
+
 def test_a_folder_with_its_own_key_names_runs_through(spark, tmp_path, output):
     submission = csv_folder_to_submission(spark, write_folder(tmp_path), output, boosting=Boosting(trees=1))
     assert [row[:2] for row in sorted(submission.collect())] == [(1, 9), (2, 1), (3, 9)]
@@ -167,5 +220,8 @@ def test_batches_resume_where_they_stopped(spark, awkward_dir, shop, output):
     text = published_text(spark, f"{output}/predictions")
     assert text.splitlines() == ["customer_id, list_product_id", *(line for *_, line in expected)]
 
+    resume_prediction_batches(spark, awkward_dir, output, batch_size=9, batches_per_commit=4)
+    assert [version.batch.rpartition("-")[2] for version in batches.live()] == ["0", "4", "6"]
+
     other_requests = shop(to_predict=[(4, 1)])
     assert resume_prediction_batches(spark, other_requests, output, batch_size=10).collect() == [(4, 0, "1,[]")]
