@@ -6,6 +6,7 @@ import pytest
 
 from cartcast.jobs import JOBS
 from cartcast.plans.statements import statement_of
+from cartcast.sources.stored import store
 from tests.comparison import assert_matches_sql
 
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
@@ -14,17 +15,32 @@ STATED = [name for name, job in JOBS.items() if statement_of(job)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, statement_of(JOBS[name]), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def scalable(frame):
+    """The frame, provided that its plan has none of those nodes."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in UNSCALABLE if node in plan]
+    return frame
+
+
+def check(spark, name, data_dir):
+    assert_matches_sql(scalable(JOBS[name](spark, data_dir)), statement_of(JOBS[name]), data_dir)
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def watched_plans(spark):
+    """Also checks the plan of all that is written or checkpointed, since its readers see only a scan."""
+    frames = type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda frame: write(scalable(frame))))
+        patch.setattr(frames, "checkpoint", lambda frame: checkpoint(scalable(frame)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, watched_plans):
     """The selected cases, run several at a time, since each mostly waits for tiny Spark jobs."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["name"], case["data"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["data"]))
@@ -33,6 +49,11 @@ def outcomes(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
+def test_a_stored_cross_join_is_noticed(spark, watched_plans, output):
+    with pytest.raises(AssertionError):
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")), output)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(outcomes, name, data):
