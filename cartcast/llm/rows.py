@@ -66,5 +66,7 @@ def draw(*salts: Column) -> Column:
 def redeem(chosen: DataFrame, rows: DataFrame) -> DataFrame:
     """Put the stowed columns of ``rows`` beside each of their ``chosen`` tickets."""
     stowed = [name for name in rows.columns if name.startswith(_STOWED)]
-    distinct = rows.select(content_key(rows).alias("_content"), *stowed).dropDuplicates(["_content"])
+    # Of a plain alias, Spark would infer one constraint per subset of the columns that are renamed later.
+    key = F.explode(F.array(content_key(rows))).alias("_content")
+    distinct = rows.select(key, *stowed).dropDuplicates(["_content"])
     return chosen.join(distinct, F.col("content") == F.col("_content")).drop("_content")
