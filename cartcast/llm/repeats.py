@@ -94,7 +94,8 @@ def _compare_group(stretches: pa.Table, length: int) -> pa.Table:
     offsets = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
     hashes = byte_window_hashes(b"".join(stretches["text"].to_pylist()), length)
     hashes = hashes[(np.cumsum(sizes) - sizes)[owners] + offsets]
-    row_nos, starts = np.asarray(stretches["row_no"])[owners], np.int32(np.asarray(stretches["start"])[owners] + offsets)
+    row_nos = np.asarray(stretches["row_no"])[owners]
+    starts = np.int32(np.asarray(stretches["start"])[owners] + offsets)
 
     twice = repeated(hashes)
     spans = _spans_of(row_nos[twice], starts[twice], length)

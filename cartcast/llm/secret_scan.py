@@ -49,7 +49,10 @@ BASE_DETECTORS = (
 # The published formats of secrets that carry a checksum.
 CHECKED_DETECTORS = (
     Detector(
-        "github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), r"\bgh[pousr]_[A-Za-z0-9]{36}\b", checksum=checksums.crc_token
+        "github",
+        ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"),
+        r"\bgh[pousr]_[A-Za-z0-9]{36}\b",
+        checksum=checksums.crc_token,
     ),
     Detector("npm", ("npm_",), r"\bnpm_[A-Za-z0-9]{36}\b", checksum=checksums.crc_token),
     Detector("wallet", ("xprv",), r"\bxprv[1-9A-HJ-NP-Za-km-z]{107}\b", checksum=checksums.base58_check),

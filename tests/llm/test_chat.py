@@ -18,7 +18,8 @@ def expected_audit(rows) -> list[tuple]:
     """What reading the examples back must give, apart from their length."""
     results = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         replies = "".join(text for *_, role, text in own if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, replies)]
@@ -27,7 +28,8 @@ def expected_audit(rows) -> list[tuple]:
 
 
 def audited(turns, template: Template = Template()) -> list:
-    return audit_examples(expand_replies(turns, template, keep_unanswered=True), template).drop("formatted_chars").collect()
+    examples = expand_replies(turns, template, keep_unanswered=True)
+    return audit_examples(examples, template).drop("formatted_chars").collect()
 
 
 def test_each_reply_is_one_example_with_all_before_it(frame):
@@ -49,7 +51,8 @@ def test_hostile_and_odd_turns_come_back_unchanged(frame, template):
         return rng.choice([None, *["".join(rng.choices(pieces, k=rng.randrange(9)))] * 9])
 
     roles = ["user", "assistant", "assistant", None, template.body]
-    rows = [(rng.choice([None, *range(60)]), rng.choice([None, *range(6)]), rng.choice(roles), text()) for _ in range(600)]
+    ids, numbers = [None, *range(60)], [None, *range(6)]
+    rows = [(rng.choice(ids), rng.choice(numbers), rng.choice(roles), text()) for _ in range(600)]
     rows += [*rows[:30], (99, 0, "assistant", f"long {template.end}" * 100_000)]
     turns = with_clashes(frame(TURNS, rows), "body", "written", "place", "n_turns")
     assert_same_rows(audited(turns, template), expected_audit(rows))

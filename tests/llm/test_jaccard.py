@@ -61,7 +61,8 @@ def tangled_corpus() -> list[tuple]:
 def test_classes_equal_those_of_all_pairs(spark, similarity, block):
     rows = tangled_corpus()
     found = similarity_classes(documents(spark, rows), similarity, block).collect()
-    assert_same_rows([(row.doc_id, row.n_shingles, row.component_id) for row in found], expected_classes(rows, similarity))
+    classes = [(row.doc_id, row.n_shingles, row.component_id) for row in found]
+    assert_same_rows(classes, expected_classes(rows, similarity))
     assert all(row.is_representative == (row.doc_id == row.component_id) for row in found)
 
 
@@ -97,13 +98,15 @@ def test_bitmaps_rule_out_unrelated_sets_of_equal_size():
 
 def test_odd_ids_long_texts_and_clashing_columns(spark):
     long = " ".join(prose(random.Random(2), 200_000))
-    rows = [(4, "a b"), (4, "a b"), (None, "A B"), (4, "other"), (None, "alone"), (None, None), (9, long), (8, long[9:])]
+    rows = [(4, "a b"), (4, "a b"), (None, "A B"), (4, "other"), (None, "alone"), (None, None)]
+    rows += [(9, long), (8, long[9:])]
     docs = with_clashes(documents(spark, rows), "Component_ID")
     found = similarity_classes(docs).collect()
     assert kept_their_columns(found)
     assert_same_rows(
         [(row.doc_id, row.component_id, row.is_representative) for row in found],
-        [(4, 4, True), (4, 4, False), (None, 4, False), (4, 4, True), *[(None, None, True)] * 2, (9, 8, False), (8, 8, True)],
+        [(4, 4, True), (4, 4, False), (None, 4, False), (4, 4, True), (None, None, True), (None, None, True)]
+        + [(9, 8, False), (8, 8, True)],
     )
     assert_same_rows(drop_near_duplicates(docs).select("doc_id").collect(), [[4], [4], [None], [None], [8]])
 

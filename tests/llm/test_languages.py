@@ -44,11 +44,13 @@ def test_false_positives_of_a_crowded_filter_are_corrected(spark):
     mixed = " ".join(prose(rng, 3000, "äöü")) + " " + foreign
     unknown, partly = sorted(model.identify(documents(spark, [(0, foreign), (1, mixed)])).collect())
     assert unknown.score < 0.1 and partly.lang_pred == "narrow" and partly.score == pytest.approx(0.41, abs=0.05)
-    assert [row.doc_id for row in model.keep_known(documents(spark, [(0, foreign), (1, mixed), (2, "7")])).collect()] == [1]
+    kept = model.keep_known(documents(spark, [(0, foreign), (1, mixed), (2, "7")]))
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_odd_rows_and_ties(spark):
-    rows = [(1, "same words", "b"), (1, "same words", "a"), (None, "SAME, words " * 200_000), (2, None, "c"), (3, "", "c")]
+    rows = [(1, "same words", "b"), (1, "same words", "a"), (None, "SAME, words " * 200_000)]
+    rows += [(2, None, "c"), (3, "", "c")]
     docs = with_clashes(documents(spark, [*rows, (4, "12 «?» ٣", "c"), (5, "ж")]), "score")
     found = LanguageFilter.fit(docs).identify(docs).collect()
     assert kept_their_columns(found) and all(row.score == 0 for row in found if row.lang_pred == "und")

@@ -51,11 +51,13 @@ def test_every_stretch_of_every_shard_has_the_mixture(spark, configure):
 
     configure(MANY_RANGES)
     assert interleave(documents(spark, rows[::-1], partitions=5), 8).collect() == found
-    assert sum(a.doc_id == b.doc_id for a, b in zip(interleave(documents(spark, rows), 8, seed=1).collect(), found)) < 30
+    reseeded = interleave(documents(spark, rows), 8, seed=1).collect()
+    assert sum(one.doc_id == other.doc_id for one, other in zip(reseeded, found)) < 30
 
 
 def test_sharding_odd_rows(spark):
-    rows = [(None, None)] * 9000 + [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None, "a"), (2, "long " * 400_000)]
+    rows = [(None, None)] * 9000
+    rows += [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None, "a"), (2, "long " * 400_000)]
     found = interleave(with_clashes(documents(spark, rows), "shard", "Slot"), 7).collect()
     assert_evenly_cut(found, 7)
     assert kept_their_columns(found) and Counter(row[:3] for row in found) == Counter((*row, None)[:3] for row in rows)
@@ -67,7 +69,8 @@ def test_shards_of_the_sample(spark, sample_dir):
     found = shard_assignments(spark, sample_dir).collect()
     assert_evenly_cut(found, 8)
     texts = read_table(spark, sample_dir, "documents").select("doc_id", F.col("text").cast("binary")).collect()
-    assert_same_rows([row[:4] for row in found], [(key, len(text) + 1, zlib.crc32(text), "rows") for key, text in texts])
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in texts]
+    assert_same_rows([row[:4] for row in found], expected)
 
 
 def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, frame, configure):
@@ -96,12 +99,14 @@ def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, frame, configure):
 
 
 def test_mixing_odd_rows_with_a_budget_beyond_the_supply(spark, frame):
-    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "w " * 300_000), (2, None, None, "x"), (3, " ", None, "y")]
+    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "w " * 300_000)]
+    rows += [(2, None, None, "x"), (3, " ", None, "y")]
     docs = with_clashes(documents(spark, [*rows, (4, "c", None, "zero"), (5, "d", None, "absent")]), "size", "taken")
     weights = frame(WEIGHTS, [("x", 1.0), ("x", 1.0), (None, 1.0), ("y", 1.0), ("zero", 0.0), ("unused", None)])
     mix = FairMix(docs, weights, Budget(share=5, epochs=2))
     report = mix.report().collect()
-    expected = [(1, 8.0, 4), (1, 8.0, 4), (None, 600_000.0, 600_000), (2, 8.0, 0), (3, 0.0, 0), (4, 0.0, 0), (5, 0.0, 0)]
+    expected = [(1, 8.0, 4), (1, 8.0, 4), (None, 600_000.0, 600_000), (2, 8.0, 0)]
+    expected += [(3, 0.0, 0), (4, 0.0, 0), (5, 0.0, 0)]
     assert_same_rows([(row.doc_id, row.target, row.taken) for row in report], expected)
     assert kept_their_columns(report) and mix.documents().columns == docs.columns
     assert Counter(row.doc_id for row in mix.documents().collect()) == {1: 4, None: 2}

@@ -40,12 +40,14 @@ def with_symbols(rng: random.Random, symbols: int) -> str:
 def test_base_counts_of_odd_texts(spark, frame):
     rng = random.Random(8)
     passage = " ".join(prose(rng, 9))
-    texts = [None, "", " \n\n \n", "a\xa0b\x1cc\x85 𝒳\x0b<d>", "a\na\r\na\n\n \n \na", "w " * 8, "w " * 9, "w " * 400_000]
+    texts = [None, "", " \n\n \n", "a\xa0b\x1cc\x85 𝒳\x0b<d>", "a\na\r\na\n\n \n \na"]
+    texts += ["w " * count for count in (8, 9, 400_000)]
     texts += [" ".join([passage, *prose(rng, others), passage]) for others in (0, 41, 42, 300_000)]
     rows = [*enumerate(texts), (None, passage), (3, texts[3])]
     docs = with_clashes(documents(spark, rows), "kept", "N_WORDS")
     found = apply_rules(docs, calibrate(docs, frame(LABELS, [(None, 1), (3, None), (10, 1), (10, 1)]))).collect()
-    assert_same_rows([[row[name] for name in ("doc_id", *BASE)] for row in found], [(i, *base_counts(t)) for i, t in rows])
+    expected = [(doc_id, *base_counts(text)) for doc_id, text in rows]
+    assert_same_rows([[row[name] for name in ("doc_id", *BASE)] for row in found], expected)
     assert kept_their_columns(found) and all(row.kept != row.base_failed and row.step == 0 for row in found)
 
 
@@ -104,15 +106,16 @@ def test_sites_shift_a_doubtful_text_and_sparse_ones_shift_it_less(spark):
     rng = random.Random(10)
     # The log-odds are 4 without symbols, -4 with one per word, and about 0 for the doubtful text.
     model, doubtful = TextModel((4.0, 0, 0, -8 / math.log(2)), 0.5), with_symbols(rng, 41)
-    sites = [("good", "a", 80, 0), ("good", "b", 80, 0), ("spam", "a", 0, 80), ("spam", "b", 0, 80), ("small", "a", 0, 1)]
+    sites = [("good", "a", 80, 0), ("good", "b", 80, 0), ("spam", "a", 0, 80), ("spam", "b", 0, 80)]
     sites += [("mixed", "blog", 60, 10), ("mixed", "ads", 10, 60), ("new", "a", 0, 0), ("spam", "new", 0, 0)]
-    sites += [(None, None, 0, 0), ("good", None, 0, 0)]
+    sites += [(None, None, 0, 0), ("good", None, 0, 0), ("small", "a", 0, 1)]
     rows = [(1, doubtful, path, host) for host, path, *_ in sites]
     rows += [(0, with_symbols(rng, n), path, host) for host, path, good, bad in sites for n in [0] * good + [100] * bad]
     scored = score_by_site(documents(spark, rows), model, F.col("source"), F.col("lang")).where("doc_id = 1").collect()
     quality = {(row.source, row.lang): row.quality for row in scored}
     assert quality["new", "a"] == pytest.approx(quality[None, None]) == pytest.approx(0.5, abs=0.02)
-    assert quality["spam", "a"] < quality["small", "a"] < quality["new", "a"] < quality["good", None] < quality["good", "a"]
+    assert quality["spam", "a"] < quality["small", "a"] < quality["new", "a"]
+    assert quality["new", "a"] < quality["good", None] < quality["good", "a"]
     assert quality["spam", "new"] < 0.1 and quality["mixed", "ads"] < 0.25 and quality["mixed", "blog"] > 0.75
 
 
@@ -124,10 +127,11 @@ def test_sites_that_differ_only_by_chance_are_pooled(spark):
 
 
 def test_the_classifier_on_odd_rows(spark, frame):
-    rows = [(None, None), (1, " "), (2, "word " * 300_000, "en"), (3, "some text", None, "host"), (3, "some text", None, "host")]
+    rows = [(None, None), (1, " "), (2, "word " * 300_000, "en"), *[(3, "some text", None, "host")] * 2]
     docs = with_clashes(documents(spark, rows), "quality")
     for labels in ([], [(3, 1), (3, 1), (None, 0), (2, None), (77, 0)]):
-        found = score_by_site(docs, TextModel.fit(docs, frame(LABELS, labels)), F.col("source"), F.col("lang")).collect()
+        model = TextModel.fit(docs, frame(LABELS, labels))
+        found = score_by_site(docs, model, F.col("source"), F.col("lang")).collect()
         assert len(found) == 5 and kept_their_columns(found)
         assert all(row.kept == bool(words(row.text)) == (0 < row.quality < 1) for row in found)
 

@@ -47,7 +47,8 @@ def tangled_texts(length: int) -> list[str | None]:
         texts += [f"{shared}1{filler(99)}", f"{filler(77)}2{shared}", f"é{own}è{filler(30)}©{own}é"]
     halves, passage, original = filler(length + 20), filler(2 * length), prose(rng, length)
     texts += [halves[: length // 2], halves[length // 2 :], halves]
-    texts += [filler(length) + passage[rng.randrange(length) :][: rng.randint(length - 9, length + 9)] for _ in range(60)]
+    excerpts = [passage[rng.randrange(length) :][: rng.randint(length - 9, length + 9)] for _ in range(60)]
+    texts += [filler(length) + excerpt for excerpt in excerpts]
     texts += [" ".join(edited(rng, original, 6)) for _ in range(4)]
     texts += ["".join(f"{word} " * rng.randint(1, length // 4 + 1) for word in prose(rng, 9)) for _ in range(4)]
     texts += ["".join(rng.choices("01", k=900)) for _ in range(4)]
@@ -65,7 +66,7 @@ def test_an_index_grows_by_doubling_and_survives_a_stop(spark, frame, output):
     texts, sizes = tangled_texts(100), []
     rows = frame("row_no long, text string", enumerate(texts))
     for batch in range(5):
-        index = SuffixIndex(spark, output, length=100, depth=16, buckets=3) if batch == 0 else SuffixIndex(spark, output)
+        index = SuffixIndex(spark, output) if batch else SuffixIndex(spark, output, length=100, depth=16, buckets=3)
         if batch == 1:
             with stop_before_publishing(), pytest.raises(Stop):
                 index.add(rows)
@@ -105,7 +106,8 @@ def test_the_job_on_the_sample(spark, sample_dir):
 def test_odd_ids_long_texts_and_clashing_columns(spark):
     rng = random.Random(4)
     long, twice, once = ("".join(rng.choices("abcdefgh", k=size)) for size in (1_000_000, 500, 500))
-    rows = [(1, twice), (1, twice), (1, once), (None, long), (None, long[65_300:65_800]), (None, None), (2, "x" * 300_000)]
+    rows = [(1, twice), (1, twice), (1, once), (None, long), (None, long[65_300:65_800])]
+    rows += [(None, None), (2, "x" * 300_000)]
     found = remove_repeats(with_clashes(documents(spark, rows), "kept"), batches=2).collect()
     rest = (long[:65_300] + long[65_800:]).encode()
     expected = [(1, b""), (1, b""), (1, once.encode()), (None, rest), (None, b""), (None, b""), (2, b"")]

@@ -56,7 +56,7 @@ def test_only_secrets_with_a_right_checksum_count(spark):
     wrong = [secret[:-1] + ("4" if secret[-1] == "3" else "3") for _, secret in right]
     texts = [f"é IBAN: {secret}, ok" for secret in [*(secret for _, secret in right), *wrong]]
     found = sorted(find_secrets(documents(spark, enumerate(texts))).collect())
-    assert [row.secrets for row in found] == [[(kind, 8, 8 + len(secret))] for kind, secret in right] + [[]] * len(wrong)
+    assert [row.secrets for row in found] == [[(kind, 8, 8 + len(secret))] for kind, secret in right] + [[]] * 6
     assert [row.redacted for row in found] == [f"é IBAN: {'*' * len(secret)}, ok" for _, secret in right] + texts[6:]
 
 
