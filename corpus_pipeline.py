@@ -6,7 +6,6 @@
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartcast.llm.decontamination import drop_contaminated
 from cartcast.llm.jaccard import drop_near_duplicates
