@@ -1,4 +1,4 @@
-"""Integer codes for the levels of categories. They stay a table, since levels such as postal codes grow with the data."""
+"""Integer codes for the levels of categories. They stay a table, since postal codes and the like grow with the data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -75,7 +75,7 @@ def auc(labels, scores) -> float:
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_every_level_has_its_own_code_and_features_are_matched_by_name(spark, frame, output, monkeypatch, broadcast_bytes):
+def test_every_level_has_a_code_and_features_are_matched_by_name(spark, frame, output, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = [[(f"c{n:04}", date(1970, 1, 11), 0.5)] for n in [*range(5000), *[99] * 500]]
     train = frame("features struct<code: string, day: date, size: double>", rows)
@@ -275,7 +275,8 @@ def test_the_backtest_grades_lists_that_know_nothing_of_the_week(spark, shop, ou
     assert 0 < summary.mean_average_precision == pytest.approx(np.mean([row.average_precision for row in graded]))
     assert [path.name for path in Path(output).iterdir()] == ["backtest"]
 
-    tables["purchases"] += [shops.purchase(day, 1000 + n, 100 + n % 3) for day in (None, "2020-09-08") for n in range(99)]
+    for day in (None, "2020-09-08"):
+        tables["purchases"] += [shops.purchase(day, 1000 + n, 100 + n % 3) for n in range(99)]
     tables["validation_links"] = [(None, customer, "[101]") for customer in truth]
     again = inference.backtest_recommendations(spark, shop(**tables), boosting=FEW_TREES).collect()
     assert {row.customer_id: row[2:4] for row in again} == {row.customer_id: row[2:4] for row in graded}
@@ -317,7 +318,8 @@ def test_stage_views_of_the_model(spark, loyal_dir, model, scored):
     encoded = learning.encoded_pairs(spark, loyal_dir).collect()
     assert_same_rows(encoded, [(row.split, row.label, row.encoded) for row in scored])
     candidates = {row[:2]: row for row in serving.encoded_candidates(spark, loyal_dir).collect()}
-    assert (candidates[1001, 101].home_area, candidates[2000, 5].home_area, candidates[5, 5].age) == (1, UNSEEN, MISSING)
+    assert (candidates[1001, 101].home_area, candidates[2000, 5].home_area) == (1, UNSEEN)
+    assert candidates[5, 5].age == MISSING
     gains = learning.split_gains(spark, loyal_dir, FEW_TREES).orderBy(F.desc("gain_share")).collect()
     assert {row.feature for row in gains[:2]} == {"home_area", "department"}
     held_out = learning.validation_scores(spark, loyal_dir).select("label", "score").collect()

@@ -97,7 +97,8 @@ def test_similar_products_are_found(spark, shop, sample_size, tolerance):
 
 def test_a_tiny_product_is_not_similar_to_a_huge_one_that_has_all_its_buyers(spark, frame):
     buyers = spark.range(200_000).withColumnRenamed("id", "customer_id")
-    huge = buyers.selectExpr("customer_id", "explode(if(customer_id % 2 = 0, array(-1L, -2L), array(-1L))) AS product_id")
+    bought = "explode(if(customer_id % 2 = 0, array(-1L, -2L), array(-1L))) AS product_id"
+    huge = buyers.selectExpr("customer_id", bought)
     tiny = buyers.where("customer_id < 7500").selectExpr("customer_id", "customer_id DIV 5 AS product_id")
     products = frame("product_id long", zip(range(-2, 1500)))
     (found,) = similar_products(huge.union(tiny), products, 0.2, 5, sample_size=512, seed=73).collect()

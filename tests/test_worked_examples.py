@@ -30,7 +30,8 @@ def test_label_leakage(spark, shop):
 
 
 def test_prediction_checks(spark, shop):
-    lines = [" customer_id, list_product_id\r", "1,[10, 20]", "", "1,[10, 10]", "2,[99]", f"9,{[10] * 13}", "3,[10", None]
+    lines = [" customer_id, list_product_id\r", "1,[10, 20]", "", "1,[10, 10]", "2,[99]"]
+    lines += [f"9,{[10] * 13}", "3,[10", None]
     data = shop(
         prediction_lines=[(10 * at, line) for at, line in enumerate(lines)],
         to_predict=[(5, 1), (6, 2), (7, 2), (8, 3), (9, None)],
@@ -99,13 +100,15 @@ def test_threshold_sweep(spark, shop):
         57: (1, 1, 2, 1 / 2, 1 / 3, 2 / 5),
         100: (1, 0, 2, 1.0, 1 / 3, 2 / 4),
     }
-    expected = [("model", pct, *stretches[min(end for end in stretches if end >= pct)], pct == 11) for pct in range(101)]
+    expected = [
+        ("model", pct, *stretches[min(end for end in stretches if end >= pct)], pct == 11) for pct in range(101)
+    ]
     assert_same_rows(evaluation.threshold_sweep(spark, data).collect(), expected)
 
 
 def test_candidate_recall(spark, shop):
     data = shop(
-        scored_pairs=[*((1, product, "wide", 0.1) for product in range(1, 31)), (1, 30, "wide", 0.9), (7, 1, "off", 0.5)],
+        scored_pairs=[*((1, key, "wide", 0.1) for key in range(1, 31)), (1, 30, "wide", 0.9), (7, 1, "off", 0.5)],
         validation_links=[(None, 1, "[11 12 12 30]"), (None, 1, "[25 99]"), (None, 2, "[1]"), (None, None, "[1]")],
     )
     # Product 30 leads, and the others follow by id: 11 is twelfth, 12 thirteenth and 25 twenty-sixth.
