@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles: size-banded tiles, bitmap bounds, then sorted intersections.
 
-1. Equal texts are set aside, so that only one of them is compared.
-2. Within each size band, texts that share a key (see ``Similarity.keys``) form the *neighbourhood* of the first of
+1. Within each size band, texts that share a key (see ``Similarity.keys``) form the *neighbourhood* of the first of
    them, its ``pivot``. Linked texts always share a neighbourhood, and most other texts are in none.
+2. Of equal texts, only the first stays there; the others are linked to it without a comparison.
 3. Neighbourhoods are cut into blocks of bounded size. A *tile* of one or two blocks is compared in one task.
 
 Only texts that nearly match many others without being linked to them cost more than linear work.
@@ -96,9 +96,9 @@ class _TiledJoin:
         copies = lookup(digests, firsts.where("copies > 1"), "digest").where(F.col("row_no") != F.col("root"))
         self.copies = checkpoint(copies.select("row_no", "root"))
 
-        self._similarity = similarity
-        self._texts = worded.join(broadcast_if_small(self.copies.select("row_no")), "row_no", "left_anti")
-        self._members = _neighbourhoods(self._texts, similarity, digests.agg(F.sum("size")).first()[0] or 0)
+        members = _neighbourhoods(worded, similarity, digests.agg(F.sum("size")).first()[0] or 0)
+        self._members = checkpoint(members.join(self.copies, "row_no", "left_anti")).withColumn("root", F.col("row_no"))
+        self._texts, self._similarity = rows.select("row_no", "text"), similarity
         self._block_size = F.least(F.lit(texts_per_block), F.ceil(_SHINGLES_PER_BLOCK / F.pow(F.lit(2), "band")))
 
     def spanning_links(self) -> DataFrame:
@@ -107,10 +107,11 @@ class _TiledJoin:
         Each block first meets only itself and the pivot. Texts that this connects to the pivot need not meet each
         other, so only the rest is compared across blocks.
         """
-        sizes = self._members.groupBy(*_NEIGHBOURHOOD).agg(self._blocks(F.count("*")).alias("blocks"))
+        sizes = self._members.groupBy(*_NEIGHBOURHOOD).agg(self._blocks(F.count("*") - 1).alias("blocks"))
         everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
         tiles = F.when(F.col("row_no") == F.col("pivot"), everywhere).otherwise(F.array(_one_of(F.col("blocks"))))
-        within = checkpoint(self._connect(lookup(self._members, sizes, *_NEIGHBOURHOOD).withColumn("tiles", tiles)))
+        accompanied = lookup(self._members, sizes, *_NEIGHBOURHOOD).where("blocks > 0")
+        within = checkpoint(self._connect(accompanied.withColumn("tiles", tiles)))
 
         divided = lookup(within, sizes, *_NEIGHBOURHOOD).where("blocks > 1 AND row_no != pivot").drop("blocks")
         across = self._connect(self._across_blocks(divided))
@@ -155,7 +156,7 @@ def _one_of(blocks: Column) -> Column:
 
 
 def _neighbourhoods(texts: DataFrame, similarity: Similarity, total_bytes: int) -> DataFrame:
-    """``(band, pivot, row_no, root)`` for each member, the pivot included. Each is its own root so far."""
+    """``(band, pivot, row_no)`` for each member, the pivot included."""
     keys = total_bytes / _BYTES_PER_SHINGLE * max(1 / similarity.threshold - 1, 0.1)
     buckets = max(2 * parallelism(texts.sparkSession), int(keys / _KEYS_PER_BUCKET))
 
@@ -171,7 +172,7 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity, total_bytes: int)
     delegates = matched.where(role == _DELEGATE).select("band", "pivot", F.col("row_no").alias("delegate"))
     followers = matched.where(role == _FOLLOWER).select("band", F.col("pivot").alias("delegate"), "row_no")
     members = matched.where(role == _ALONE).unionByName(followers.join(delegates, ["band", "delegate"]), True)
-    return checkpoint(members.select(*_NEIGHBOURHOOD, "row_no").distinct()).withColumn("root", F.col("row_no"))
+    return members.select(*_NEIGHBOURHOOD, "row_no").distinct()
 
 
 def _packed_keys(texts: pa.RecordBatch, similarity: Similarity, buckets: int) -> pa.RecordBatch:
