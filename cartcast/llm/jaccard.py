@@ -166,13 +166,18 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity, total_bytes: int)
     matched = checkpoint(
         texts.mapInArrow(pack, _PACKED_KEYS)
         .groupBy("bucket")
-        .applyInArrow(_match_keys, "band tinyint, pivot bigint, row_no bigint, role tinyint")
+        .applyInArrow(_match_keys, "band tinyint, pivot bigint, role tinyint, crowd bigint, row_nos array<bigint>")
     )
     role = F.col("role")
-    delegates = matched.where(role == _DELEGATE).select("band", "pivot", F.col("row_no").alias("delegate"))
-    followers = matched.where(role == _FOLLOWER).select("band", F.col("pivot").alias("delegate"), "row_no")
-    members = matched.where(role == _ALONE).unionByName(followers.join(delegates, ["band", "delegate"]), True)
-    return members.select(*_NEIGHBOURHOOD, "row_no").distinct()
+    crowds = (
+        matched.where(role == _FOLLOWER)
+        .select("crowd", F.col("pivot").alias("delegate"), "row_nos")
+        .join(matched.where(role == _DELEGATE).select("crowd", *_NEIGHBOURHOOD), "crowd")
+        .groupBy(*_NEIGHBOURHOOD, "delegate")
+        .agg(F.array_distinct(F.flatten(F.collect_list("row_nos"))).alias("row_nos"))
+    )
+    members = matched.where(role == _ALONE).unionByName(crowds, allowMissingColumns=True)
+    return members.select(*_NEIGHBOURHOOD, F.explode("row_nos").alias("row_no")).distinct()
 
 
 def _packed_keys(texts: pa.RecordBatch, similarity: Similarity, buckets: int) -> pa.RecordBatch:
@@ -183,7 +188,7 @@ def _packed_keys(texts: pa.RecordBatch, similarity: Similarity, buckets: int) ->
         for band, keys in similarity.keys(similarity.shingles(text))
     ]
     row_nos, bands, keys = zip(*found)
-    counts, keys = [len(own) for own in keys], np.concatenate(keys)
+    counts, keys = [len(own) for own in keys], np.concatenate(keys).view(np.int64)
     order = np.argsort(keys)
     keys, row_nos, bands = keys[order], np.repeat(row_nos, counts)[order], np.repeat(np.int8(bands), counts)[order]
 
@@ -191,12 +196,11 @@ def _packed_keys(texts: pa.RecordBatch, similarity: Similarity, buckets: int) ->
     crowded = sharing > _CROWD
     delegates = np.flatnonzero(crowded & (row_nos == firsts))
     entries = {
-        "key": np.append(np.where(crowded, scrambled(keys + firsts.view(np.uint64)), keys), keys[delegates]),
+        "key": np.append(np.where(crowded, _crowd_keys(keys, firsts), keys), keys[delegates]),
         "row_no": np.append(row_nos, row_nos[delegates]),
         "band": np.append(bands, bands[delegates]),
         "role": np.int8(np.append(np.where(crowded, _FOLLOWER, _ALONE), np.full(len(delegates), _DELEGATE))),
     }
-    entries["key"] = entries["key"].view(np.int64)
     bucket = entries["key"] % buckets
     order = np.lexsort((entries["row_no"], bucket))
     filled, lengths = np.unique(bucket, return_counts=True)
@@ -207,9 +211,15 @@ def _match_keys(bucket: pa.Table) -> pa.Table:
     order = np.argsort(elements(bucket["key"]))
     keys, row_nos, bands, roles = (elements(bucket[name])[order] for name in ("key", "row_no", "band", "role"))
     pivots, sharing = _first_of_each_key(keys, row_nos)
-    members = pa.table({"band": bands, "pivot": pivots, "row_no": row_nos, "role": roles})
-    shared = members.filter((sharing > 1) | (roles == _DELEGATE))
-    return shared.group_by(members.column_names, use_threads=False).aggregate([])
+    crowds = np.select([roles == _DELEGATE, roles == _FOLLOWER], [_crowd_keys(keys, row_nos), keys])
+    groups = {"band": bands, "pivot": pivots, "role": roles, "crowd": crowds}
+    shared = pa.table(groups | {"row_no": row_nos}).filter((sharing > 1) | (roles == _DELEGATE))
+    listed = shared.group_by(list(groups), use_threads=False).aggregate([("row_no", "distinct")])
+    return listed.rename_columns({"row_no_distinct": "row_nos"})
+
+
+def _crowd_keys(keys: np.ndarray, delegates: np.ndarray) -> np.ndarray:
+    return scrambled((keys + delegates).view(np.uint64)).view(np.int64)
 
 
 def _first_of_each_key(keys: np.ndarray, row_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
