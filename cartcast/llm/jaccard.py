@@ -163,8 +163,10 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity, total_bytes: int)
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_packed_keys(portion, similarity, buckets) for portion in portions(batches))
 
+    # Sorted, a task that is run again finds the same crowds, whatever order its rows arrive in.
     matched = checkpoint(
-        texts.mapInArrow(pack, _PACKED_KEYS)
+        texts.sortWithinPartitions("row_no")
+        .mapInArrow(pack, _PACKED_KEYS)
         .groupBy("bucket")
         .applyInArrow(_match_keys, "band tinyint, pivot bigint, role tinyint, crowd bigint, row_nos array<bigint>")
     )
