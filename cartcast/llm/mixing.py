@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.defaults import SEED
 from cartcast.llm.hashing import WORD
-from cartcast.llm.rows import draw, redeem, stow, tickets, unstow
+from cartcast.llm.rows import Tickets, draw, stow, unstow
 from cartcast.operators.joins import broadcast_if_small, lookup
 from cartcast.operators.ordering import with_position, with_running_totals
 from cartcast.session import checkpoint
@@ -60,25 +60,26 @@ class FairMix:
         seed: int = SEED,
     ):
         size = word_count(F.col("text")) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-        self._docs, self._rows = docs, stow(docs, doc_id="doc_id", source="source", size=size)
-        sized = checkpoint(tickets(self._rows, "doc_id", "source", "size"))
+        self._docs = docs
+        self._tickets = Tickets(stow(docs, doc_id="doc_id", source="source", size=size), "doc_id", "source", "size")
+        sized = self._tickets.table
 
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         weight = F.nanvl(F.sum(F.col("weight").cast("double")), F.lit(0.0)).alias("weight")
         sources = checkpoint(lookup(sizes, weights.groupBy("source").agg(weight), "source"))
         tokens = budget.share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-        self._tickets = lookup(sized, broadcast_if_small(_with_targets(sources, tokens, budget.epochs)), "source")
-        self._queue = _queue(self._tickets, budget.epochs, seed).where(F.col("offset") + F.col("size") <= tokens)
+        self._weighed = lookup(sized, broadcast_if_small(_with_targets(sources, tokens, budget.epochs)), "source")
+        self._queue = _queue(self._weighed, budget.epochs, seed).where(F.col("offset") + F.col("size") <= tokens)
 
     def documents(self, with_order: bool = False) -> DataFrame:
         """One row each time a document is taken; on request with its ``epoch`` and ``offset``, the tokens before it."""
-        taken = redeem(self._queue.select("content", "epoch", "offset"), self._rows)
+        taken = self._tickets.redeem(self._queue.select("content", "epoch", "offset"))
         return unstow(taken, self._docs, *(("epoch", "offset") if with_order else ()))
 
     def report(self) -> DataFrame:
         """Every document with its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``."""
         taken = self._queue.groupBy("content", "copy").agg(F.sum("size").alias("taken"))
-        rows = redeem(self._tickets.join(taken, ["content", "copy"], "left"), self._rows)
+        rows = self._tickets.redeem(self._weighed.join(taken, ["content", "copy"], "left"))
         return unstow(rows, self._docs, "size", "source_size", "target", taken=F.zeroifnull("taken"))
 
 

@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType
 
+from cartcast.operators.joins import lookup
 from cartcast.operators.ordering import with_position
+from cartcast.session import checkpoint
 
 _STOWED = "_input_"
 
+# A row with more copies than this is spread over several tasks.
+_COPIES_PER_TASK = 4096
+
 
 def stow(docs: DataFrame, **working: Column | str) -> DataFrame:
     """The ``working`` columns, followed by all columns of ``docs`` under names that nothing else uses."""
@@ -44,29 +49,31 @@ def content_key(rows: DataFrame) -> Column:
     return F.struct(F.xxhash64(F.lit(0), *cells).alias("high"), F.xxhash64(F.lit(1), *cells).alias("low"))
 
 
-def tickets(rows: DataFrame, *columns: str) -> DataFrame:
+class Tickets:
     """A narrow stand-in for each stowed row: its ``content`` key, which ``copy`` of it this is, and ``columns``.
 
-    Sorting and counting work on tickets, so that texts move only once, in ``redeem``.
+    Sorting and counting work on this ``table``, so that texts move only once, in ``redeem``.
     """
-    counted = rows.groupBy(content_key(rows).alias("content"), *columns).count()
-    # Copies are numbered in runs, so that a row which fills much of the table is spread over many tasks.
-    run = F.lit(4096)
-    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, run)))
-    copies = F.sequence("first", F.least(F.col("first") + run, "count") - 1)
-    return runs.repartition("content", "first").select("content", F.explode(copies).alias("copy"), *columns)
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        counted = rows.groupBy(content_key(rows).alias("content"), *columns).count()
+        runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_TASK))))
+        copies = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_TASK, "count") - 1)).alias("copy")
+        self.table = checkpoint(runs.repartition("content", "first").select("content", copies, *columns))
+        self._rows = rows
+
+    def redeem(self, chosen: DataFrame) -> DataFrame:
+        """Put the stowed columns beside each of the ``chosen`` tickets."""
+        stowed = [name for name in self._rows.columns if name.startswith(_STOWED)]
+        # Of a plain alias, Spark would infer one constraint per subset of the columns that are renamed later.
+        key = F.explode(F.array(content_key(self._rows))).alias("content")
+        distinct = self._rows.select(key, *stowed).dropDuplicates(["content"])
+        # A lookup can split the copies of one row among tasks, but costs a second shuffle of the texts.
+        crowded = self.table.where(F.col("copy") >= _COPIES_PER_TASK).count() > 0
+        return lookup(chosen, distinct, "content") if crowded else chosen.join(distinct, "content")
 
 
 def draw(*salts: Column) -> Column:
     """A ticket's place in a shuffle. It follows from ``doc_id``, or without one from the row's content."""
     identity = F.coalesce(F.col("doc_id").cast("string"), F.col("content").cast("string"))
     return F.xxhash64(*salts, identity, "copy")
-
-
-def redeem(chosen: DataFrame, rows: DataFrame) -> DataFrame:
-    """Put the stowed columns of ``rows`` beside each of their ``chosen`` tickets."""
-    stowed = [name for name in rows.columns if name.startswith(_STOWED)]
-    # Of a plain alias, Spark would infer one constraint per subset of the columns that are renamed later.
-    key = F.explode(F.array(content_key(rows))).alias("_content")
-    distinct = rows.select(key, *stowed).dropDuplicates(["_content"])
-    return chosen.join(distinct, F.col("content") == F.col("_content")).drop("_content")

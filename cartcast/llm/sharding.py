@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cartcast.defaults import SEED
 from cartcast.functions.cells import column
-from cartcast.llm.rows import draw, redeem, stow, tickets, unstow
+from cartcast.llm.rows import Tickets, draw, stow, unstow
 from cartcast.operators.ordering import with_position, with_running_totals
-from cartcast.session import checkpoint, parallelism
+from cartcast.session import parallelism
 
 
 def interleave(docs: DataFrame, shards: int, by: str = "source", seed: int = SEED) -> DataFrame:
@@ -22,8 +22,8 @@ def interleave(docs: DataFrame, shards: int, by: str = "source", seed: int = SEE
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = stow(docs, doc_id="doc_id", source=column(by))
-    drawn = checkpoint(tickets(rows, "doc_id", "source").withColumns({"draw": draw(F.lit(seed)), "n": F.lit(1)}))
+    tickets = Tickets(stow(docs, doc_id="doc_id", source=column(by)), "doc_id", "source")
+    drawn = tickets.table.withColumns({"draw": draw(F.lit(seed)), "n": F.lit(1)})
     shuffled = ["draw", "content", "copy"]
     ranked = with_running_totals(drawn.drop("doc_id"), ["source"], shuffled, ["n"])
     spaced = ranked.select(((F.col("n_before") + 0.5) / F.col("n_total")).alias("fraction"), *shuffled)
@@ -33,7 +33,7 @@ def interleave(docs: DataFrame, shards: int, by: str = "source", seed: int = SEE
     shard = _scaled(position, shards, total)
     first = _scaled(shard, total, shards, round_up=True)
     in_order = (
-        redeem(placed.select("content", "position"), rows)
+        tickets.redeem(placed.select("content", "position"))
         .repartitionById(parts, _scaled(position, parts, total).cast("int"))
         .sortWithinPartitions(position)
     )
