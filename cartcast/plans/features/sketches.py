@@ -1,12 +1,11 @@
 """Estimates from fixed-size summaries, for when exact answers would need a shuffle of the log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.dates import purchase_day
 from cartcast.functions.prices import finite_price, sum_or_zero
-from cartcast.operators.features import per_key
-from cartcast.operators.ranking import identified
+from cartcast.operators.ranking import PAIR, identified
 from cartcast.session import output_folder, parallelism
 from cartcast.sources.stored import store
 from cartcast.sources.tables import read_table
@@ -57,15 +56,17 @@ def feature_quantiles(purchases: DataFrame, bins: int) -> DataFrame:
     """
     price, rows = finite_price(), F.count("*").cast("double")
 
-    def values_per(key: str, **features) -> DataFrame:
-        table = per_key(purchases, key, *(value.alias(name) for name, value in features.items()))
-        return table.unpivot([], [*features], "feature", "value")
+    def values_per(key: str, **features: Column) -> Column:
+        return F.when(F.col(key).isNotNull(), F.map_from_arrays(F.lit([*features]), F.array(*features.values())))
 
+    of_customers = values_per("customer_id", total_purchases=rows, total_spent=sum_or_zero(price))
+    of_products = values_per("product_id", popularity=rows, average_price=F.avg(price))
+    either_key = purchases.groupingSets([[key] for key in PAIR], *PAIR)
+    per_key = either_key.agg(F.coalesce(of_customers, of_products).alias("own"))
     cuts = F.percentile_approx("value", [number / bins for number in range(1, bins)], QUANTILE_ACCURACY)
     return (
         purchases.select(F.lit("price").alias("feature"), price.alias("value"))
-        .union(values_per("customer_id", total_purchases=rows, total_spent=sum_or_zero(price)))
-        .union(values_per("product_id", popularity=rows, average_price=F.avg(price)))
+        .union(per_key.select(F.explode("own")))
         .where(F.col("value").isNotNull())
         .coalesce(4 * parallelism(purchases.sparkSession))
         .groupBy("feature")
