@@ -5,7 +5,7 @@ pick suffixes that begin alike, and neighbouring strings mostly pick the same on
 ``length`` bytes are indexed, and no repeat is missed.
 
 A *level* holds the picked suffixes of 1, 2, 4, ... batches as a bucketed Parquet table, each bucket sorted by the
-first ``depth`` bytes. All levels share their buckets, so Spark scans and merges them side by side without a shuffle.
+first ``depth`` bytes. All levels share their buckets, so Spark scans them side by side without a shuffle.
 """
 
 import json
@@ -83,15 +83,16 @@ class SuffixIndex:
         with self._versions.publish() as folder:
             long_enough = texts.select("row_no", "text").where(F.octet_length("text") >= length)
             newest = {"batches": 1, "path": f"{folder}/batch"}
-            self._write(long_enough.mapInArrow(sort_suffixes, _SUFFIXES), newest["path"], shuffle=True)
-            merging = [self._read(newest["path"])]
-            _merge_scan(merging[0], [self._read(level["path"]) for level in levels]).write.parquet(f"{folder}/matches")
+            self._write(long_enough.mapInArrow(sort_suffixes, _SUFFIXES), newest["path"])
+            batch, *others = (self._read(level["path"]) for level in (newest, *levels))
+            _merge_scan(batch, others).write.parquet(f"{folder}/matches")
 
+            merging = [newest["path"]]
             while levels and levels[-1]["batches"] == newest["batches"]:
-                merging.append(self._read(levels.pop()["path"]))
+                merging.append(levels.pop()["path"])
                 newest = {"batches": 2 * newest["batches"], "path": f"{folder}/merged"}
             if len(merging) > 1:
-                self._write(reduce(DataFrame.unionByName, merging), newest["path"], shuffle=False)
+                self._write(self._spark.read.schema(_SUFFIXES).parquet(*merging), newest["path"])
 
             matches = [*self._state["matches"], f"{folder}/matches"]
             state = self._state | {"levels": [*levels, newest], "matches": matches}
@@ -103,10 +104,10 @@ class SuffixIndex:
         folders = self._state["matches"]
         return self._spark.read.schema(_MATCHES).parquet(*folders) if folders else local_frame(self._spark, [], _MATCHES)
 
-    def _write(self, suffixes: DataFrame, path: str, shuffle: bool) -> None:
+    def _write(self, suffixes: DataFrame, path: str) -> None:
         """Sort suffixes into a level, marking those that now stand beside an equal one."""
         buckets = self._state["buckets"]
-        suffixes = suffixes.repartition(buckets, *_ORDER) if shuffle else suffixes
+        suffixes = suffixes.repartition(buckets, *_ORDER)
         seen_twice = F.col("seen_twice") | (F.count("*").over(Window.partitionBy(*_ORDER)) > 1)
         writer = suffixes.withColumn("seen_twice", seen_twice).write.bucketBy(buckets, *_ORDER).sortBy(*_ORDER)
         with self._table_name() as name:
@@ -130,13 +131,15 @@ class SuffixIndex:
 
 
 def _merge_scan(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The suffixes of the batch that begin like any other, and those of the levels that had no partner until now."""
-    keys = batch.where("salt = 0").select(*_ORDER).hint("merge")
-    met = [level.join(keys, _ORDER, "left_semi").withColumn("known", F.col("seen_twice")) for level in levels]
-    both = reduce(DataFrame.unionByName, met, batch.withColumn("known", F.lit(False)))
-    partnered = F.col("seen_twice") | (F.count("*").over(Window.partitionBy(*_ORDER)) > 1)
-    found = both.withColumn("partnered", partnered).where("partnered AND NOT known")
-    return found.select(F.xxhash64("prefix").alias("seed"), "row_no", "start", "end", "content")
+    """The suffixes of the batch that begin like any other, and those of the levels that may have had no partner yet."""
+    entry = F.struct(F.xxhash64("prefix").alias("seed"), "row_no", "start", "end", "content")
+    single = F.when(~F.col("seen_twice"), entry)
+    found = [batch.where("seen_twice").select(entry.alias("entry"))]
+    heads = batch.where("salt = 0").dropDuplicates(_ORDER).select(*_ORDER, single.alias("new")).hint("merge")
+    for level in levels:
+        met = level.select(*_ORDER, single.alias("old")).join(heads, _ORDER)
+        found.append(met.select(F.explode(F.array("new", "old")).alias("entry")).dropna())
+    return reduce(DataFrame.union, found).select("entry.*")
 
 
 def _sorted_suffixes(texts: pa.RecordBatch, length: int, depth: int) -> pa.RecordBatch:
