@@ -80,10 +80,11 @@ class SuffixIndex:
         def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_sorted_suffixes(portion, length, depth) for portion in portions(batches))
 
+        # Sorted, a task that is run again gives the same salts, whatever order its rows arrive in.
+        texts = texts.select("row_no", "text").where(F.octet_length("text") >= length).sortWithinPartitions("row_no")
         with self._versions.publish() as folder:
-            long_enough = texts.select("row_no", "text").where(F.octet_length("text") >= length)
             newest = {"batches": 1, "path": f"{folder}/batch"}
-            self._write(long_enough.mapInArrow(sort_suffixes, _SUFFIXES), newest["path"])
+            self._write(texts.mapInArrow(sort_suffixes, _SUFFIXES), newest["path"])
             batch, *others = (self._read(level["path"]) for level in (newest, *levels))
             _merge_scan(batch, others).write.parquet(f"{folder}/matches")
 
