@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.hashing import byte_window_hashes, each_text, portions, run_starts
-from cartcast.session import local_frame, parallelism
+from cartcast.session import parallelism
 from cartcast.sources import files
 from cartcast.sources.stored import VersionedFolder
 
@@ -102,8 +102,7 @@ class SuffixIndex:
 
     def matches(self) -> DataFrame:
         """The stretches that may hold a repeat, some more than once. Equal strings lie in stretches of one ``seed``."""
-        folders = self._state["matches"]
-        return self._spark.read.schema(_MATCHES).parquet(*folders) if folders else local_frame(self._spark, [], _MATCHES)
+        return self._spark.read.schema(_MATCHES).parquet(*self._state["matches"])
 
     def _write(self, suffixes: DataFrame, path: str) -> None:
         """Sort suffixes into a level, marking those that now stand beside an equal one."""
@@ -174,7 +173,7 @@ def _picked_suffixes(text: bytes, length: int, depth: int) -> Iterator[tuple[int
             least, span = np.minimum(least[:-step], least[step:]), span + step
         starts = run_starts(least)
         positions = (least[starts] & low_bits).view(np.int64)
-        # Periodic text picks an equal suffix in every period. Two entries stand for the whole run, and match each other.
+        # Periodic text picks an equal suffix in every period. Two entries stand for the run, and match each other.
         picked, listed = hashes[positions], np.ones(len(positions), bool)
         listed[2:] = (picked[2:] != picked[1:-1]) | (picked[2:] != picked[:-2])
         positions, starts = (offset + positions[listed]).tolist(), (offset + starts[listed]).tolist()
