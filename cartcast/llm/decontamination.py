@@ -5,6 +5,8 @@ few gives both texts the same fingerprint at the same place in it, so none is mi
 hit is extended by comparing the words themselves, so none is made up either.
 """
 
+import string
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +20,11 @@ from cartcast.operators.joins import broadcast_if_small
 WINDOW_WORDS = 10
 
 # Words consist of ASCII letters and digits and of all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Java tests a list of single characters faster than ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Shorter k-grams would be common by chance, and longer ones leave fewer to choose from.
-_GRAM_WORDS = 5
+_GRAM_WORDS = 7
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -34,7 +36,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     rows = numbered(docs)
     found = merged_spans(_hits(rows, benchmark, window), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    counted = rows.withColumn("n_words", F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint"))
+    counted = rows.withColumn("n_words", F.zeroifnull(F.array_size(_words(F.col("text")))).cast("bigint"))
     return unstow(
         counted.join(found, "row_no", "left"),
         docs,
@@ -64,10 +66,10 @@ def _hits(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     needed = F.least(F.size("words"), F.lit(window))
     lengths = F.lit([window, *(2**power for power in range(window.bit_length()))])
     items = items.withColumns({"needed": needed, "reach": F.array_max(F.filter(lengths, lambda n: n <= needed))})
-    reaches = [row.reach for row in items.select("reach").distinct().collect()]
+    reaches = [row.reach for row in items.select("reach").distinct().collect()] or [window]
 
     texts = _with_words(rows.select("row_no", "text"))
-    found = (_extended_hits(texts, items.where(F.col("reach") == reach), reach, window) for reach in reaches or [window])
+    found = (_extended_hits(texts, items.where(F.col("reach") == reach), reach, window) for reach in reaches)
     return reduce(DataFrame.unionByName, found)
 
 
@@ -86,40 +88,47 @@ def _extended_hits(texts: DataFrame, items: DataFrame, reach: int, window: int)
     )
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
+
+
 def _with_words(texts: DataFrame) -> DataFrame:
-    lowered = F.translate(F.col("text").cast("string"), _CAPITALS, _CAPITALS.lower())
-    return texts.withColumn("words", _once(F.regexp_extract_all(lowered, F.lit(_WORD), 0))).drop("text")
+    lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    return texts.withColumn("words", _once(_words(lowered))).drop("text")
 
 
 def _fingerprints(texts: DataFrame, gram: int, reach: int, window: int, *keys: str) -> DataFrame:
     """Each ``fingerprint`` with its ``position``, and the words ``before`` and ``onward`` that a window can span."""
-    words, hashes, choices = F.col("words"), F.col("hashes"), reach - gram + 1
-
-    def starts(length: int) -> Column:
-        return F.sequence(F.lit(1), F.size(words) - length + 1)
-
-    def first_least(start: Column) -> Column:
-        among = F.slice(hashes, start, choices)
-        return start + F.array_position(among, F.array_min(among)).cast("int")
-
-    gram_hashes = F.transform(starts(gram), lambda start: F.xxhash64(F.slice(words, start, gram)))
-    position = F.col("chosen") - 2
+    words, position = F.col("words"), F.col("position")
+    hashed = texts.where(F.size(words) >= reach).withColumn("values", _once(F.transform(words, lambda w: F.hash(w))))
+    grams = _slide(hashed, gram, lambda first, second: F.hash(first, second))
+    # With its position in the low bits, the least value is the first of the k-grams that have the least hash.
+    placed = F.transform("values", lambda value, at: F.shiftleft(value.cast("bigint"), 32) + at)
+    least = _slide(grams.withColumn("values", _once(placed)), reach - gram + 1, lambda one, other: F.least(one, other))
     before = F.least(position, F.lit(window - gram))
     return (
-        texts.where(F.size(words) >= reach)
-        .withColumn("hashes", _once(gram_hashes))
-        .withColumn("chosen", _once(F.array_distinct(F.transform(starts(reach), first_least))))
-        .withColumn("chosen", F.explode("chosen"))
+        least.withColumn("chosen", F.explode(F.array_distinct("values")))
+        .withColumn("position", F.col("chosen").bitwiseAND(2**32 - 1).cast("int"))
         .select(
             *keys,
-            position.alias("position"),
-            hashes[position].alias("fingerprint"),
+            position,
+            F.xxhash64(*(words[position + at] for at in range(gram))).alias("fingerprint"),
             F.slice(words, position - before + 1, before).alias("before"),
             F.slice(words, position + 1, window).alias("onward"),
         )
     )
 
 
+def _slide(rows: DataFrame, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace the list ``values`` by one with a value per ``width`` consecutive ones, doubling the span each step."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        earlier, later = (F.slice("values", start, F.size("values") - step) for start in (1, 1 + step))
+        rows, span = rows.withColumn("values", _once(F.zip_with(earlier, later, combine))), span + step
+    return rows
+
+
 def _once(value: Column) -> Column:
     """The value, computed once per row. Spark might otherwise copy its expression into filters and lambdas."""
     return F.explode(F.array(value))
