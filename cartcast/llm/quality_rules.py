@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.cells import column
 from cartcast.llm.rows import stow, unstow
-from cartcast.llm.signals import Counts, ratios, text_counts
+from cartcast.llm.signals import Counts, counts_or_default, ratios
 from cartcast.operators.joins import broadcast_if_small, lookup
 from cartcast.session import checkpoint
 
@@ -72,6 +72,7 @@ def calibrate(
     stratum: str = "lang",
     rules: Sequence[Rule] = RULES,
     guarantee: Guarantee = Guarantee(),
+    counts: Column | None = None,
 ) -> DataFrame:
     """The strictest safe ``step`` of each ``stratum``, with its ``cutoffs`` and the evidence for it.
 
@@ -80,11 +81,10 @@ def calibrate(
     a stratum of its own. A stratum whose labels are too few to vouch for any step gets no row.
     """
     good = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality")).where("quality = 1")
-    labelled = docs.select("doc_id", "text", column(stratum).alias("stratum"))
-    labelled = labelled.join(broadcast_if_small(good.select("doc_id")), "doc_id", "left_semi")
-    passed = F.when(~_fails_base(F.col("counts")), _steps_passed(rules)).alias("passed")
-    holdout = labelled.withColumn("counts", text_counts(F.col("text"))).select("stratum", "doc_id", passed)
-    holdout = holdout.groupBy("stratum", "doc_id").agg(F.min("passed").alias("passed")).dropna(subset="passed")
+    labelled = docs.join(broadcast_if_small(good.select("doc_id")), "doc_id", "left_semi")
+    counted = labelled.select("doc_id", column(stratum), counts_or_default(counts)).toDF("doc_id", "stratum", "counts")
+    passed = F.min(F.when(~_fails_base(F.col("counts")), _steps_passed(rules))).alias("passed")
+    holdout = counted.groupBy("stratum", "doc_id").agg(passed).dropna(subset="passed")
 
     rejected = F.array(*(F.count_if(F.col("passed") < step) for step in range(1, STEPS + 1)))
     tallies = checkpoint(holdout.groupBy("stratum").agg(F.count("*").alias("n_good"), rejected.alias("rejected")))
@@ -104,13 +104,19 @@ def calibrate(
     return best.select("stratum", "best.*", cutoffs.alias("cutoffs"))
 
 
-def apply_rules(docs: DataFrame, steps: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_rules(
+    docs: DataFrame,
+    steps: DataFrame,
+    stratum: str = "lang",
+    rules: Sequence[Rule] = RULES,
+    counts: Column | None = None,
+) -> DataFrame:
     """Add the ``Counts``, ``base_failed``, the stratum's ``step`` from ``calibrate``, and the verdict ``kept``.
 
     A null or empty text fails the base rules. A value exactly at a cutoff passes. A stratum without a step, shown as
     step 0, is held to the base rules alone. Every row is judged by itself, so repeated rows get equal verdicts.
     """
-    rows = stow(docs, counts=text_counts(F.col("text")), stratum=column(stratum))
+    rows = stow(docs, counts=counts_or_default(counts), stratum=column(stratum))
     rows = lookup(rows, broadcast_if_small(steps.select("stratum", "step")), "stratum")
     counts, step = F.col("counts"), F.zeroifnull("step")
     kept = ~_fails_base(counts) & (_steps_passed(rules) >= step)

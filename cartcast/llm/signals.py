@@ -44,6 +44,11 @@ def text_counts(text: Column) -> Column:
     return count(text.cast("string"))
 
 
+def counts_or_default(counts: Column | None) -> Column:
+    """Counts that the caller has stored, so that the texts need not be read again, or else those of ``text``."""
+    return text_counts(F.col("text")) if counts is None else counts
+
+
 def ratios(counts: Column) -> dict[str, Column]:
     """The counts relative to the text's length, by name. All are 0 for a text without words."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartcast.defaults import SEED, THRESHOLD
 from cartcast.functions.measures import sigmoid
 from cartcast.llm.rows import stow, unstow
-from cartcast.llm.signals import ratios, text_counts
+from cartcast.llm.signals import counts_or_default, ratios
 from cartcast.operators.arrays import to_matrix
 from cartcast.operators.joins import broadcast_if_small, lookup
 from cartcast.session import checkpoint
@@ -36,7 +36,14 @@ class TextModel:
     base_rate: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS, seed: int = SEED) -> Self:
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        most_labels: int = MOST_LABELS,
+        seed: int = SEED,
+        counts: Column | None = None,
+    ) -> Self:
         """Fit on a hash sample of at most ``most_labels`` labelled ids.
 
         Null labels and null ids are ignored. An id counts once, with the mean of its labels. Without any label,
@@ -44,11 +51,11 @@ class TextModel:
         """
         known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
         sample = known.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-        sample = sample.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_labels)
+        sample = broadcast_if_small(sample.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_labels))
         examples = (
-            docs.select("doc_id", "text")
-            .join(broadcast_if_small(sample), "doc_id")
-            .select("doc_id", "quality", text_counts(F.col("text")).alias("counts"))
+            docs.join(sample, "doc_id", "left_semi")
+            .select("doc_id", counts_or_default(counts).alias("counts"))
+            .join(sample, "doc_id")
             .groupBy("doc_id", "quality")
             .agg(F.min(F.array(*_features(F.col("counts")))).alias("features"))
             .toArrow()
@@ -65,13 +72,15 @@ class TextModel:
         return sum((weight * feature for weight, feature in zip(self.weights, _features(counts))), F.lit(0.0))
 
 
-def score_by_site(docs: DataFrame, model: TextModel, host: Column, path: Column) -> DataFrame:
+def score_by_site(
+    docs: DataFrame, model: TextModel, host: Column, path: Column, counts: Column | None = None
+) -> DataFrame:
     """Add ``text_quality``, ``host_quality``, ``path_quality``, their combination ``quality``, and ``kept``.
 
     A text without words has quality 0 and no vote. A document without a host gets the prior of the corpus, and one
     without a path that of its host. Repeated rows each vote. A quality of exactly 0.5 is kept.
     """
-    rows = stow(docs, counts=text_counts(F.col("text")), host=host.cast("string"), path=path.cast("string"))
+    rows = stow(docs, counts=counts_or_default(counts), host=host.cast("string"), path=path.cast("string"))
     rows = rows.withColumn("log_odds", F.when(F.col("counts.n_words") > 0, model.log_odds(F.col("counts"))))
     rows = rows.withColumn("vote", sigmoid(F.col("log_odds"))).drop("counts")
 
