@@ -2,7 +2,10 @@
 
 Of every few consecutive word k-grams, the one with the least hash is a fingerprint. A shared passage that spans those
 few gives both texts the same fingerprint at the same place in it, so none is missed. Fingerprints are joined, and each
-hit is extended by comparing the words themselves, so none is made up either.
+hit is extended to the passages around it, which are compared as text, so none is made up either.
+
+A document meets an item only once they share a whole passage. So a stock phrase that opens thousands of questions and
+occurs in millions of documents costs a few rows per occurrence, and not one per pair.
 """
 
 import string
@@ -35,7 +38,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     the empty one, and count once however often they repeat. Each document is judged by itself, whatever its id.
     """
     rows = numbered(docs)
-    found = merged_spans(_hits(rows, benchmark, window), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    suspects, known = _passages(rows, benchmark, window)
+    hits = suspects.join(broadcast_if_small(known.distinct()), "passage").drop("passage")
+    found = merged_spans(hits, F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     counted = rows.withColumn("n_words", F.zeroifnull(F.array_size(_words(F.col("text")))).cast("bigint"))
     return unstow(
         counted.join(found, "row_no", "left"),
@@ -51,12 +56,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their own columns only."""
     rows = numbered(docs)
-    contaminated = _hits(rows, benchmark, window).select("row_no").distinct()
-    return unstow(rows.join(broadcast_if_small(contaminated), "row_no", "left_anti"), docs)
+    suspects, known = _passages(rows, benchmark, window)
+    hits = suspects.join(broadcast_if_small(known.select("passage").distinct()), "passage", "left_semi")
+    return unstow(rows.join(broadcast_if_small(hits.select("row_no").distinct()), "row_no", "left_anti"), docs)
 
 
-def _hits(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """``(row_no, item_id, start, end)``: overlapping spans that together cover each shared passage.
+def _passages(rows: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """``(row_no, passage, start, end)`` around the documents' hits, and ``(item_id, passage)`` of the items.
 
     An item shorter than the window needs denser fingerprints. Its ``reach``, the passage length that they guarantee
     to find, is rounded down to a power of two, so that documents are winnowed in only a few ways.
@@ -68,23 +74,25 @@ def _hits(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     items = items.withColumns({"needed": needed, "reach": F.array_max(F.filter(lengths, lambda n: n <= needed))})
     reaches = [row.reach for row in items.select("reach").distinct().collect()] or [window]
 
-    texts = _with_words(rows.select("row_no", "text"))
-    found = (_extended_hits(texts, items.where(F.col("reach") == reach), reach, window) for reach in reaches)
-    return reduce(DataFrame.unionByName, found)
-
-
-def _extended_hits(texts: DataFrame, items: DataFrame, reach: int, window: int) -> DataFrame:
-    gram = min(reach, _GRAM_WORDS)
-    own = _fingerprints(texts, gram, reach, window, "row_no")
-    known = _fingerprints(items, gram, reach, window, "item_id", "needed").drop("position").distinct()
-    known = known.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    left = _common_start(F.reverse("before"), F.reverse("item_before"))
-    right = _common_start(F.col("onward"), F.col("item_onward"))
+    texts, suspects, known = _with_words(rows.select("row_no", "text")), [], []
+    for reach in reaches:
+        gram = min(reach, _GRAM_WORDS)
+        of_items = _fingerprints(items.where(F.col("reach") == reach), gram, reach, window, "item_id", "needed")
+        wanted = broadcast_if_small(of_items.select("fingerprint", "needed").distinct())
+        hits = _fingerprints(texts, gram, reach, window, "row_no").join(wanted, "fingerprint")
+        suspects.append(_extended(hits, gram).select("row_no", "passage", "start", "end"))
+        known.append(_extended(of_items, gram).select("item_id", "passage"))
+    return reduce(DataFrame.unionByName, suspects), reduce(DataFrame.unionByName, known)
+
+
+def _extended(fingerprints: DataFrame, gram: int) -> DataFrame:
+    """One row per ``passage`` of ``needed`` words that holds a fingerprint's k-gram, with its ``start`` and ``end``."""
+    needed, lead = F.col("needed"), F.col("lead")
+    words, start = F.slice(F.concat("before", "onward"), F.size("before") - lead + 1, needed), F.col("position") - lead
     return (
-        own.join(broadcast_if_small(known), "fingerprint")
-        .withColumns({"start": F.col("position") - left, "end": F.col("position") + right})
-        .where(F.col("end") - F.col("start") >= F.col("needed"))
-        .select("row_no", "item_id", "start", "end")
+        fingerprints.withColumn("lead", F.explode(F.sequence(F.lit(0), F.least(needed - gram, F.size("before")))))
+        .where(needed - lead <= F.size("onward"))
+        .withColumns({"passage": F.array_join(words, " "), "start": start, "end": start + needed})
     )
 
 
@@ -132,9 +140,3 @@ def _slide(rows: DataFrame, width: int, combine: Callable[[Column, Column], Colu
 def _once(value: Column) -> Column:
     """The value, computed once per row. Spark might otherwise copy its expression into filters and lambdas."""
     return F.explode(F.array(value))
-
-
-def _common_start(words: Column, others: Column) -> Column:
-    """How many words two lists share at their start."""
-    same = F.zip_with(words, others, lambda word, other: F.coalesce(word == other, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False).cast("int") - 1
