@@ -9,7 +9,6 @@ occurs in millions of documents costs a few rows per occurrence, and not one per
 """
 
 import string
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +28,9 @@ _SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(c
 # Shorter k-grams would be common by chance, and longer ones leave fewer to choose from.
 _GRAM_WORDS = 7
 
+# Longer passages are winnowed like those of this many words, which finds them too and keeps the generated code small.
+_LONGEST_REACH = 16
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Add ``n_words``, ``n_hit``, the word spans ``hit_spans``, the sorted ``item_ids``, and ``contaminated``.
@@ -69,8 +71,8 @@ def _passages(rows: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataF
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = _with_words(benchmark.select(item_id, "text").distinct()).where(F.size("words") > 0)
-    needed = F.least(F.size("words"), F.lit(window))
-    lengths = F.lit([window, *(2**power for power in range(window.bit_length()))])
+    needed, longest = F.least(F.size("words"), F.lit(window)), min(window, _LONGEST_REACH)
+    lengths = F.lit([longest, *(2**power for power in range(longest.bit_length()))])
     items = items.withColumns({"needed": needed, "reach": F.array_max(F.filter(lengths, lambda n: n <= needed))})
     reaches = [row.reach for row in items.select("reach").distinct().collect()] or [window]
 
@@ -108,33 +110,35 @@ def _with_words(texts: DataFrame) -> DataFrame:
 def _fingerprints(texts: DataFrame, gram: int, reach: int, window: int, *keys: str) -> DataFrame:
     """Each ``fingerprint`` with its ``position``, and the words ``before`` and ``onward`` that a window can span."""
     words, position = F.col("words"), F.col("position")
-    hashed = texts.where(F.size(words) >= reach).withColumn("values", _once(F.transform(words, lambda w: F.hash(w))))
-    grams = _slide(hashed, gram, lambda first, second: F.hash(first, second))
-    # With its position in the low bits, the least value is the first of the k-grams that have the least hash.
-    placed = F.transform("values", lambda value, at: F.shiftleft(value.cast("bigint"), 32) + at)
-    least = _slide(grams.withColumn("values", _once(placed)), reach - gram + 1, lambda one, other: F.least(one, other))
     before = F.least(position, F.lit(window - gram))
-    return (
-        least.withColumn("chosen", F.explode(F.array_distinct("values")))
-        .withColumn("position", F.col("chosen").bitwiseAND(2**32 - 1).cast("int"))
-        .select(
-            *keys,
-            position,
-            F.xxhash64(*(words[position + at] for at in range(gram))).alias("fingerprint"),
-            F.slice(words, position - before + 1, before).alias("before"),
-            F.slice(words, position + 1, window).alias("onward"),
-        )
+    return _winnowed(texts.where(F.size(words) >= reach), gram, reach).select(
+        *keys,
+        position,
+        F.xxhash64(F.slice(words, position + 1, gram)).alias("fingerprint"),
+        F.slice(words, position - before + 1, before).alias("before"),
+        F.slice(words, position + 1, window).alias("onward"),
     )
 
 
-def _slide(rows: DataFrame, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Replace the list ``values`` by one with a value per ``width`` consecutive ones, doubling the span each step."""
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        earlier, later = (F.slice("values", start, F.size("values") - step) for start in (1, 1 + step))
-        rows, span = rows.withColumn("values", _once(F.zip_with(earlier, later, combine))), span + step
-    return rows
+def _winnowed(texts: DataFrame, gram: int, reach: int) -> DataFrame:
+    """One row per ``position`` of a k-gram that has the least hash within some ``reach`` words.
+
+    Each such stretch is a row, which stays if it chooses another k-gram than the stretch before it. These rows live
+    only inside Spark's generated loop, which is several times faster than its interpreted functions over lists.
+    """
+    hashed = texts.withColumn("hashes", _once(F.transform("words", lambda word: F.hash(word))))
+    stretches = hashed.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words") - reach)))
+    places = [F.col("first") + offset for offset in range(-1, reach)]
+    near = {f"word_{at}": F.get("hashes", place) for at, place in enumerate(places)}
+    # With its position in the low bits, the least value is the first of the k-grams that have the least hash.
+    grams = {
+        f"gram_{at}": F.shiftleft(F.hash(*list(near)[at : at + gram]).cast("bigint"), 32).bitwiseOR(place)
+        for at, place in enumerate(places[: reach - gram + 2])
+    }
+    earlier, chosen = (reduce(F.least, map(F.col, names)) for names in (list(grams)[:-1], list(grams)[1:]))
+    position = F.when((F.col("first") == 0) | (chosen != earlier), chosen.bitwiseAND(2**32 - 1).cast("int"))
+    ranked = stretches.withColumns(near).withColumns(grams)
+    return ranked.withColumn("position", _once(position)).where(F.col("position").isNotNull())
 
 
 def _once(value: Column) -> Column:
