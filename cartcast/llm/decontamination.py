@@ -67,29 +67,25 @@ def _passages(rows: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataF
     """``(row_no, passage, start, end)`` around the documents' hits, and ``(item_id, passage)`` of the items.
 
     An item shorter than the window needs denser fingerprints. Its ``reach``, the passage length that they guarantee
-    to find, is rounded down to a power of two, so that documents are winnowed in only a few ways.
+    to find, is rounded down to a power of two, so that one pass can winnow the documents for every reach.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = _with_words(benchmark.select(item_id, "text").distinct()).where(F.size("words") > 0)
     needed, longest = F.least(F.size("words"), F.lit(window)), min(window, _LONGEST_REACH)
     lengths = F.lit([longest, *(2**power for power in range(longest.bit_length()))])
     items = items.withColumns({"needed": needed, "reach": F.array_max(F.filter(lengths, lambda n: n <= needed))})
-    reaches = [row.reach for row in items.select("reach").distinct().collect()] or [window]
+    reaches = sorted(row.reach for row in items.select("reach").distinct().collect()) or [longest]
 
-    texts, suspects, known = _with_words(rows.select("row_no", "text")), [], []
-    for reach in reaches:
-        gram = min(reach, _GRAM_WORDS)
-        of_items = _fingerprints(items.where(F.col("reach") == reach), gram, reach, window, "item_id", "needed")
-        wanted = broadcast_if_small(of_items.select("fingerprint", "needed").distinct())
-        hits = _fingerprints(texts, gram, reach, window, "row_no").join(wanted, "fingerprint")
-        suspects.append(_extended(hits, gram).select("row_no", "passage", "start", "end"))
-        known.append(_extended(of_items, gram).select("item_id", "passage"))
-    return reduce(DataFrame.unionByName, suspects), reduce(DataFrame.unionByName, known)
+    of_items = _fingerprints(items.withColumnRenamed("reach", "own"), reaches, window, "item_id", "needed", "own")
+    of_items = of_items.where(F.col("reach") == F.col("own"))
+    of_docs = _fingerprints(_with_words(rows.select("row_no", "text")), reaches, window, "row_no")
+    hits = of_docs.join(broadcast_if_small(of_items.select("fingerprint", "needed").distinct()), "fingerprint")
+    return _extended(hits).select("row_no", "passage", "start", "end"), _extended(of_items).select("item_id", "passage")
 
 
-def _extended(fingerprints: DataFrame, gram: int) -> DataFrame:
+def _extended(fingerprints: DataFrame) -> DataFrame:
     """One row per ``passage`` of ``needed`` words that holds a fingerprint's k-gram, with its ``start`` and ``end``."""
-    needed, lead = F.col("needed"), F.col("lead")
+    needed, gram, lead = F.col("needed"), F.col("gram"), F.col("lead")
     words, start = F.slice(F.concat("before", "onward"), F.size("before") - lead + 1, needed), F.col("position") - lead
     return (
         fingerprints.withColumn("lead", F.explode(F.sequence(F.lit(0), F.least(needed - gram, F.size("before")))))
@@ -107,38 +103,54 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", _once(_words(lowered))).drop("text")
 
 
-def _fingerprints(texts: DataFrame, gram: int, reach: int, window: int, *keys: str) -> DataFrame:
-    """Each ``fingerprint`` with its ``position``, and the words ``before`` and ``onward`` that a window can span."""
-    words, position = F.col("words"), F.col("position")
-    before = F.least(position, F.lit(window - gram))
-    return _winnowed(texts.where(F.size(words) >= reach), gram, reach).select(
+def _fingerprints(texts: DataFrame, reaches: list[int], window: int, *keys: str) -> DataFrame:
+    """Each ``fingerprint`` with its ``position``, and the words ``before`` and ``onward`` that a window can span.
+
+    It stands for its ``reach`` and for the ``gram`` words at that position.
+    """
+    words, position, gram = F.col("words"), F.col("position"), F.least("reach", F.lit(_GRAM_WORDS))
+    before = F.least(position, window - gram)
+    return _winnowed(texts.where(F.size(words) >= min(reaches)), reaches).select(
         *keys,
+        "reach",
         position,
-        F.xxhash64(F.slice(words, position + 1, gram)).alias("fingerprint"),
+        gram.alias("gram"),
+        F.xxhash64("reach", F.slice(words, position + 1, gram)).alias("fingerprint"),
         F.slice(words, position - before + 1, before).alias("before"),
         F.slice(words, position + 1, window).alias("onward"),
     )
 
 
-def _winnowed(texts: DataFrame, gram: int, reach: int) -> DataFrame:
-    """One row per ``position`` of a k-gram that has the least hash within some ``reach`` words.
+def _winnowed(texts: DataFrame, reaches: list[int]) -> DataFrame:
+    """One row per ``reach`` and ``position`` of a k-gram that has the least hash within some ``reach`` words.
 
     Each such stretch is a row, which stays if it chooses another k-gram than the stretch before it. These rows live
     only inside Spark's generated loop, which is several times faster than its interpreted functions over lists.
     """
-    hashed = texts.withColumn("hashes", _once(F.transform("words", lambda word: F.hash(word))))
-    stretches = hashed.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words") - reach)))
-    places = [F.col("first") + offset for offset in range(-1, reach)]
+    first = F.col("first")
+    places = [first + offset for offset in range(-1, max(reaches))]
     near = {f"word_{at}": F.get("hashes", place) for at, place in enumerate(places)}
-    # With its position in the low bits, the least value is the first of the k-grams that have the least hash.
-    grams = {
-        f"gram_{at}": F.shiftleft(F.hash(*list(near)[at : at + gram]).cast("bigint"), 32).bitwiseOR(place)
-        for at, place in enumerate(places[: reach - gram + 2])
-    }
-    earlier, chosen = (reduce(F.least, map(F.col, names)) for names in (list(grams)[:-1], list(grams)[1:]))
-    position = F.when((F.col("first") == 0) | (chosen != earlier), chosen.bitwiseAND(2**32 - 1).cast("int"))
-    ranked = stretches.withColumns(near).withColumns(grams)
-    return ranked.withColumn("position", _once(position)).where(F.col("position").isNotNull())
+    grams, positions = {}, []
+    for reach in reaches:
+        size = min(reach, _GRAM_WORDS)
+        # With its position in the low bits, the least value is the first of the k-grams that have the least hash.
+        own = {
+            f"gram_{size}_{at}": F.shiftleft(F.hash(*list(near)[at : at + size]).cast("bigint"), 32).bitwiseOR(place)
+            for at, place in enumerate(places[: reach - size + 2])
+        }
+        earlier, chosen = (reduce(F.least, map(F.col, names)) for names in (list(own)[:-1], list(own)[1:]))
+        fresh = (first + reach <= F.size("words")) & ((first == 0) | (chosen != earlier))
+        positions.append(F.when(fresh, chosen.bitwiseAND(2**32 - 1).cast("int")))
+        grams |= own
+    return (
+        texts.withColumn("hashes", _once(F.transform("words", lambda word: F.hash(word))))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words") - min(reaches))))
+        .withColumns(near)
+        .withColumns(grams)
+        .select("*", F.posexplode(F.array(*positions)).alias("way", "position"))
+        .where(F.col("position").isNotNull())
+        .withColumn("reach", F.get(F.lit(reaches), "way"))
+    )
 
 
 def _once(value: Column) -> Column:
