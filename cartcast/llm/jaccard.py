@@ -97,8 +97,13 @@ class _TiledJoin:
         self.copies = checkpoint(copies.select("row_no", "root"))
 
         members = _neighbourhoods(worded, similarity, digests.agg(F.sum("size")).first()[0] or 0)
-        self._members = checkpoint(members.join(self.copies, "row_no", "left_anti")).withColumn("root", F.col("row_no"))
-        self._texts, self._similarity = rows.select("row_no", "text"), similarity
+        others = members.where("row_no != pivot").join(self.copies, "row_no", "left_anti")
+        with_pivots = others.withColumn("row_no", F.explode(F.array("row_no", "pivot"))).distinct()
+        self._members = checkpoint(with_pivots).withColumn("root", F.col("row_no"))
+        # The corpus meets the members only once. All tiles are then filled from this smaller table.
+        compared = broadcast_if_small(self._members.select("row_no").distinct())
+        self._texts = checkpoint(rows.select("row_no", "text").join(compared, "row_no", "left_semi"))
+        self._similarity = similarity
         self._block_size = F.least(F.lit(texts_per_block), F.ceil(_SHINGLES_PER_BLOCK / F.pow(F.lit(2), "band")))
 
     def spanning_links(self) -> DataFrame:
@@ -110,8 +115,7 @@ class _TiledJoin:
         sizes = self._members.groupBy(*_NEIGHBOURHOOD).agg(self._blocks(F.count("*") - 1).alias("blocks"))
         everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
         tiles = F.when(F.col("row_no") == F.col("pivot"), everywhere).otherwise(F.array(_one_of(F.col("blocks"))))
-        accompanied = lookup(self._members, sizes, *_NEIGHBOURHOOD).where("blocks > 0")
-        within = checkpoint(self._connect(accompanied.withColumn("tiles", tiles)))
+        within = checkpoint(self._connect(lookup(self._members, sizes, *_NEIGHBOURHOOD).withColumn("tiles", tiles)))
 
         divided = lookup(within, sizes, *_NEIGHBOURHOOD).where("blocks > 1 AND row_no != pivot").drop("blocks")
         across = self._connect(self._across_blocks(divided))
