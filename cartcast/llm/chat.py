@@ -6,8 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartcast.session import parallelism
+
 ASSISTANT = "assistant"
 
+# The examples of one conversation are written in shares of about this many characters.
+CHARS_PER_SHARE = 2**26
+
 
 @dataclass(frozen=True)
 class Template:
@@ -53,7 +58,12 @@ class Template:
         return "|".join(re.escape(name[0]) + lookahead.format(rest=re.escape(name[1:])) for name in self._controls)
 
 
-def expand_replies(turns: DataFrame, template: Template = Template(), keep_unanswered: bool = False) -> DataFrame:
+def expand_replies(
+    turns: DataFrame,
+    template: Template = Template(),
+    keep_unanswered: bool = False,
+    chars_per_share: int = CHARS_PER_SHARE,
+) -> DataFrame:
     """Turn rows of ``(conv_id, turn, role, text)`` into ``(conv_id, n_turns, text, loss_start, loss_end)``.
 
     An example holds the first ``n_turns`` turns and ends with a reply. Only the code points from ``loss_start`` up to
@@ -61,8 +71,10 @@ def expand_replies(turns: DataFrame, template: Template = Template(), keep_unans
     another role also gives its whole text with an empty mask, so that no turn is lost.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, and repeated rows are repeated
-    turns. Rows without ``conv_id`` are one conversation. Other columns are ignored. Since the last example holds its
-    whole conversation, that must fit into one row.
+    turns. Rows without ``conv_id`` are one conversation. Other columns are ignored, and no rows give no examples.
+
+    Since the last example holds its whole conversation, that must fit into one row. All its examples together grow
+    with the square of its length, so those of a long one are written by many tasks.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", "turn", role, text).withColumn("body", template.escape(F.col("text")))
@@ -78,13 +90,15 @@ def expand_replies(turns: DataFrame, template: Template = Template(), keep_unans
     placed = rows.withColumn("written", F.concat(*parts)).select("conv_id", place.alias("place"))
     conversations = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
-    places = F.col("places")
-    wanted = F.col("trained").isNotNull() | (F.lit(keep_unanswered) & (F.col("n_turns") == F.col("all_turns")))
+    def wanted(place: Column) -> Column:
+        return place["trained"].isNotNull() | (F.lit(keep_unanswered) & (place["n_turns"] == F.size("places")))
+
+    cuts = F.transform(F.filter("places", wanted), lambda place: place.dropFields("written")).alias("cuts")
+    formatted = conversations.select("conv_id", F.array_join(F.col("places.written"), "").alias("whole"), cuts)
     loss_end = F.col("end") - len(template.end)
     return (
-        conversations.withColumns({"whole": F.array_join(places["written"], ""), "all_turns": F.size(places)})
-        .select("conv_id", "whole", "all_turns", F.inline(places))
-        .where(wanted)
+        _in_shares(formatted, chars_per_share)
+        .select("conv_id", "whole", F.inline("cuts"))
         .select(
             "conv_id",
             "n_turns",
@@ -95,6 +109,19 @@ def expand_replies(turns: DataFrame, template: Template = Template(), keep_unans
     )
 
 
+def _in_shares(formatted: DataFrame, chars_per_share: int) -> DataFrame:
+    """Deal the ``cuts`` of each long conversation over several rows and tasks. The others stay where they are."""
+    chars = F.aggregate("cuts", F.lit(0).cast("bigint"), lambda total, cut: total + cut["end"])
+    sized = formatted.withColumn("shares", F.least(F.ceil(chars / chars_per_share), F.size("cuts")))
+    dealt = (
+        sized.where("shares > 1")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("cuts", F.filter("cuts", lambda _, at: at % F.col("shares") == F.col("share")))
+        .repartition(parallelism(formatted.sparkSession), "conv_id", "share")
+    )
+    return sized.where("shares = 1").unionByName(dealt.drop("share"))
+
+
 def audit_examples(examples: DataFrame, template: Template = Template()) -> DataFrame:
     """Read each conversation back from its examples, as counts and SHA-256 digests to hold against the source.
 

@@ -60,6 +60,17 @@ def test_hostile_and_odd_turns_come_back_unchanged(frame, template):
     assert not [text for (text,) in escaped if any(name in text for name in controls)]
 
 
+def test_a_long_conversation_is_expanded_by_many_tasks(frame):
+    rows = [(1, at, ("user", "assistant")[at % 2], f"turn {at}") for at in range(401)]
+    rows += [(2, 0, "assistant", "Hi"), (3, 0, "user", "Hello?")]
+    turns = frame(TURNS, rows)
+    spread = expand_replies(turns, keep_unanswered=True, chars_per_share=20_000)
+    assert_same_rows(spread.collect(), expand_replies(turns, keep_unanswered=True).collect())
+    assert_same_rows(audit_examples(spread).drop("formatted_chars").collect(), expected_audit(rows))
+    examples_per_task = [row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(examples_per_task) == 203 and max(examples_per_task) < 70
+
+
 def test_the_sample_and_an_empty_table(spark, frame, sample_dir):
     turns = read_table(spark, sample_dir, "conversations")
     assert_same_rows(audited(turns), expected_audit(turns.collect()))
