@@ -1,6 +1,9 @@
 """From raw documents to training shards: language filter, near duplicates, benchmark passages, mixing, sharding.
 
     spark-submit corpus_pipeline.py DATA OUT
+
+Every stage reads whole texts of any length, turns an empty table into an empty one, and passes further columns through
+whatever they are called. Only the last one adds columns.
 """
 
 import argparse
@@ -21,27 +24,46 @@ from cartcast.sources.tables import read_table, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the languages which the documents' own labels teach."""
+    """Drop the texts that are in none of the languages which the documents' own labels teach.
+
+    Null texts and those without a letter go. A row without ``lang`` teaches nothing, but is judged like any other; if
+    no row has one, every text with a letter stays. Repeated rows all stay or all go.
+    """
     return LanguageFilter.fit(docs).keep_known(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    A null id counts as the largest. Of repeated rows, or of a group's rows that tie on the id, exactly one stays.
+    Null and wordless texts resemble nothing and all stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold all of a shorter one.
+
+    Null and wordless texts stay, and such items match nothing. Each row is judged by its text, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample to the sources' weights at the same number of words. A document comes up to three times, or never."""
+    """Resample to the sources' weights at the same number of words. A document comes up to three times, or never.
+
+    Null is a source like any other. Null and wordless texts are not taken, repeated rows count as different documents,
+    and a seeded shuffle breaks ties.
+    """
     return FairMix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``shard`` and ``slot``, so that each shard has the same mixture."""
+    """Give every row its ``shard`` and ``slot``, so that each shard has the same mixture.
+
+    They replace columns of those names. No row goes, not even a null text; each repeated row gets a slot of its own.
+    Null is a source like any other, and a seeded shuffle breaks ties.
+    """
     return interleave(docs, SHARDS)
 
 

@@ -42,6 +42,25 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_stopped_run_goes_on(sp
     assert set(Counter(row.shard for row in shards if row.source == "c").values()) <= {5, 6, 7}
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [1, 1, 2, None]),
+        ("near_duplicates", [1, 2, 3, 4, None]),
+        ("decontamination", [1, 1, None, 3, 4, None]),
+        ("mixing", [1, 1, 2, None]),
+        ("sharding", [1, 1, 2, None, 3, 4, None]),
+    ],
+)
+def test_a_stage_that_meets_odd_rows_unfiltered(spark, frame, tmp_path, stage, kept):
+    rows = [(1, "plain old words", "en"), (1, "plain old words", "en"), (None, "Plain old words")]
+    rows += [(2, "a short question", "en"), (3, None, "en"), (4, "", "en"), (None, None)]
+    docs = with_clashes(documents(spark, rows))
+    data = write_inputs(docs, frame("item_id long, text string", [(None, "Short question?"), (1, None)]), tmp_path)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, data).collect()
+    assert Counter(row.doc_id for row in result) == Counter(kept) and kept_their_columns(result)
+
+
 def test_empty_tables_pass_through(spark, frame, tmp_path):
     data = write_inputs(documents(spark, []), frame("item_id long, text string", []), tmp_path)
     result = corpus_pipeline.run(spark, data)
