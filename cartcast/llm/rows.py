@@ -67,10 +67,11 @@ class Tickets:
         stowed = [name for name in self._rows.columns if name.startswith(_STOWED)]
         # Of a plain alias, Spark would infer one constraint per subset of the columns that are renamed later.
         key = F.explode(F.array(content_key(self._rows))).alias("content")
-        distinct = self._rows.select(key, *stowed).dropDuplicates(["content"])
+        rows, repeats = self._rows.select(key, *stowed), self.table.agg(F.max("copy")).first()[0] or 0
+        # Dropping duplicates sorts the texts on both sides of their shuffle, so it is done only if there are any.
+        distinct = rows.dropDuplicates(["content"]) if repeats else rows
         # A lookup can split the copies of one row among tasks, but costs a second shuffle of the texts.
-        crowded = self.table.where(F.col("copy") >= _COPIES_PER_TASK).count() > 0
-        return lookup(chosen, distinct, "content") if crowded else chosen.join(distinct, "content")
+        return lookup(chosen, distinct, "content") if repeats >= _COPIES_PER_TASK else chosen.join(distinct, "content")
 
 
 def draw(*salts: Column) -> Column:
