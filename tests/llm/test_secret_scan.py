@@ -18,9 +18,9 @@ SEARCHES = {
 }
 
 
-def searched(text: str | None) -> list[tuple]:
+def searched(text: str | None, whole_match: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, (pattern, group, least) in SEARCHES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -65,12 +65,20 @@ def test_the_job_on_the_sample(spark, larger_dir):
     found = secret_findings(spark, larger_dir).collect()
     assert len(found) == len(texts) and any(row.n_assign for row in found)
     for row in found:
-        base = [":".join(map(str, span)) for span in searched(texts[row.doc_id])]
+        base = [":".join(map(str, span)) for span in searched(texts[row.doc_id], whole_match=True)]
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in base) for kind in SEARCHES)
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert set(base) <= set(row.spans.split(","))
 
 
+def test_the_job_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    text = "é Token = '0123456789abcdef' passwd=short"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:27,hex:11:27"
+    expected = (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert secret_findings(spark, str(tmp_path)).collect() == [expected]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(None, None), (1, ""), (1, ""), (2, "a" * 500_000), (3, "é 0123456789abcdef " * 30_000)]
     found = find_secrets(with_clashes(documents(spark, rows), "secrets")).collect()
