@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.dates import purchase_day
 from cartcast.operators.features import customer_features, enrich, product_features
+from cartcast.operators.joins import narrowing
 from cartcast.operators.ranking import PAIR, identified
 from cartcast.session import output_folder
 from cartcast.sources.stored import StoredTable
 from cartcast.sources.tables import read_table
-from cartcast.streaming.running import Pace, table_stream, upsert_changes
+from cartcast.streaming.running import Pace, run_batches, stored_or_empty, table_stream, upsert_changes
+
+# Ids and times keep the types that they have in the log.
+_LINK_SCHEMA = (
+    "customer_id {customer_id}, product_id {product_id}, first_bought {time_date}, last_bought {time_date}, "
+    "units bigint, days_bought bigint, days array<date>"
+)
 
 
 def stream_customer_features(
@@ -37,21 +44,46 @@ def stream_product_features(
 def stream_purchase_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Maintain the dated customer-product links that labels and already-bought filters need."""
+    """Maintain the dated customer-product links that labels and already-bought filters need.
+
+    There are nearly as many links as purchases, and none expires. So the stored table is their only state, and no
+    executor holds them between batches.
+    """
     output = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{output}/live_links", key=PAIR)
-    return upsert_changes(purchase_links(table_stream(spark, data_dir, "purchases", output, pace)), table, pace)
+    arrivals = identified(table_stream(spark, data_dir, "purchases", output, pace)).select(*PAIR, "time_date")
+    schema = _LINK_SCHEMA.format_map(dict(arrivals.dtypes))
+
+    def update(purchases: DataFrame, batch: str) -> None:
+        if not table.applied(batch):
+            every_version = stored_or_empty(StoredTable(purchases.sparkSession, table.path), schema)
+            table.add(changed_links(purchases, every_version.transform(narrowing(purchases, "customer_id"))), batch)
 
+    run_batches(arrivals, update, table, pace)
+    return stored_or_empty(table, schema).drop("days")
 
-def purchase_links(purchases: DataFrame) -> DataFrame:
-    """One row per bought pair. Its state is the set of its days, so a day counts once across batches."""
+
+def changed_links(purchases: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new row of each pair in ``purchases``. It lists the pair's ``days``, so a day counts once across batches.
+
+    ``stored`` may also hold outdated rows of a pair, since a link only ever grows.
+    """
+    time = F.col("time_date")
+    arrived = purchases.select(
+        *PAIR, time.alias("first_bought"), time.alias("last_bought"), purchase_day().alias("day"), F.lit(1).alias("new")
+    )
+    earlier = stored.select(*PAIR, "first_bought", "last_bought", "units", F.explode_outer("days").alias("day"))
     return (
-        identified(purchases)
+        arrived.unionByName(earlier, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
-            F.min("time_date").alias("first_bought"),
-            F.max("time_date").alias("last_bought"),
-            F.count("*").alias("units"),
-            F.size(F.collect_set(purchase_day())).cast("bigint").alias("days_bought"),
+            F.min("first_bought").alias("first_bought"),
+            F.max("last_bought").alias("last_bought"),
+            (F.zeroifnull(F.max("units")) + F.count("new")).alias("units"),
+            F.size(F.collect_set("day")).cast("bigint").alias("days_bought"),
+            F.collect_set("day").alias("days"),
+            F.count("new").alias("new"),
         )
+        .where("new > 0")
+        .drop("new")
     )

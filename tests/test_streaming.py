@@ -50,6 +50,19 @@ def test_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, output,
     assert_same_rows(job(spark, str(data), output).collect(), stated_rows(job, awkward_dir))
 
 
+def test_links_live_in_their_table_and_only_changed_ones_are_written(spark, tmp_path, output):
+    data = tmp_path / "data"
+    deliveries = [[("2020-09-02", 1), (None, 2)], [("2020-09-02", 1), ("2020-09-01", 1)], [("2020-09-01", 1)]]
+    for part, bought in enumerate(deliveries):
+        rows = [shops.purchase(day, 7, product) for day, product in bought]
+        shops.write_rows(data / "purchases.parquet" / f"{part}.parquet", "purchases", rows)
+        links = streaming.stream_purchase_links(spark, str(data), output)
+    assert sorted(links.select("product_id", "units", "days_bought").collect()) == [(1, 4, 2), (2, 1, 0)]
+    versions = VersionedFolder(spark, f"{output}/live_links").versions()
+    assert [spark.read.parquet(version.folder).count() for version in versions] == [2, 1, 1]
+    assert not (Path(output) / "live_links" / "_stream" / "state").exists()
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, awkward_dir, output):
     for _ in range(2):
         streaming.stream_customer_features(spark, awkward_dir, output)
