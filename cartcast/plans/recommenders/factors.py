@@ -26,7 +26,9 @@ from cartcast.sources.tables import read_tables
 # Factors are multiples of this, which makes inner products exact, so that equal products tie exactly.
 _RESOLUTION = 2.0**-20
 
-_LINKS_PER_BLOCK = 5_000_000
+_LINKS_PER_CUSTOMER_BLOCK = 5_000_000
+_LINKS_PER_PRODUCT_BLOCK = 20_000_000
+_USUAL_PRODUCT_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def fit_factors(links: DataFrame, settings: Factorisation = Factorisation()) ->
         return links.select("customer_id", no_factors), links.select("product_id", no_factors)
     products = ProductIndex.of(links.select("product_id").distinct()).table
     customers, _ = with_position(links.select("customer_id").distinct(), ["customer_id"], "number")
-    blocks = math.ceil(max(size / _LINKS_PER_BLOCK, math.sqrt(size / 25_000)))
+    customer_blocks, product_blocks = blocks_for(size)
     model = ALS(
         userCol="number",
         itemCol="slot",
@@ -104,8 +106,8 @@ def fit_factors(links: DataFrame, settings: Factorisation = Factorisation()) ->
         alpha=settings.confidence,
         regParam=settings.regularisation,
         seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=customer_blocks,
+        numItemBlocks=product_blocks,
     ).fit(checkpoint(lookup(links, customers, "customer_id").join(products, "product_id")))
 
     factors = F.transform("features", lambda value: F.rint(value / _RESOLUTION) * _RESOLUTION).alias("factors")
@@ -115,6 +117,17 @@ def fit_factors(links: DataFrame, settings: Factorisation = Factorisation()) ->
     )
 
 
+def blocks_for(links: int) -> tuple[int, int]:
+    """Into how many blocks a fit cuts the customers, and the products.
+
+    Every iteration sends a customer's factors to each block that holds one of their products, so those blocks are few
+    until they would outgrow a task's memory. Only the customers' blocks seed a fit, which starts from their factors.
+    """
+    of_customers = math.ceil(max(links / _LINKS_PER_CUSTOMER_BLOCK, math.sqrt(links / 25_000)))
+    of_products = max(_USUAL_PRODUCT_BLOCKS, math.ceil(links / _LINKS_PER_PRODUCT_BLOCK))
+    return of_customers, min(of_customers, of_products)
+
+
 def _inner_product(products: pa.Table):
     factors = to_matrix(products["factors"]).T
     return lambda customers: to_matrix(customers["factors"]) @ factors
