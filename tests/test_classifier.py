@@ -23,6 +23,7 @@ from cartcast.operators.sampling import sample_pairs
 from cartcast.plans import inference, training
 from cartcast.plans.inference.end_to_end import SubmissionRun
 from cartcast.plans.stages import learning, serving
+from cartcast.plans.training import diagnostics
 from cartcast.session import side_by_side
 from cartcast.sources.dataset import Dataset, export_csv_folder
 from cartcast.sources.stored import StoredTable
@@ -184,6 +185,18 @@ def test_importance_finds_the_planted_features(spark, loyal_dir, model):
     assert {row.importance for row in rows if row.feature in ("tier", "pack_size", "joined_on")} == {0}
 
 
+def test_swapped_scores_agree_with_mllib(frame, model, scored):
+    pairs = [(number, scored[number].encoded, scored[-number].encoded) for number in range(0, 900, 9)]
+    variants = [
+        (number, at, [donated[place] if place == at else value for place, value in enumerate(own)])
+        for number, own, donated in pairs
+        for at in range(-1, len(own))
+    ]
+    expected = model.score_encoded(frame("label int, variant int, encoded array<double>", variants)).drop("encoded")
+    found = diagnostics.swapped_scores(model, frame("label int, encoded array<double>, donated array<double>", pairs))
+    assert np.array(sorted(found.collect())) == pytest.approx(np.array(sorted(expected.collect())), abs=1e-10)
+
+
 def test_tuning_saves_the_best_on_validation(spark, loyal_dir, output):
     results = training.tune_classifier(spark, loyal_dir, output, depths=(5, 1), boosting=FEW_TREES).collect()
     (best,) = (row for row in results if row.best)

@@ -1,4 +1,4 @@
-"""Partial sums over hand-made trees."""
+"""Sums over hand-made trees."""
 
 import tracemalloc
 
@@ -7,6 +7,27 @@ import numpy as np
 from cartcast.models.trees import Trees
 
 
+def random_trees(rng: np.random.Generator, count: int, features: int) -> Trees:
+    """Ragged trees of up to five levels, some of them a single leaf."""
+    nodes = []
+
+    def grow(levels: int) -> int:
+        node = len(nodes)
+        nodes.append([node, node, 0, -np.inf, rng.integers(-99, 99) / 64])
+        if levels and rng.random() < 0.85:
+            nodes[node][:4] = grow(levels - 1), grow(levels - 1), rng.integers(features), float(rng.integers(8))
+        return node
+
+    roots = np.array([grow(number % 6) for number in range(count)])
+    return Trees(roots, *map(np.array, zip(*nodes)))
+
+
+def path(trees: Trees, root: int, row: np.ndarray) -> list[int]:
+    """The nodes that a row passes, down to its leaf."""
+    child = (trees.left if row[trees.feature[root]] <= trees.threshold[root] else trees.right)[root]
+    return [root] if child == root else [root, *path(trees, child, row)]
+
+
 def test_staged_sums_need_no_matrix_of_all_rows_and_trees():
     stumps, rng = 200, np.random.default_rng(1)
     nodes, encoded = np.arange(3 * stumps), rng.integers(9, size=(5000, 2)).astype(float)
@@ -20,3 +41,11 @@ def test_staged_sums_need_no_matrix_of_all_rows_and_trees():
     tracemalloc.stop()
     assert np.array_equal(stages, by_tree.cumsum(axis=1)[:, 29::30])
     assert peak < by_tree.nbytes / 4
+
+
+def test_swapped_sums_equal_following_every_variant_down_every_tree():
+    rng = np.random.default_rng(2)
+    trees, (encoded, donated) = random_trees(rng, 40, features=4), rng.integers(9, size=(2, 50, 5)).astype(float)
+    variants = [np.where(np.arange(5) == feature, donated, encoded) for feature in range(-1, 5)]
+    leaves = [[[path(trees, root, row)[-1] for root in trees.roots] for row in rows] for rows in variants]
+    assert np.array_equal(trees.swapped_log_odds(encoded, donated), trees.value[leaves].sum(axis=2).T)
