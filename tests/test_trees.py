@@ -49,3 +49,19 @@ def test_swapped_sums_equal_following_every_variant_down_every_tree():
     variants = [np.where(np.arange(5) == feature, donated, encoded) for feature in range(-1, 5)]
     leaves = [[[path(trees, root, row)[-1] for root in trees.roots] for row in rows] for rows in variants]
     assert np.array_equal(trees.swapped_log_odds(encoded, donated), trees.value[leaves].sum(axis=2).T)
+
+
+def test_contributions_need_no_matrix_of_all_rows_and_trees():
+    rng = np.random.default_rng(3)
+    trees, encoded = random_trees(rng, 120, features=4), rng.integers(9, size=(5000, 5)).astype(float)
+    expected = np.zeros((50, 5))
+    for row, moved in zip(encoded, expected):
+        for nodes in (path(trees, root, row) for root in trees.roots):
+            np.add.at(moved, trees.feature[nodes[:-1]], np.diff(trees.value[nodes]))
+
+    tracemalloc.start()
+    found = trees.contributions(encoded)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(found[:50], expected)
+    assert peak < 8 * len(encoded) * len(trees.roots) / 2
