@@ -61,7 +61,8 @@ def expected_answers(spark, frame, loyal_dir, model):
     tables, offers = shops.loyal(), defaultdict(list)
     pairs = {(customer, product[0]) for _, customer in tables["to_predict"] for product in tables["products"]}
     candidates = stamp(frame("customer_id long, product_id long", pairs), SCORING_DATE)
-    for row in model.score(Entities.of(Dataset.open(spark, loyal_dir)).attach(candidates)).collect():
+    encoded = model.encoding.encode(Entities.of(Dataset.open(spark, loyal_dir)).attach(candidates))
+    for row in model.score_encoded(encoded).collect():
         offers[row.customer_id].append((row.score, -row.product_id))
     answers = []
     for position, customer in tables["to_predict"]:
