@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from cartcast.models.classifier import Boosting
@@ -100,6 +101,23 @@ def test_a_damaged_row_is_never_lost_or_cut_silently(spark, tmp_path, name, good
         Dataset.from_csv(spark, write_folder(tmp_path, **{name: text})).validate()
 
 
+@pytest.mark.parametrize("width", [2, 300])
+def test_the_parser_is_sized_by_the_header(spark, tmp_path, monkeypatch, width):
+    given, options = {}, DataFrameReader.options
+    monkeypatch.setattr(DataFrameReader, "options", lambda reader, **own: given.update(own) or options(reader, **own))
+    cells = tuple(f"c{at}" for at in range(width))
+    (tmp_path / "wide.csv").write_text(f"{','.join(cells)}\n" * 2)
+    assert read_csv(spark, str(tmp_path)).collect() == [cells]
+    assert width < given["maxColumns"] < width + 100
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
+def test_a_row_far_wider_than_the_header_is_rejected_by_name(spark, tmp_path, note):
+    (tmp_path / "wide.csv").write_text(f"n,note\n1,{note}\n2{',x' * 500}\n3,plain\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*wide.csv"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("cells", [['"a\n"'], ['"\n,"', '"\n"'], ['"a""\n""b,"', '12" pan'], ['"\n\n"""', '""']])
 def test_quotes_are_followed_across_lines(spark, tmp_path, cells):
     text = "n,note\n" + "".join(f"1,{cell}\n" for cell in cells)
